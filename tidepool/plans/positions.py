@@ -12,7 +12,7 @@ from tidepool.operators.offsets import (
     remaining_counts,
     start_positions,
 )
-from tidepool.plans.common import TEXT_TOPICS, log, records, table, with_batch
+from tidepool.plans.common import TEXT_TOPICS, batch_sql, log, once_sql, records, table, with_batch
 from tidepool.sources.commits import read_group_commits
 from tidepool.sources.topics import read_topic_log
 
@@ -45,3 +45,39 @@ def group_start_positions(spark: SparkSession, folder: str) -> DataFrame:
     return starts.join(left, ["group_id", "topic", "partition"], "inner").select(
         "group_id", "topic", "partition", "start_offset", "end_offset", "remaining"
     )
+
+
+# Reference SQL (DuckDB) of the jobs above.
+
+BATCH_OFFSET_RANGES_SQL = f"""
+SELECT {batch_sql('"timestamp"')} AS batch_start, topic, "partition", min("offset") AS from_offset,
+       max("offset") + 1 AS until_offset, count(*) AS n
+FROM {once_sql("text_log", "topic IN ('lines', 'chat')")} GROUP BY ALL
+"""
+
+_POSITIONS = """
+logs AS (SELECT topic, "partition", "offset" FROM text_log UNION ALL SELECT topic, "partition", "offset" FROM feed_log),
+bounds AS (SELECT topic, "partition", min("offset") AS lo, max("offset") + 1 AS end_offset FROM logs GROUP BY ALL),
+latest AS (SELECT group_id, topic, "partition", arg_max(committed_offset, commit_seq) AS committed_offset
+           FROM group_commits GROUP BY ALL)
+"""
+
+CONSUMER_LAG_SQL = f"""
+WITH {_POSITIONS}
+SELECT group_id, topic, "partition", committed_offset, end_offset, end_offset - committed_offset AS lag
+FROM latest JOIN bounds USING (topic, "partition")
+"""
+
+GROUP_START_POSITIONS_SQL = f"""
+WITH {_POSITIONS},
+starts AS (
+  SELECT group_id, topic, "partition",
+         CASE WHEN committed_offset BETWEEN lo AND end_offset THEN committed_offset ELSE end_offset END AS start_offset,
+         end_offset
+  FROM latest JOIN bounds USING (topic, "partition")),
+keys AS (SELECT DISTINCT topic, "partition", "offset" FROM logs)
+SELECT s.group_id, s.topic, s."partition", s.start_offset, s.end_offset, count(k."offset") AS remaining
+FROM starts s LEFT JOIN keys k
+  ON k.topic = s.topic AND k."partition" = s."partition" AND k."offset" >= s.start_offset
+GROUP BY ALL
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.text import utf8_text
 from tidepool.operators.records import decode_key_value, decode_payload, route, type_payload
 from tidepool.operators.words import tokens
-from tidepool.plans.common import NAME_TOPIC, RATING_TOPIC, log, records
+from tidepool.plans.common import NAME_TOPIC, RATING_TOPIC, log, once_sql, records, tokens_sql, utf8_sql
 from tidepool.schemas import ENVELOPE_COLUMNS, NAME, RATING
 
 
@@ -86,3 +86,31 @@ def counts_by_key_of(df: DataFrame) -> DataFrame:
 def running_counts_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """Records per topic and message key, to find hot keys; a null key is its own group."""
     return counts_by_key_of(log(spark, folder, "feed_log"))
+
+
+# Reference SQL (DuckDB) of the jobs above whose result SQL can state exactly.
+
+PAYLOAD_TEXT_SQL = f"""
+SELECT topic, "partition", "offset", {utf8_sql("value")} AS text FROM {once_sql("text_log")}
+"""
+
+KEY_VALUE_TEXT_SQL = f"""
+SELECT topic, "partition", "offset", {utf8_sql("key")} AS key, {utf8_sql("value")} AS value
+FROM {once_sql("feed_log")}
+"""
+
+LINE_TOKENS_SQL = f"""
+WITH t AS (SELECT topic, "partition", "offset", {utf8_sql("value")} AS text FROM {once_sql("text_log")}),
+w AS (SELECT topic, "partition", "offset", {tokens_sql("text")} AS words FROM t)
+SELECT topic, "partition", "offset", CAST(unnest(range(len(words))) AS INT) AS position, unnest(words) AS word
+FROM w
+"""
+
+ROUTE_BY_TOPIC_SQL = f"""
+SELECT key, value, topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", timestampType
+FROM {once_sql("feed_log", "topic = 'topic1'")}
+"""
+
+COUNTS_BY_KEY_SQL = f"""
+SELECT topic, {utf8_sql("key")} AS key, count(*) AS n FROM {once_sql("feed_log")} GROUP BY ALL
+"""

@@ -10,12 +10,27 @@ from tidepool.operators.ranking import top_n
 from tidepool.operators.records import decode_payload, route
 from tidepool.operators.snapshots import running_totals
 from tidepool.operators.words import word_counts
-from tidepool.plans.common import LINES_TOPIC, TEXT_TOPICS, log, records, table, with_batch
+from tidepool.plans.common import (
+    LINES_TOPIC,
+    TEXT_TOPICS,
+    batch_sql,
+    log,
+    once_sql,
+    records,
+    table,
+    tokens_sql,
+    utf8_sql,
+    with_batch,
+)
 from tidepool.sources.commits import read_group_commits
 from tidepool.sources.lines import read_line_table
 
 TOP_WORDS = 10
-WORD_ORDER = [F.col("n").desc(), F.col("word").asc()]
+
+
+def word_order() -> list:
+    """Most frequent first, ties broken by word in code-point order."""
+    return [F.col("n").desc(), F.col("word").asc()]
 
 
 def text_of(df: DataFrame, by_batch: bool = False, by_topic: bool = False) -> DataFrame:
@@ -51,7 +66,7 @@ def running_word_counts_by_topic(spark: SparkSession, folder: str) -> DataFrame:
 def running_top_words(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most frequent words over both text topics, ties broken by word."""
     counts = running_word_counts_of(log(spark, folder, "text_log", TEXT_TOPICS))
-    return top_n(counts, TOP_WORDS, WORD_ORDER).select(F.col("rank").cast("int"), "word", "n")
+    return top_n(counts, TOP_WORDS, word_order()).select(F.col("rank").cast("int"), "word", "n")
 
 
 def batch_word_counts_of(df: DataFrame, topic: str = LINES_TOPIC) -> DataFrame:
@@ -62,7 +77,7 @@ def batch_word_counts_of(df: DataFrame, topic: str = LINES_TOPIC) -> DataFrame:
 def batch_top_words(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch of topic lines, the ten most frequent words, ranked."""
     counts = batch_word_counts_of(log(spark, folder, "text_log", LINES_TOPIC))
-    ranked = top_n(counts, TOP_WORDS, WORD_ORDER, by=["batch_start"])
+    ranked = top_n(counts, TOP_WORDS, word_order(), by=["batch_start"])
     return ranked.select("batch_start", F.col("rank").cast("int"), "word", "n")
 
 
@@ -101,4 +116,64 @@ def group_batch_word_counts(spark: SparkSession, folder: str, group: str, topic:
 def batch_word_counts_auto_commit(spark: SparkSession, folder: str) -> DataFrame:
     """Per batch of topic lines read as group02, ten word counts, the most frequent first."""
     counts = group_batch_word_counts(spark, folder, "group02")
-    return top_n(counts, TOP_WORDS, WORD_ORDER, by=["batch_start"]).select("batch_start", "word", "n")
+    return top_n(counts, TOP_WORDS, word_order(), by=["batch_start"]).select("batch_start", "word", "n")
+
+
+# Reference SQL (DuckDB) of the jobs above.
+
+_TEXT_WORDS = f"""
+t AS (SELECT topic, {batch_sql('"timestamp"')} AS batch_start, {utf8_sql("value")} AS text
+      FROM {once_sql("text_log", "topic IN ('lines', 'chat')")}),
+w AS (SELECT topic, batch_start, unnest({tokens_sql("text")}) AS word FROM t)
+"""
+
+WORD_COUNTS_TWO_TOPICS_SQL = f"WITH {_TEXT_WORDS} SELECT word, count(*) AS n FROM w GROUP BY word"
+
+WORD_COUNTS_BY_TOPIC_SQL = f"WITH {_TEXT_WORDS} SELECT topic, word, count(*) AS n FROM w GROUP BY topic, word"
+
+TOP_WORDS_SQL = f"""
+WITH {_TEXT_WORDS}, c AS (SELECT word, count(*) AS n FROM w GROUP BY word)
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INT) AS rank, word, n FROM c)
+WHERE rank <= 10
+"""
+
+_BATCH_WORDS = f"""
+{_TEXT_WORDS}, c AS (SELECT batch_start, word, count(*) AS n FROM w WHERE topic = 'lines' GROUP BY ALL)
+"""
+
+BATCH_TOP_WORDS_SQL = f"""
+WITH {_BATCH_WORDS}
+SELECT * FROM (
+  SELECT batch_start, CAST(row_number() OVER (PARTITION BY batch_start ORDER BY n DESC, word) AS INT) AS rank,
+         word, n FROM c)
+WHERE rank <= 10
+"""
+
+WORD_COUNT_UPDATES_SQL = f"""
+WITH {_BATCH_WORDS}
+SELECT batch_start, word, CAST(sum(n) OVER (PARTITION BY word ORDER BY batch_start) AS BIGINT) AS n FROM c
+"""
+
+SOCKET_WORD_COUNTS_SQL = f"""
+SELECT word, count(*) AS n FROM (SELECT unnest({tokens_sql("value")}) AS word FROM socket_lines) GROUP BY word
+"""
+
+GROUP02_BATCH_WORDS_SQL = f"""
+WITH latest AS (
+  SELECT topic, "partition", arg_max(committed_offset, commit_seq) AS c FROM group_commits
+  WHERE group_id = 'group02' AND topic = 'lines' GROUP BY ALL),
+bounds AS (
+  SELECT topic, "partition", min("offset") AS lo, max("offset") + 1 AS hi FROM text_log
+  WHERE topic = 'lines' GROUP BY ALL),
+starts AS (
+  SELECT topic, "partition", CASE WHEN c BETWEEN lo AND hi THEN c ELSE hi END AS s
+  FROM latest JOIN bounds USING (topic, "partition")),
+r AS (
+  SELECT l.* FROM {once_sql("text_log", "topic = 'lines'")} l
+  JOIN starts s ON l.topic = s.topic AND l."partition" = s."partition" AND l."offset" >= s.s),
+t AS (SELECT {batch_sql('"timestamp"')} AS batch_start, {utf8_sql("value")} AS text FROM r),
+w AS (SELECT batch_start, unnest({tokens_sql("text")}) AS word FROM t),
+c AS (SELECT batch_start, word, count(*) AS n FROM w GROUP BY ALL)
+SELECT batch_start, word, n FROM c
+QUALIFY row_number() OVER (PARTITION BY batch_start ORDER BY n DESC, word) <= 10
+"""
