@@ -340,3 +340,15 @@ def join_emission_batches(folder):
 
 def joined_ratings_by_year(folder):
     return _year_counts(y for _, _, _, y, _ in _join(folder))
+
+
+def rating_validation_quarantine(folder):
+    out = []
+    for r in read_log(folder, "feed_log"):
+        if r["topic"] != "test":
+            continue
+        p = parse(r["text"], RATING)
+        ok = p is not None
+        p = p or dict.fromkeys(RATING)
+        out.append((r["partition"], r["offset"], ok, p["id"], p["year"], p["rating"], p["duration"]))
+    return out

@@ -158,10 +158,13 @@ SOCKET_WORD_COUNTS_SQL = f"""
 SELECT word, count(*) AS n FROM (SELECT unnest({tokens_sql("value")}) AS word FROM socket_lines) GROUP BY word
 """
 
-GROUP02_BATCH_WORDS_SQL = f"""
+def group_batch_words_sql(group: str, top: int | None = None) -> str:
+    """Reference SQL of per-batch word counts read from ``group``'s positions on topic lines."""
+    limit = f"QUALIFY row_number() OVER (PARTITION BY batch_start ORDER BY n DESC, word) <= {top}" if top else ""
+    return f"""
 WITH latest AS (
   SELECT topic, "partition", arg_max(committed_offset, commit_seq) AS c FROM group_commits
-  WHERE group_id = 'group02' AND topic = 'lines' GROUP BY ALL),
+  WHERE group_id = '{group}' AND topic = 'lines' GROUP BY ALL),
 bounds AS (
   SELECT topic, "partition", min("offset") AS lo, max("offset") + 1 AS hi FROM text_log
   WHERE topic = 'lines' GROUP BY ALL),
@@ -175,5 +178,9 @@ t AS (SELECT {batch_sql('"timestamp"')} AS batch_start, {utf8_sql("value")} AS t
 w AS (SELECT batch_start, unnest({tokens_sql("text")}) AS word FROM t),
 c AS (SELECT batch_start, word, count(*) AS n FROM w GROUP BY ALL)
 SELECT batch_start, word, n FROM c
-QUALIFY row_number() OVER (PARTITION BY batch_start ORDER BY n DESC, word) <= 10
+{limit}
 """
+
+
+GROUP02_TOP_BATCH_WORDS_SQL = group_batch_words_sql("group02", TOP_WORDS)
+GROUP03_BATCH_WORDS_SQL = group_batch_words_sql("group03")

@@ -60,8 +60,10 @@ def stream_topic_log(
     """
     reader = spark.readStream.schema(ENVELOPE)
     if _is_file(spark, path):
-        # A file stream needs a folder as its base path; one file is read as a folder of one.
-        reader = reader.option("basePath", path.rstrip("/").rsplit("/", 1)[0] or "/")
+        # A file stream takes a plain path as the folder to watch; a single file is named
+        # through a glob of one alternative instead.
+        parent, name = path.rstrip("/").rsplit("/", 1)
+        path = f"{parent}/{{{name}}}"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return _route(reader.parquet(path), _topics(topics))
