@@ -150,6 +150,7 @@ def batch_word_counts_job(
     path: str,
     topic: str = LINES_TOPIC,
     preview: int | None = None,
+    after_output: Callable[[DataFrame, int], None] | None = None,
     **trigger,
 ) -> StreamingQuery:
     """Count words within each micro-batch and write every count, then record progress.
@@ -158,7 +159,9 @@ def batch_word_counts_job(
     (``path/counts``) and the offset range it covered per partition (``path/ranges``).  A
     replayed batch replaces its earlier output, and progress is recorded only after both
     writes, so a stop and restart neither loses nor double counts.  With ``preview`` the
-    first words of each batch are also printed, most frequent first.
+    first words of each batch are also printed, most frequent first.  ``after_output`` is
+    called with the batch's offset ranges and id once its output is written, the place to
+    commit those offsets to a consumer group.
     """
     recs = records(route(source, topic), ["value", "timestamp"])
 
@@ -171,6 +174,8 @@ def batch_word_counts_job(
             replace_batch(ranges, batch_id, f"{path}/ranges")
             if preview:
                 top_n(counts, preview, word_order()).show(preview, truncate=False)
+            if after_output:
+                after_output(ranges, batch_id)
         finally:
             batch.unpersist()
 
