@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,13 +35,15 @@ def state_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output: ``spark.checkpoint.dir``.
 
     On a cluster this must be a folder every executor and the driver can reach (HDFS, an
-    object store); it is the cluster's setting and is read, never invented here.
+    object store); it is the cluster's setting and is read, never invented.  Only a session
+    on a local master that has none gets a new local folder, set as its checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for checkpoints and job output")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidepool-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for checkpoints and job output")
     return root.rstrip("/")
 
 
