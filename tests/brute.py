@@ -352,3 +352,31 @@ def rating_validation_quarantine(folder):
         p = p or dict.fromkeys(RATING)
         out.append((r["partition"], r["offset"], ok, p["id"], p["year"], p["rating"], p["duration"]))
     return out
+
+
+def retried_messages(folder):
+    recs = {(r["topic"], r["partition"], r["offset"]): r for r in read_log(folder, "feed_log")}
+    out = []
+    for (t, p, o), r in recs.items():
+        prev = recs.get((t, p, o - 1))
+        if prev is not None and prev["key"] == r["key"] and prev["value"] == r["value"]:
+            key = None if r["key"] is None else bytes(r["key"]).decode("utf-8", "replace")
+            out.append((t, p, o, key, r["text"]))
+    return out
+
+
+def compacted_names(folder):
+    latest = {}
+    for r in read_log(folder, "feed_log"):
+        if r["topic"] != "topic1" or r["key"] is None:
+            continue
+        k = (r["partition"], bytes(r["key"]).decode("utf-8", "replace"))
+        if k not in latest or latest[k]["offset"] < r["offset"]:
+            latest[k] = r
+    out = []
+    for (p, key), r in latest.items():
+        if r["value"] is None:
+            continue
+        n = parse(r["text"], NAME) or dict.fromkeys(NAME)
+        out.append((p, key, r["offset"], n["id"], n["name"]))
+    return out

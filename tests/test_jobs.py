@@ -15,6 +15,7 @@ SQL_CHECKED = {
     "line_tokens": (records.line_tokens, records.LINE_TOKENS_SQL),
     "route_by_topic": (records.route_by_topic, records.ROUTE_BY_TOPIC_SQL),
     "running_counts_by_key": (records.running_counts_by_key, records.COUNTS_BY_KEY_SQL),
+    "retried_messages": (records.retried_messages, records.RETRIED_MESSAGES_SQL),
     "running_word_counts_two_topics": (words.running_word_counts_two_topics, words.WORD_COUNTS_TWO_TOPICS_SQL),
     "running_word_counts_by_topic": (words.running_word_counts_by_topic, words.WORD_COUNTS_BY_TOPIC_SQL),
     "running_top_words": (words.running_top_words, words.TOP_WORDS_SQL),
@@ -46,6 +47,8 @@ BRUTE_CHECKED = {
     "join_emission_batches": ratings.join_emission_batches,
     "joined_ratings_by_year": ratings.joined_ratings_by_year,
     "rating_validation_quarantine": sinks.rating_validation_quarantine,
+    "retried_messages": records.retried_messages,
+    "compacted_names": ratings.compacted_names,
 }
 
 

@@ -140,3 +140,25 @@ def joined_ratings_by_year(spark: SparkSession, folder: str) -> DataFrame:
     m = names_of(feed).where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("nm"))
     per_year = r.join(m, "id").groupBy("year").agg(F.sum(F.col("nr") * F.col("nm")).alias("n"))
     return ordered_nulls_first(per_year, "year")
+
+
+def compacted_names_of(df: DataFrame) -> DataFrame:
+    """The name topic as log compaction keeps it: per partition and key, the latest record.
+
+    Compaction works per partition and needs a key, so records without a key are left out.
+    A key whose latest record is a tombstone (null value) is removed.  The latest record is
+    found by a partial aggregate, so a key with many renames costs one row per task.
+    """
+    recs = records(route(df, NAME_TOPIC), ["key", "value"]).where(F.col("key").isNotNull())
+    latest = recs.groupBy("partition", "key").agg(
+        F.max("offset").alias("offset"),
+        F.max_by("value", "offset").alias("value"),
+    )
+    live = latest.where(F.col("value").isNotNull())
+    typed = type_payload(live.withColumn("key", utf8_text("key")), NAME, keep=["partition", "key", "offset"])
+    return typed.select("partition", "key", "offset", "id", "name")
+
+
+def compacted_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The current name behind each key of the name topic, after renames and tombstones."""
+    return compacted_names_of(log(spark, folder, "feed_log", NAME_TOPIC))

@@ -78,6 +78,35 @@ def name_records(spark: SparkSession, folder: str) -> DataFrame:
     return name_records_of(log(spark, folder, "feed_log", NAME_TOPIC))
 
 
+def retried_messages_of(df: DataFrame) -> DataFrame:
+    """Records that repeat the key and value of the record at the offset just before them.
+
+    A producer that retries a send after a lost acknowledgement appends the same key and
+    value again at the next offset.  Each record meets its predecessor through an equi-join
+    on (topic, partition, offset - 1), which spreads evenly over tasks however the topics
+    and partitions are sized; null keys and values compare equal to null.
+    """
+    recs = records(df, ["key", "value"])
+    prev = recs.select(
+        "topic",
+        "partition",
+        (F.col("offset") + 1).alias("offset"),
+        F.col("key").alias("prev_key"),
+        F.col("value").alias("prev_value"),
+    )
+    same = F.col("key").eqNullSafe(F.col("prev_key")) & F.col("value").eqNullSafe(F.col("prev_value"))
+    return (
+        recs.join(prev, ["topic", "partition", "offset"], "inner")
+        .where(same)
+        .select("topic", "partition", "offset", utf8_text("key").alias("key"), utf8_text("value").alias("value"))
+    )
+
+
+def retried_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Producer retries in the feed: a record equal in key and value to the one before it."""
+    return retried_messages_of(log(spark, folder, "feed_log"))
+
+
 def counts_by_key_of(df: DataFrame) -> DataFrame:
     recs = records(df, ["key"])
     return recs.groupBy("topic", utf8_text("key").alias("key")).agg(F.count(F.lit(1)).alias("n"))
@@ -111,6 +140,14 @@ SELECT key, value, topic, "partition", "offset", timezone('UTC', "timestamp") AS
 FROM {once_sql("feed_log", "topic = 'topic1'")}
 """
 
+RETRIED_MESSAGES_SQL = f"""
+WITH r AS {once_sql("feed_log")}
+SELECT a.topic, a."partition", a."offset", {utf8_sql("a.key")} AS key, {utf8_sql("a.value")} AS value
+FROM r a JOIN r b
+  ON a.topic = b.topic AND a."partition" = b."partition" AND a."offset" = b."offset" + 1
+ AND a.key IS NOT DISTINCT FROM b.key AND a.value IS NOT DISTINCT FROM b.value
+"""
+
 COUNTS_BY_KEY_SQL = f"""
 SELECT topic, {utf8_sql("key")} AS key, count(*) AS n FROM {once_sql("feed_log")} GROUP BY ALL
 """
