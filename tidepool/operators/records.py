@@ -11,12 +11,18 @@ from tidepool.functions.text import utf8_text
 from tidepool.schemas import RECORD_KEY
 
 
-def drop_copies(df: DataFrame, watermark_delay: str | None = None) -> DataFrame:
+def drop_copies(df: DataFrame, watermark_delay: str | None = None, keep_any: bool = False) -> DataFrame:
     """Keep one row of each record, a record being identified by (topic, partition, offset).
 
     A topic log may deliver a record more than once; the copies are identical rows.  On a
     static DataFrame this is a hash aggregate over the projected columns, with a map-side
-    partial step, so only the columns the query reads are shuffled.  On a stream the state
+    partial step, so only the columns the query reads are shuffled.
+
+    With ``keep_any`` the other columns are taken from any one copy (``first``) instead of
+    being grouped on.  Use it for columns computed from the payload, such as parsed fields:
+    they are then aggregate outputs, so filters on them (including the not-null filters a
+    join infers) stay above the aggregate and the payload is parsed once per row; and the
+    shuffle carries the small computed values instead of the raw payload.  On a stream the state
     holds only the record key; without ``watermark_delay`` it is kept for the life of the
     query, since a copy may arrive at any later time.  With a delay, keys are dropped from
     state once the event-time watermark passes them (``dropDuplicatesWithinWatermark``).
@@ -25,6 +31,9 @@ def drop_copies(df: DataFrame, watermark_delay: str | None = None) -> DataFrame:
     if missing:
         raise ValueError(f"drop_copies needs the record key columns, missing {missing}")
     if not df.isStreaming:
+        if keep_any:
+            others = [c for c in df.columns if c not in RECORD_KEY]
+            return df.groupBy(*RECORD_KEY).agg(*[F.first(c).alias(c) for c in others]).select(*df.columns)
         return df.distinct()
     if watermark_delay:
         return df.withWatermark("timestamp", watermark_delay).dropDuplicatesWithinWatermark(RECORD_KEY)

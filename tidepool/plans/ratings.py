@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.payloads import payload_fails
+from tidepool.functions.batches import batch_start
 from tidepool.functions.text import utf8_text
 from tidepool.operators.joins import skew_join
-from tidepool.operators.records import route, type_payload
+from tidepool.operators.records import drop_copies, route, type_payload
 from tidepool.operators.snapshots import snapshots
 from tidepool.plans.common import FEED_TOPICS, NAME_TOPIC, RATING_TOPIC, log, ordered_nulls_first, records, with_batch
 from tidepool.schemas import NAME, RATING, RECORD_KEY
@@ -26,16 +27,20 @@ def typed_records(df: DataFrame, topic: str, schema, keep: list[str] | None = No
     """Records of ``topic``, each once, typed by ``schema``, beside the ``keep`` columns.
 
     ``keep`` may name envelope columns and ``batch_start``, which is derived from the
-    record's timestamp.
+    record's timestamp.  Every delivered row is parsed once, before copies are dropped:
+    copies are identical, so they type alike, and what is shuffled to drop them is the typed
+    fields rather than the raw payload.
     """
     keep = list(keep or [])
     source = [c for c in keep if c in df.columns and c not in RECORD_KEY]
     if "batch_start" in keep and "timestamp" not in source:
         source.append("timestamp")
-    recs = records(route(df, topic), ["value"] + source)
+    rows = route(df, topic).select(*RECORD_KEY, "value", *source)
     if "batch_start" in keep:
-        recs = with_batch(recs)
-    return type_payload(recs, schema, keep=keep)
+        rows = with_batch(rows)
+    key_and_keep = list(RECORD_KEY) + [c for c in keep if c not in RECORD_KEY]
+    typed = type_payload(rows, schema, keep=key_and_keep)
+    return drop_copies(typed, keep_any=True).select(*keep, *[f.name for f in schema.fields])
 
 
 def ratings_of(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -65,8 +70,9 @@ def year_counts_ordered(spark: SparkSession, folder: str) -> DataFrame:
 
     Name records and bad payloads count under the null year.
     """
-    recs = records(log(spark, folder, "feed_log", FEED_TOPICS), ["value"])
-    return year_counts_sql(type_payload(recs, RATING))
+    feed = log(spark, folder, "feed_log", FEED_TOPICS).select(*RECORD_KEY, "value")
+    typed = drop_copies(type_payload(feed, RATING, keep=list(RECORD_KEY)), keep_any=True)
+    return year_counts_sql(typed)
 
 
 def batch_year_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,24 +83,27 @@ def batch_year_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def year_count_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """The complete year-count table as it stands after each 5-second batch of the feed."""
-    recs = with_batch(records(log(spark, folder, "feed_log", FEED_TOPICS), ["value", "timestamp"]))
-    typed = type_payload(recs, RATING, keep=["batch_start"])
+    feed = with_batch(log(spark, folder, "feed_log", FEED_TOPICS).select(*RECORD_KEY, "value", "timestamp"))
+    typed = drop_copies(type_payload(feed, RATING, keep=[*RECORD_KEY, "batch_start"]), keep_any=True)
     per_batch = typed.groupBy("batch_start", "year").agg(F.count(F.lit(1)).alias("n"))
     return snapshots(per_batch, ["year"])
 
 
 def payload_error_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per 5-second batch and topic, records arrived and payloads failing their schema."""
-    recs = with_batch(records(log(spark, folder, "feed_log"), ["value", "timestamp"]))
-    text = recs.select("batch_start", "topic", utf8_text("value").alias("text"))
+    feed = log(spark, folder, "feed_log")
+    text = utf8_text("value")
     failed = (
-        F.when(F.col("topic") == RATING_TOPIC, payload_fails("text", RATING))
-        .when(F.col("topic") == NAME_TOPIC, payload_fails("text", NAME))
-        .otherwise(F.col("text").isNull())
+        F.when(F.col("topic") == RATING_TOPIC, payload_fails(text, RATING))
+        .when(F.col("topic") == NAME_TOPIC, payload_fails(text, NAME))
+        .otherwise(F.col("value").isNull())
     )
-    return text.groupBy("batch_start", "topic").agg(
+    # Each delivered row is checked once; copies are then dropped on the small result.
+    checked = feed.select(*RECORD_KEY, batch_start("timestamp").alias("batch_start"), failed.alias("failed"))
+    recs = drop_copies(checked, keep_any=True)
+    return recs.groupBy("batch_start", "topic").agg(
         F.count(F.lit(1)).alias("records"),
-        F.sum(failed.cast("long")).alias("failed"),
+        F.sum(F.col("failed").cast("long")).alias("failed"),
     )
 
 
