@@ -40,6 +40,22 @@ def drop_copies(df: DataFrame, watermark_delay: str | None = None, keep_any: boo
     return df.dropDuplicates(RECORD_KEY)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal rows round-robin over the cluster's cores when the input has fewer splits.
+
+    A Parquet row group is read by one task, so a log landed as a few large row groups
+    would be decoded and parsed by a few tasks while the rest of the cluster idles.  Large
+    inputs have many splits and pass through unchanged, with no extra shuffle; only the
+    plan of the scan is built to count them.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def route(df: DataFrame, topic: str) -> DataFrame:
     """Keep the records of one topic, compared exactly."""
     return df.where(F.col("topic") == F.lit(topic))

@@ -9,7 +9,7 @@ from tidepool.functions.payloads import payload_fails
 from tidepool.functions.batches import batch_start
 from tidepool.functions.text import utf8_text
 from tidepool.operators.joins import skew_join
-from tidepool.operators.records import drop_copies, route, type_payload
+from tidepool.operators.records import drop_copies, route, spread, type_payload
 from tidepool.operators.snapshots import snapshots
 from tidepool.plans.common import FEED_TOPICS, NAME_TOPIC, RATING_TOPIC, log, ordered_nulls_first, records, with_batch
 from tidepool.schemas import NAME, RATING, RECORD_KEY
@@ -35,7 +35,7 @@ def typed_records(df: DataFrame, topic: str, schema, keep: list[str] | None = No
     source = [c for c in keep if c in df.columns and c not in RECORD_KEY]
     if "batch_start" in keep and "timestamp" not in source:
         source.append("timestamp")
-    rows = route(df, topic).select(*RECORD_KEY, "value", *source)
+    rows = spread(route(df, topic).select(*RECORD_KEY, "value", *source))
     if "batch_start" in keep:
         rows = with_batch(rows)
     key_and_keep = list(RECORD_KEY) + [c for c in keep if c not in RECORD_KEY]
@@ -70,7 +70,7 @@ def year_counts_ordered(spark: SparkSession, folder: str) -> DataFrame:
 
     Name records and bad payloads count under the null year.
     """
-    feed = log(spark, folder, "feed_log", FEED_TOPICS).select(*RECORD_KEY, "value")
+    feed = spread(log(spark, folder, "feed_log", FEED_TOPICS).select(*RECORD_KEY, "value"))
     typed = drop_copies(type_payload(feed, RATING, keep=list(RECORD_KEY)), keep_any=True)
     return year_counts_sql(typed)
 
@@ -83,7 +83,7 @@ def batch_year_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def year_count_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """The complete year-count table as it stands after each 5-second batch of the feed."""
-    feed = with_batch(log(spark, folder, "feed_log", FEED_TOPICS).select(*RECORD_KEY, "value", "timestamp"))
+    feed = with_batch(spread(log(spark, folder, "feed_log", FEED_TOPICS).select(*RECORD_KEY, "value", "timestamp")))
     typed = drop_copies(type_payload(feed, RATING, keep=[*RECORD_KEY, "batch_start"]), keep_any=True)
     per_batch = typed.groupBy("batch_start", "year").agg(F.count(F.lit(1)).alias("n"))
     return snapshots(per_batch, ["year"])
@@ -91,7 +91,7 @@ def year_count_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 def payload_error_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per 5-second batch and topic, records arrived and payloads failing their schema."""
-    feed = log(spark, folder, "feed_log")
+    feed = spread(log(spark, folder, "feed_log").select(*RECORD_KEY, "value", "timestamp"))
     text = utf8_text("value")
     failed = (
         F.when(F.col("topic") == RATING_TOPIC, payload_fails(text, RATING))
