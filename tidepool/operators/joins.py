@@ -21,20 +21,20 @@ def hot_keys(
     A key is hot when it holds more than ``max(rows_per_task, total / max_hot_keys)`` rows,
     so at most ``max_hot_keys`` keys qualify whatever the data size: that is the proven bound
     on what is brought to the driver and broadcast.  A hot key with c rows is split into
-    ``ceil(c / threshold)`` parts.  Counting is a partial aggregate of the key column only.
+    ``ceil(c / threshold)`` parts.
+
+    One pass: keys are counted with a partial aggregate of the key column, then a global
+    aggregate returns the total and the keys above ``rows_per_task`` (at most
+    ``total / rows_per_task`` of them).
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n")).persist()
-    try:
-        total = counts.agg(F.sum("__n")).first()[0] or 0
-        threshold = max(int(rows_per_task), -(-int(total) // int(max_hot_keys)))
-        rows = (
-            counts.where(F.col("__n") > threshold)
-            .select(key, F.ceil(F.col("__n") / F.lit(threshold)).cast("int").alias(SALTS))
-            .collect()
-        )
-    finally:
-        counts.unpersist()
-    return [(r[0], int(r[1])) for r in rows]
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    row = counts.agg(
+        F.sum("__n").alias("total"),
+        F.collect_list(F.when(F.col("__n") > rows_per_task, F.struct(F.col(key).alias("k"), F.col("__n").alias("n")))).alias("big"),
+    ).first()
+    total = int(row["total"] or 0)
+    threshold = max(int(rows_per_task), -(-total // int(max_hot_keys)))
+    return [(c["k"], -(-int(c["n"]) // threshold)) for c in row["big"] if c["n"] > threshold]
 
 
 def skew_join(
@@ -44,6 +44,7 @@ def skew_join(
     spread: list[str],
     rows_per_task: int = 2_000_000,
     max_hot_keys: int = 10_000,
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Inner equi-join of ``left`` and ``right`` on ``key``; rows of null keys never match.
 
@@ -53,8 +54,12 @@ def skew_join(
     Each (key, part) pair is joined by an ordinary shuffle join, so no single task receives
     a hot key's rows.  Keys that are not hot take part 0 and join as usual.  The result is
     exactly the plain inner join.
+
+    Hot keys are counted on ``key_source`` when given: any DataFrame with the same key
+    distribution that is cheaper to produce than ``left`` (for example before copies of
+    records are dropped).  Counts only steer the split, so they need not be exact.
     """
-    hot = hot_keys(left, key, rows_per_task, max_hot_keys)
+    hot = hot_keys(key_source if key_source is not None else left, key, rows_per_task, max_hot_keys)
     if not hot:
         return left.join(right, key, "inner")
     key_type = left.schema[key].dataType

@@ -107,15 +107,23 @@ def payload_error_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def rating_name_pairs(ratings: DataFrame, names: DataFrame, **skew) -> DataFrame:
+def rating_name_pairs(ratings: DataFrame, names: DataFrame, key_source: DataFrame | None = None, **skew) -> DataFrame:
     """Every pair of a rating and a name record with equal, non-null id.
 
     Ratings of one id may be a large share of all records, so the join splits hot ids (see
     ``skew_join``); ``partition`` and ``offset`` identify a rating record for the split.
+    ``key_source`` may give rating ids as delivered, to count hot ids without first
+    dropping copies.
     """
     r = ratings.where(F.col("id").isNotNull())
     m = names.where(F.col("id").isNotNull())
-    return skew_join(r, m, "id", spread=["partition", "offset"], **skew)
+    return skew_join(r, m, "id", spread=["partition", "offset"], key_source=key_source, **skew)
+
+
+def delivered_rating_ids(feed: DataFrame) -> DataFrame:
+    """The id of every delivered rating row, copies included: enough to find hot ids."""
+    rows = spread(route(feed, RATING_TOPIC).select("value"))
+    return type_payload(rows, RATING).select("id")
 
 
 def rating_name_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,7 +131,8 @@ def rating_name_join(spark: SparkSession, folder: str) -> DataFrame:
     feed = log(spark, folder, "feed_log", FEED_TOPICS)
     ratings = ratings_of(feed, keep=["partition", "offset"]).select("partition", "offset", "id", "year", "rating")
     names = names_of(feed).select("id", "name")
-    return rating_name_pairs(ratings, names).select("id", "name", "year", "rating")
+    pairs = rating_name_pairs(ratings, names, key_source=delivered_rating_ids(feed))
+    return pairs.select("id", "name", "year", "rating")
 
 
 def join_emission_batches(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,7 +142,7 @@ def join_emission_batches(spark: SparkSession, folder: str) -> DataFrame:
         "partition", "offset", "id", "year", "rating", F.col("batch_start").alias("r_batch")
     )
     names = names_of(feed, keep=["batch_start"]).select("id", "name", F.col("batch_start").alias("m_batch"))
-    pairs = rating_name_pairs(ratings, names)
+    pairs = rating_name_pairs(ratings, names, key_source=delivered_rating_ids(feed))
     return pairs.select(F.greatest("r_batch", "m_batch").alias("batch_start"), "id", "name", "year", "rating")
 
 

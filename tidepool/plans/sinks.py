@@ -12,15 +12,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators.offsets import latest_commits, partition_bounds, start_positions
-from tidepool.plans.common import FEED_TOPICS, LINES_TOPIC, RATING_TOPIC, RELAY_TOPIC, log, once_sql, table, utf8_sql
+from tidepool.plans.common import (
+    FEED_TOPICS,
+    LINES_TOPIC,
+    RATING_TOPIC,
+    RELAY_TOPIC,
+    TEXT_TOPICS,
+    log,
+    once_sql,
+    table,
+    utf8_sql,
+)
 from tidepool.schemas import ENVELOPE, ENVELOPE_COLUMNS
 from tidepool.session import run_folder
 from tidepool.sources.commits import read_group_commits
 from tidepool.sources.topics import stream_topic_log
-from tidepool.streaming.jobs import batch_word_counts_job, landing_job, quarantine_job, relay_job
+from tidepool.streaming.jobs import (
+    batch_word_counts_job,
+    landing_job,
+    quarantine_job,
+    relay_job,
+    running_word_counts_job,
+)
 from tidepool.streaming.sinks import BATCH_ID, run_to_end
 
 
+def stream_running_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the running word count over both text topics as a stream and return its last table.
+
+    The stream subscribes to the landed text log with the envelope schema, keeps its word
+    counts in the checkpoint's state store and emits the complete table after every batch;
+    the table returned is the one emitted after the last batch.
+    """
+    run = run_folder(spark, "running_word_counts")
+    source = stream_topic_log(spark, table(folder, "text_log"), TEXT_TOPICS)
+    run_to_end(running_word_counts_job(source, f"{run}/checkpoint", f"{run}/snapshot", available_now=True))
+    return spark.read.parquet(f"{run}/snapshot").select("word", "n")
+
+
 def topic_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Land every record of both logs once, envelope unchanged, into a table by topic."""
     run = run_folder(spark, "topic_landing")
