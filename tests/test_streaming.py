@@ -180,3 +180,37 @@ def test_illegal_output_modes_are_rejected(spark, tmp_path):
     counts = running_word_counts_of(stream_topic_log(spark, log))
     with pytest.raises(Exception):
         counts.writeStream.outputMode("append").format("memory").queryName("bad_mode").start()
+
+
+def test_console_sink_runs(spark, tmp_path):
+    from tidepool.streaming.sinks import to_console
+
+    log = str(tmp_path / "log")
+    write_batch(log, 0, lines_batch(0))
+    from tidepool.plans.words import running_word_counts_of
+
+    q = to_console(running_word_counts_of(stream_topic_log(spark, log)), "complete", truncate=False,
+                   checkpoint=str(tmp_path / "ck"), available_now=True)
+    run_to_end(q)
+    assert q.lastProgress["numInputRows"] == 1
+
+
+def test_streamed_word_counts_equal_the_batch_job(spark, sf001):
+    from compare import diff
+    from tidepool.plans.sinks import stream_running_word_counts
+    from tidepool.plans.words import running_word_counts_two_topics
+
+    assert not diff(stream_running_word_counts(spark, sf001).collect(),
+                    running_word_counts_two_topics(spark, sf001).collect())
+
+
+def test_socket_style_lines_stream(spark, tmp_path):
+    from tidepool.sources.lines import read_text_lines
+    from tidepool.streaming.jobs import line_word_counts_job
+
+    folder = tmp_path / "lines"
+    folder.mkdir()
+    (folder / "a.txt").write_text("a b a\n\n b\n")
+    ck, out = str(tmp_path / "ck"), str(tmp_path / "out")
+    run_to_end(line_word_counts_job(read_text_lines(spark, str(folder), streaming=True), ck, out, available_now=True))
+    assert counts(spark, out) == {("a", 2), ("b", 2), ("", 2)}
