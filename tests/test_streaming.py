@@ -214,3 +214,42 @@ def test_socket_style_lines_stream(spark, tmp_path):
     ck, out = str(tmp_path / "ck"), str(tmp_path / "out")
     run_to_end(line_word_counts_job(read_text_lines(spark, str(folder), streaming=True), ck, out, available_now=True))
     assert counts(spark, out) == {("a", 2), ("b", 2), ("", 2)}
+
+
+def test_salted_stream_join_gives_the_same_pairs(spark, tmp_path):
+    log = str(tmp_path / "log")
+    rows = [rating(500, 2000 + i % 3, 1.0, 1, i, i) for i in range(40)] + [rating(7, 2020, 2.0, 1, 40, 40)]
+    rows += [name(500, "hot", 0, 0), name(500, "hot2", 1, 1), name(7, "seven", 2, 2)]
+    write_batch(log, 0, rows)
+    plain, salted = str(tmp_path / "plain"), str(tmp_path / "salted")
+    run_to_end(rating_name_join_job(stream_topic_log(spark, log), str(tmp_path / "ck1"), plain, available_now=True))
+    run_to_end(rating_name_join_job(stream_topic_log(spark, log), str(tmp_path / "ck2"), salted,
+                                    views=("r2", "n2"), hot_ids=[(500, 4)], available_now=True))
+    cols = ["id", "name", "year", "rating"]
+    from compare import diff
+
+    got = spark.read.parquet(salted).select(cols).collect()
+    assert len(got) == 81
+    assert not diff(got, spark.read.parquet(plain).select(cols).collect())
+
+
+def test_planned_offset_ranges_from_progress():
+    from tidepool.streaming.jobs import planned_offset_ranges
+
+    # A made-up progress report of a Kafka source, as a query's lastProgress holds it.
+    progress = {"sources": [{
+        "description": "KafkaV2[Subscribe[lines]]",
+        "startOffset": '{"lines":{"0":10,"1":4}}',
+        "endOffset": '{"lines":{"0":15,"1":4,"2":3}}',
+    }]}
+    assert planned_offset_ranges(progress) == [("lines", 0, 10, 15), ("lines", 1, 4, 4), ("lines", 2, 3, 3)]
+
+
+def test_batch_preview_job_runs(spark, tmp_path):
+    from tidepool.streaming.jobs import batch_preview_job
+
+    log = str(tmp_path / "log")
+    write_batch(log, 0, lines_batch(0))
+    q = batch_preview_job(stream_topic_log(spark, log), str(tmp_path / "ck"), n=10, available_now=True)
+    run_to_end(q)
+    assert q.lastProgress["numInputRows"] == 1

@@ -62,27 +62,36 @@ def skew_join(
     hot = hot_keys(key_source if key_source is not None else left, key, rows_per_task, max_hot_keys)
     if not hot:
         return left.join(right, key, "inner")
-    key_type = left.schema[key].dataType
-    spark = left.sparkSession
-    hot_df = spark.createDataFrame(
-        hot, T.StructType([T.StructField(key, key_type), T.StructField(SALTS, T.IntegerType())])
-    )
-    salted_left = (
-        left.join(F.broadcast(hot_df), key, "left")
+    hot_df = hot_key_table(left.sparkSession, hot, key, left.schema[key].dataType)
+    salted_left = split_hot_rows(left, hot_df, key, spread, SALT)
+    salted_right = copy_to_parts(right, hot_df, key, SALT)
+    return salted_left.join(salted_right, [key, SALT], "inner").drop(SALT)
+
+
+def hot_key_table(spark, hot: list[tuple[object, int]], key: str, key_type: T.DataType) -> DataFrame:
+    """The hot keys and their split factors as a small DataFrame (at most ``max_hot_keys`` rows)."""
+    return spark.createDataFrame(hot, T.StructType([T.StructField(key, key_type), T.StructField(SALTS, T.IntegerType())]))
+
+
+def split_hot_rows(df: DataFrame, hot_df: DataFrame, key: str, spread: list[str], part: str = "part") -> DataFrame:
+    """Give each row a part: a hash of ``spread`` modulo its key's split factor, else 0."""
+    return (
+        df.join(F.broadcast(hot_df), key, "left")
         .withColumn(
-            SALT,
+            part,
             F.when(F.col(SALTS).isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(*spread), F.col(SALTS))).cast("int"),
         )
         .drop(SALTS)
     )
-    salted_right = (
-        right.join(F.broadcast(hot_df), key, "left")
+
+
+def copy_to_parts(df: DataFrame, hot_df: DataFrame, key: str, part: str = "part") -> DataFrame:
+    """Copy each row of a hot key to every part of it; other rows go to part 0."""
+    return (
+        df.join(F.broadcast(hot_df), key, "left")
         .withColumn(
-            SALT,
-            F.explode(
-                F.when(F.col(SALTS).isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col(SALTS) - 1))
-            ),
+            part,
+            F.explode(F.when(F.col(SALTS).isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col(SALTS) - 1))),
         )
         .drop(SALTS)
     )
-    return salted_left.join(salted_right, [key, SALT], "inner").drop(SALT)

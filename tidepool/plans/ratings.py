@@ -22,6 +22,12 @@ RATING_NAME_JOIN_SQL = (
     "SELECT r.id, m.name, r.year, r.rating FROM {ratings} r, {names} m WHERE r.id = m.id"
 )
 
+# The same join when hot ids are split into parts: a rating row meets the names of its part.
+SALTED_RATING_NAME_JOIN_SQL = (
+    "SELECT r.id, m.name, r.year, r.rating FROM {ratings} r, {names} m "
+    "WHERE r.id = m.id AND r.part = m.part"
+)
+
 
 def typed_records(df: DataFrame, topic: str, schema, keep: list[str] | None = None) -> DataFrame:
     """Records of ``topic``, each once, typed by ``schema``, beside the ``keep`` columns.

@@ -9,19 +9,28 @@ keys of records already seen) lives in the checkpoint, so a restarted query resu
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.functions.text import utf8_text
+from tidepool.operators.joins import copy_to_parts, hot_key_table, split_hot_rows
 from tidepool.operators.offsets import offset_ranges
 from tidepool.operators.ranking import top_n
 from tidepool.operators.records import route, type_payload
 from tidepool.operators.words import word_counts
 from tidepool.plans.common import FEED_TOPICS, LINES_TOPIC, NAME_TOPIC, RATING_TOPIC, TEXT_TOPICS, records
-from tidepool.plans.ratings import RATING_NAME_JOIN_SQL, YEAR_COUNT_SQL, names_of, ratings_of
+from tidepool.plans.ratings import (
+    RATING_NAME_JOIN_SQL,
+    SALTED_RATING_NAME_JOIN_SQL,
+    YEAR_COUNT_SQL,
+    names_of,
+    ratings_of,
+)
 from tidepool.plans.words import batch_word_counts_of, running_word_counts_of, word_order
 from tidepool.schemas import RATING
 from tidepool.streaming.sinks import for_each_batch, replace_batch, replace_snapshot, to_console, to_table, to_topic
@@ -122,6 +131,7 @@ def rating_name_join_job(
     path: str | None = None,
     console: bool = False,
     views: tuple[str, str] = ("ratings", "names"),
+    hot_ids: list[tuple[int, int]] | None = None,
     **trigger,
 ) -> StreamingQuery:
     """Join ratings to names on id in SQL, emitting each new pair once (append mode).
@@ -129,12 +139,25 @@ def rating_name_join_job(
     Both topics come from one subscription and are routed before parsing.  Either side may
     arrive first: each side's rows wait in the join state, kept in the checkpoint.  Rows are
     stored under the id of the batch that emitted them.
+
+    ``hot_ids`` lists ids known to carry a large share of ratings, with a split factor each
+    (from ``operators.joins.hot_keys`` over the history).  Their ratings are spread over
+    that many parts by record position and their names copied to every part, so neither
+    the join work nor the join state of a hot id sits on one task.  Pairs are the same.
     """
-    ratings = ratings_of(route(source, RATING_TOPIC)).select("id", "year", "rating", "duration")
+    spark = source.sparkSession
+    ratings = ratings_of(route(source, RATING_TOPIC), keep=["partition", "offset"])
     names = names_of(route(source, NAME_TOPIC)).select("id", "name")
+    if hot_ids:
+        hot_df = hot_key_table(spark, hot_ids, "id", T.IntegerType())
+        ratings = split_hot_rows(ratings, hot_df, "id", ["partition", "offset"])
+        names = copy_to_parts(names.where(F.col("id").isNotNull()), hot_df, "id")
+        sql = SALTED_RATING_NAME_JOIN_SQL
+    else:
+        sql = RATING_NAME_JOIN_SQL
     ratings.createOrReplaceTempView(views[0])
     names.createOrReplaceTempView(views[1])
-    pairs = source.sparkSession.sql(RATING_NAME_JOIN_SQL.format(ratings=views[0], names=views[1]))
+    pairs = spark.sql(sql.format(ratings=views[0], names=views[1]))
     if console:
         return to_console(pairs, "append", truncate=False, checkpoint=checkpoint, **trigger)
 
@@ -182,6 +205,51 @@ def batch_word_counts_job(
     return for_each_batch(recs, write, checkpoint, **trigger)
 
 
+def batch_preview_job(
+    source: DataFrame,
+    checkpoint: str,
+    topic: str = LINES_TOPIC,
+    n: int = 10,
+    **trigger,
+) -> StreamingQuery:
+    """Count words within each micro-batch and print ``n`` of them, most frequent first.
+
+    Nothing durable is written: progress is recorded with each batch whether or not its
+    lines were printed, as with a consumer that commits its positions on a timer.  Run it
+    with ``trigger="5 seconds"`` for one batch every five seconds.
+    """
+    recs = records(route(source, topic), ["value", "timestamp"])
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        counts = batch_word_counts_of(batch, topic)
+        top_n(counts, n, word_order()).select("batch_start", "word", "n").show(n, truncate=False)
+
+    return for_each_batch(recs, show, checkpoint, **trigger)
+
+
+def planned_offset_ranges(progress: dict) -> list[tuple[str, int, int, int]]:
+    """The offset ranges a micro-batch was planned to read, from a Kafka query's progress.
+
+    Returns ``(topic, partition, from_offset, until_offset)`` per partition, half-open.
+    Unlike ranges computed from the rows read, these include partitions that delivered
+    nothing.  Sources without per-partition offsets are skipped.
+    """
+    out = []
+    for src in progress.get("sources", []):
+        start, end = src.get("startOffset"), src.get("endOffset")
+        start = json.loads(start) if isinstance(start, str) else start
+        end = json.loads(end) if isinstance(end, str) else end
+        if not isinstance(end, dict):
+            continue
+        for topic, parts in end.items():
+            if not isinstance(parts, dict):
+                continue
+            for part, until in parts.items():
+                begin = ((start or {}).get(topic) or {}).get(part, until) if isinstance(start, dict) else until
+                out.append((topic, int(part), int(begin), int(until)))
+    return sorted(out)
+
+
 def landing_job(sources: list[DataFrame], checkpoint: str, path: str, **trigger) -> StreamingQuery:
     """Land every record of the subscribed topics once, envelope unchanged, by topic."""
     stream = sources[0]
@@ -243,7 +311,9 @@ def quarantine_job(
 
 
 __all__ = [
+    "batch_preview_job",
     "batch_word_counts_job",
+    "planned_offset_ranges",
     "landing_job",
     "line_word_counts_job",
     "quarantine_job",
