@@ -18,9 +18,10 @@ def drop_copies(df: DataFrame, watermark_delay: str | None = None, keep_any: boo
     static DataFrame this is a hash aggregate over the projected columns, with a map-side
     partial step, so only the columns the query reads are shuffled.
 
-    With ``keep_any`` the other columns are taken from any one copy (``first``) instead of
-    being grouped on.  Use it for columns computed from the payload, such as parsed fields:
-    they are then aggregate outputs, so filters on them (including the not-null filters a
+    With ``keep_any`` the other columns are aggregated instead of being grouped on: copies
+    are identical, so ``max`` returns their one value, and unlike ``first`` it does not
+    depend on row order, so a retried task computes the same result.  Use it for columns
+    computed from the payload, such as parsed fields: they are then aggregate outputs, so filters on them (including the not-null filters a
     join infers) stay above the aggregate and the payload is parsed once per row; and the
     shuffle carries the small computed values instead of the raw payload.  On a stream the state
     holds only the record key; without ``watermark_delay`` it is kept for the life of the
@@ -33,7 +34,7 @@ def drop_copies(df: DataFrame, watermark_delay: str | None = None, keep_any: boo
     if not df.isStreaming:
         if keep_any:
             others = [c for c in df.columns if c not in RECORD_KEY]
-            return df.groupBy(*RECORD_KEY).agg(*[F.first(c).alias(c) for c in others]).select(*df.columns)
+            return df.groupBy(*RECORD_KEY).agg(*[F.max(c).alias(c) for c in others]).select(*df.columns)
         return df.distinct()
     if watermark_delay:
         return df.withWatermark("timestamp", watermark_delay).dropDuplicatesWithinWatermark(RECORD_KEY)
