@@ -380,3 +380,26 @@ def compacted_names(folder):
         n = parse(r["text"], NAME) or dict.fromkeys(NAME)
         out.append((p, key, r["offset"], n["id"], n["name"]))
     return out
+
+
+def auto_commit_crash_recovery(folder, group="group02", topic="lines"):
+    recs = [r for r in read_log(folder, "text_log") if r["topic"] == topic]
+    by_part = defaultdict(list)
+    for r in recs:
+        by_part[r["partition"]].append(r)
+    commits = [c for c in pq.read_table(f"{folder}/group_commits.parquet").to_pylist()
+               if c["group_id"] == group and c["topic"] == topic and c["partition"] in by_part]
+    out = []
+    for c in commits:
+        rows = by_part[c["partition"]]
+        least = min(r["offset"] for r in rows)
+        end = max(r["offset"] for r in rows) + 1
+        ts = c["commit_ts"].astimezone(dt.timezone.utc).replace(tzinfo=None)
+        done = [r["offset"] for r in rows if r["batch_start"] + dt.timedelta(seconds=5) <= ts]
+        frontier = max(done) + 1 if done else least
+        restart = c["committed_offset"] if least <= c["committed_offset"] <= end else end
+        lost = sum(1 for r in rows if frontier <= r["offset"] < restart)
+        repeated = sum(1 for r in rows if restart <= r["offset"] < frontier)
+        out.append((c["commit_seq"], group, topic, c["partition"], ts, c["committed_offset"], restart, frontier,
+                    lost, repeated))
+    return out

@@ -7,7 +7,7 @@ import pytest
 
 import brute
 from compare import diff, duck_rows
-from tidepool.plans import positions, ratings, records, sinks, words
+from tidepool.plans import positions, ratings, records, recovery, sinks, words
 
 SQL_CHECKED = {
     "payload_text": (records.payload_text, records.PAYLOAD_TEXT_SQL),
@@ -49,6 +49,7 @@ BRUTE_CHECKED = {
     "rating_validation_quarantine": sinks.rating_validation_quarantine,
     "retried_messages": records.retried_messages,
     "compacted_names": ratings.compacted_names,
+    "auto_commit_crash_recovery": recovery.auto_commit_crash_recovery,
 }
 
 

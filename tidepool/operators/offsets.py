@@ -83,40 +83,47 @@ def records_from(records: DataFrame, starts: DataFrame) -> DataFrame:
     return records.join(s, PARTITION_KEY, "inner").where(F.col("offset") >= F.col("__start")).drop("__start")
 
 
-def remaining_counts(record_keys: DataFrame, starts: DataFrame, block: int = 1 << 16) -> DataFrame:
-    """Number of records at or above each group's start offset, per group partition.
+def remaining_counts(
+    record_keys: DataFrame,
+    starts: DataFrame,
+    block: int = 1 << 16,
+    by: list[str] | tuple[str, ...] = ("group_id",),
+    start: str = "start_offset",
+) -> DataFrame:
+    """Number of records at or above each start offset: ``by..., topic, partition, remaining``.
 
     Offsets are cut into blocks of ``block``.  Whole blocks above a start's block are
     counted from per-block totals; only the records of the start's own block are compared
     with it one by one.  No record is paired with every start of its partition, so the work
-    stays linear in the records however many groups commit.
+    stays linear in the records however many starts there are.
 
-    ``record_keys`` holds (topic, partition, offset) once per record; ``starts`` holds
-    ``group_id, topic, partition, start_offset``.
+    ``record_keys`` holds (topic, partition, offset) once per record; ``starts`` holds the
+    ``by`` columns, topic, partition and the ``start`` offset.
     """
+    by = list(by)
+    keys = [*by, *PARTITION_KEY]
     keyed = record_keys.select(*PARTITION_KEY, "offset", F.floor(F.col("offset") / block).alias("__blk"))
     per_block = keyed.groupBy(*PARTITION_KEY, "__blk").agg(F.count(F.lit(1)).alias("__n"))
-    s = starts.select("group_id", *PARTITION_KEY, "start_offset", F.floor(F.col("start_offset") / block).alias("__sblk"))
+    s = starts.select(*keys, F.col(start).alias("__start"), F.floor(F.col(start) / block).alias("__sblk"))
 
     above = (
         s.join(per_block, PARTITION_KEY, "inner")
         .where(F.col("__blk") > F.col("__sblk"))
-        .groupBy("group_id", *PARTITION_KEY)
+        .groupBy(*keys)
         .agg(F.sum("__n").alias("__above"))
     )
     in_block = (
         keyed.join(s.withColumnRenamed("__sblk", "__blk"), [*PARTITION_KEY, "__blk"], "inner")
-        .where(F.col("offset") >= F.col("start_offset"))
-        .groupBy("group_id", *PARTITION_KEY)
+        .where(F.col("offset") >= F.col("__start"))
+        .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("__within"))
     )
     return (
-        s.select("group_id", *PARTITION_KEY)
-        .join(above, ["group_id", *PARTITION_KEY], "left")
-        .join(in_block, ["group_id", *PARTITION_KEY], "left")
+        s.select(*keys)
+        .join(above, keys, "left")
+        .join(in_block, keys, "left")
         .select(
-            "group_id",
-            *PARTITION_KEY,
+            *keys,
             (F.coalesce(F.col("__above"), F.lit(0)) + F.coalesce(F.col("__within"), F.lit(0))).cast("long").alias(
                 "remaining"
             ),
