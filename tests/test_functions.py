@@ -6,7 +6,6 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from brute import NAME as NAME_FIELDS
 from brute import RATING as RATING_FIELDS

@@ -57,9 +57,17 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
-def route(df: DataFrame, topic: str) -> DataFrame:
-    """Keep the records of one topic, compared exactly."""
-    return df.where(F.col("topic") == F.lit(topic))
+def route(df: DataFrame, topics) -> DataFrame:
+    """Keep the records of one topic, or of a list of topics; names compare exactly.
+
+    A plain filter on the topic column, so on a landed log it reaches the Parquet scan.
+    """
+    if isinstance(topics, str):
+        return df.where(F.col("topic") == F.lit(topics))
+    topics = list(topics)
+    if len(topics) == 1:
+        return df.where(F.col("topic") == F.lit(topics[0]))
+    return df.where(F.col("topic").isin(topics))
 
 
 def decode_payload(df: DataFrame, keep: list[str] | None = None, name: str = "text") -> DataFrame:

@@ -44,15 +44,10 @@ def text_of(df: DataFrame, by_batch: bool = False, by_topic: bool = False) -> Da
 
 def running_word_counts_of(df: DataFrame, topics=TEXT_TOPICS, by_topic: bool = False) -> DataFrame:
     """Count of every word over all records of ``topics`` (per topic if ``by_topic``)."""
-    text = text_of(route_topics(df, topics), by_topic=by_topic)
+    text = text_of(route(df, topics), by_topic=by_topic)
     return word_counts(text, by=["topic"] if by_topic else [])
 
 
-def route_topics(df: DataFrame, topics) -> DataFrame:
-    topics = [topics] if isinstance(topics, str) else list(topics)
-    return route(df, topics[0]) if len(topics) == 1 else df.where(F.col("topic").isin(topics))
-
-
 def running_word_counts_two_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Count of every word over both text topics, as one subscription."""
     return running_word_counts_of(log(spark, folder, "text_log", TEXT_TOPICS))

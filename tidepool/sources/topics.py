@@ -12,8 +12,8 @@ import json
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tidepool.operators.records import route
 from tidepool.schemas import ENVELOPE
 
 
@@ -26,11 +26,7 @@ def _topics(topics: str | Iterable[str] | None) -> list[str] | None:
 
 
 def _route(df: DataFrame, topics: list[str] | None) -> DataFrame:
-    if not topics:
-        return df
-    if len(topics) == 1:
-        return df.where(F.col("topic") == topics[0])
-    return df.where(F.col("topic").isin(topics))
+    return route(df, topics) if topics else df
 
 
 def read_topic_log(spark: SparkSession, path: str | list[str], topics=None) -> DataFrame:

@@ -118,7 +118,7 @@ def year_counts_job(
     bad payloads count under the null year.  The ordered table is emitted after every batch,
     with cells untruncated on the console.
     """
-    stream = records(source.where(F.col("topic").isin(list(topics))), ["value"])
+    stream = records(route(source, topics), ["value"])
     typed = type_payload(stream, RATING)
     typed.createOrReplaceTempView(view)
     counts = typed.sparkSession.sql(YEAR_COUNT_SQL.format(view=view))
