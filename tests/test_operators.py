@@ -68,3 +68,13 @@ def test_top_n_overall_and_per_group(spark):
     assert [(r.rank, r.word) for r in top_n(df, 2, order).orderBy("rank").collect()] == [(1, "a"), (2, "b")]
     per = top_n(df, 2, order, by=["g"]).select("g", "rank", "word").collect()
     assert Counter(tuple(r) for r in per) == Counter([("x", 1, "a"), ("x", 2, "b"), ("y", 1, "z")])
+
+
+def test_from_offsets_filters_per_partition(spark):
+    from tidepool.operators.offsets import from_offsets
+
+    rows = [("lines", p, o) for p in range(3) for o in range(10)] + [("chat", 0, 5)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long")
+    got = sorted(tuple(r) for r in from_offsets(df, {"lines": {0: 8, 2: 10}}).collect())
+    assert got == [("lines", 0, 8), ("lines", 0, 9)]
+    assert from_offsets(df, {}).count() == 0

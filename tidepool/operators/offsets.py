@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PARTITION_KEY = ["topic", "partition"]
@@ -73,14 +73,34 @@ def start_positions(latest: DataFrame, bounds: DataFrame) -> DataFrame:
     )
 
 
-def records_from(records: DataFrame, starts: DataFrame) -> DataFrame:
-    """Records at or after the start offset of their partition.
+def from_offsets(records: DataFrame, offsets: dict[str, dict[int, int]]) -> DataFrame:
+    """Records at or after the start offset of their partition, as a consumer reads them.
 
-    ``starts`` holds at most one row per topic partition (one group's positions), so each
-    record meets at most one start; partitions without a start give no record.
+    ``offsets`` maps topic to partition to the first offset to read, one entry per
+    partition, as a consumer holds its positions; partitions without an entry give no
+    record.  The positions become a map literal looked up per row, so the log is filtered
+    where it is read, on static and streaming DataFrames alike, with no join.
     """
-    s = starts.select(*PARTITION_KEY, F.col("start_offset").alias("__start"))
-    return records.join(s, PARTITION_KEY, "inner").where(F.col("offset") >= F.col("__start")).drop("__start")
+    pairs = []
+    for topic, parts in offsets.items():
+        for part, offset in parts.items():
+            pairs += [F.struct(F.lit(topic).alias("t"), F.lit(int(part)).alias("p")), F.lit(int(offset)).cast("long")]
+    if not pairs:
+        return records.where(F.lit(False))
+    start = F.element_at(F.create_map(*pairs), F.struct(F.col("topic").alias("t"), F.col("partition").alias("p")))
+    return records.where(F.col("offset") >= start)
+
+
+def positions_of(starts: DataFrame) -> dict[str, dict[int, int]]:
+    """Start offsets of one group as ``{topic: {partition: offset}}``, on the driver.
+
+    ``starts`` holds one group's positions: one row per partition it committed, so what is
+    collected is bounded by the topics' partition counts, not by the data.
+    """
+    out: dict[str, dict[int, int]] = {}
+    for r in starts.select("topic", "partition", "start_offset").collect():
+        out.setdefault(r["topic"], {})[int(r["partition"])] = int(r["start_offset"])
+    return out
 
 
 def remaining_counts(
@@ -92,10 +112,12 @@ def remaining_counts(
 ) -> DataFrame:
     """Number of records at or above each start offset: ``by..., topic, partition, remaining``.
 
-    Offsets are cut into blocks of ``block``.  Whole blocks above a start's block are
-    counted from per-block totals; only the records of the start's own block are compared
-    with it one by one.  No record is paired with every start of its partition, so the work
-    stays linear in the records however many starts there are.
+    Offsets are cut into blocks of ``block``.  Records in blocks above a start's block are
+    counted from per-block totals: blocks and starts are laid on one line per partition,
+    in descending block order, and a running sum carries the total of the blocks above to
+    each start.  Only the records in a start's own block are compared with it one by one.
+    No record or block is paired with every start, and a window holds one row per block
+    and start of a partition, however many records the partition has.
 
     ``record_keys`` holds (topic, partition, offset) once per record; ``starts`` holds the
     ``by`` columns, topic, partition and the ``start`` offset.
@@ -104,16 +126,19 @@ def remaining_counts(
     keys = [*by, *PARTITION_KEY]
     keyed = record_keys.select(*PARTITION_KEY, "offset", F.floor(F.col("offset") / block).alias("__blk"))
     per_block = keyed.groupBy(*PARTITION_KEY, "__blk").agg(F.count(F.lit(1)).alias("__n"))
-    s = starts.select(*keys, F.col(start).alias("__start"), F.floor(F.col(start) / block).alias("__sblk"))
-
-    above = (
-        s.join(per_block, PARTITION_KEY, "inner")
-        .where(F.col("__blk") > F.col("__sblk"))
-        .groupBy(*keys)
-        .agg(F.sum("__n").alias("__above"))
+    s = starts.select(*keys, F.col(start).alias("__start"), F.floor(F.col(start) / block).alias("__blk"))
+
+    blocks = per_block.select(*PARTITION_KEY, "__blk", F.lit(1).alias("__kind"), "__n", *[F.lit(None).alias(c) for c in by])
+    marks = s.select(*PARTITION_KEY, "__blk", F.lit(0).alias("__kind"), F.lit(None).cast("long").alias("__n"), *by)
+    w = (
+        Window.partitionBy(*PARTITION_KEY)
+        .orderBy(F.col("__blk").desc(), F.col("__kind").asc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    line = blocks.unionByName(marks, allowMissingColumns=True).withColumn("__above", F.sum("__n").over(w))
+    above = line.where(F.col("__kind") == 0).select(*keys, "__above")
     in_block = (
-        keyed.join(s.withColumnRenamed("__sblk", "__blk"), [*PARTITION_KEY, "__blk"], "inner")
+        keyed.join(s, [*PARTITION_KEY, "__blk"], "inner")
         .where(F.col("offset") >= F.col("__start"))
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("__within"))

@@ -11,21 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.operators.offsets import latest_commits, partition_bounds, start_positions
+from tidepool.operators.offsets import from_offsets
 from tidepool.plans.common import (
     FEED_TOPICS,
     LINES_TOPIC,
     RATING_TOPIC,
     RELAY_TOPIC,
     TEXT_TOPICS,
-    log,
     once_sql,
     table,
     utf8_sql,
 )
 from tidepool.schemas import ENVELOPE, ENVELOPE_COLUMNS
+from tidepool.plans.words import group_start_offsets
 from tidepool.session import run_folder
-from tidepool.sources.commits import read_group_commits
 from tidepool.sources.topics import stream_topic_log
 from tidepool.streaming.jobs import (
     batch_word_counts_job,
@@ -93,31 +92,6 @@ def rating_validation_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return valid.unionByName(bad)
 
 
-def group_start_offsets(spark: SparkSession, folder: str, group: str, topic: str) -> dict[str, dict[int, int]]:
-    """The offsets ``group`` resumes from in each partition of ``topic``, for a consumer.
-
-    Brought to the driver to start a subscription: one row per partition of one topic.
-    Partitions whose latest commit lies outside the log start at its end.
-    """
-    commits = read_group_commits(spark, table(folder, "group_commits")).where(
-        (F.col("group_id") == group) & (F.col("topic") == topic)
-    )
-    starts = start_positions(latest_commits(commits), partition_bounds(log(spark, folder, "text_log", topic)))
-    out: dict[str, dict[int, int]] = {}
-    for r in starts.select("topic", "partition", "start_offset").collect():
-        out.setdefault(r["topic"], {})[int(r["partition"])] = int(r["start_offset"])
-    return out
-
-
-def _from_offsets(stream: DataFrame, offsets: dict[str, dict[int, int]]) -> DataFrame:
-    """Keep records at or after the start offset of their partition; others give none."""
-    cond = F.lit(False)
-    for topic, parts in offsets.items():
-        for p, o in parts.items():
-            cond = cond | ((F.col("topic") == topic) & (F.col("partition") == p) & (F.col("offset") >= o))
-    return stream.where(cond)
-
-
 def batch_word_counts_commit_after_output(spark: SparkSession, folder: str, group: str = "group03") -> DataFrame:
     """Per 5-second batch of topic lines read as ``group``: every word count, written before
     progress is recorded.
@@ -127,7 +101,7 @@ def batch_word_counts_commit_after_output(spark: SparkSession, folder: str, grou
     """
     run = run_folder(spark, "batch_word_counts_commit_after_output")
     offsets = group_start_offsets(spark, folder, group, LINES_TOPIC)
-    source = _from_offsets(stream_topic_log(spark, table(folder, "text_log"), LINES_TOPIC), offsets)
+    source = from_offsets(stream_topic_log(spark, table(folder, "text_log"), LINES_TOPIC), offsets)
     run_to_end(batch_word_counts_job(source, f"{run}/checkpoint", f"{run}/out", available_now=True))
     counts = spark.read.parquet(f"{run}/out/counts").drop(BATCH_ID)
     return counts.groupBy("batch_start", "word").agg(F.sum("n").alias("n"))

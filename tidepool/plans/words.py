@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.operators.offsets import latest_commits, partition_bounds, records_from, start_positions
+from tidepool.operators.offsets import from_offsets, latest_commits, partition_bounds, positions_of, start_positions
 from tidepool.operators.ranking import top_n
 from tidepool.operators.records import decode_payload, route
 from tidepool.operators.snapshots import running_totals
@@ -88,13 +88,18 @@ def socket_running_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     return word_counts(lines, "value")
 
 
-def group_positions(spark: SparkSession, folder: str, group: str, topic: str) -> DataFrame:
-    """Where ``group`` resumes in each partition of ``topic`` of the text log."""
+def group_start_offsets(spark: SparkSession, folder: str, group: str, topic: str) -> dict[str, dict[int, int]]:
+    """Where ``group`` resumes in each partition of ``topic`` of the text log.
+
+    Brought to the driver as a consumer holds its positions: one entry per partition.  A
+    partition whose latest commit lies outside its offsets starts at the end of the log.
+    The log is read here only for its offset bounds, a partial min/max per partition.
+    """
     commits = read_group_commits(spark, table(folder, "group_commits")).where(
         (F.col("group_id") == group) & (F.col("topic") == topic)
     )
     bounds = partition_bounds(log(spark, folder, "text_log", topic))
-    return start_positions(latest_commits(commits), bounds)
+    return positions_of(start_positions(latest_commits(commits), bounds))
 
 
 def group_batch_word_counts(spark: SparkSession, folder: str, group: str, topic: str = LINES_TOPIC) -> DataFrame:
@@ -103,8 +108,8 @@ def group_batch_word_counts(spark: SparkSession, folder: str, group: str, topic:
     A partition whose latest commit lies outside the log, or that has no commit, is read
     from its end, which yields nothing from the landed log.
     """
-    starts = group_positions(spark, folder, group, topic)
-    lines = records_from(log(spark, folder, "text_log", topic), starts)
+    offsets = group_start_offsets(spark, folder, group, topic)
+    lines = from_offsets(log(spark, folder, "text_log", topic), offsets)
     return batch_word_counts_of(lines, topic)
 
 
