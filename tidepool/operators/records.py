@@ -15,8 +15,10 @@ def drop_copies(df: DataFrame, watermark_delay: str | None = None, keep_any: boo
     """Keep one row of each record, a record being identified by (topic, partition, offset).
 
     A topic log may deliver a record more than once; the copies are identical rows.  On a
-    static DataFrame this is a hash aggregate over the projected columns, with a map-side
-    partial step, so only the columns the query reads are shuffled.
+    static DataFrame the rows are shuffled once by record key and copies meet in the same
+    task, where a hash aggregate keeps one; only the columns the query reads are shuffled.
+    Shuffling first skips the map-side partial aggregate, which would hash every row to
+    remove the few copies that happen to share a task.
 
     With ``keep_any`` the other columns are aggregated instead of being grouped on: copies
     are identical, so ``max`` returns their one value, and unlike ``first`` it does not
@@ -32,10 +34,11 @@ def drop_copies(df: DataFrame, watermark_delay: str | None = None, keep_any: boo
     if missing:
         raise ValueError(f"drop_copies needs the record key columns, missing {missing}")
     if not df.isStreaming:
+        by_key = df.repartition(*RECORD_KEY)
         if keep_any:
             others = [c for c in df.columns if c not in RECORD_KEY]
-            return df.groupBy(*RECORD_KEY).agg(*[F.max(c).alias(c) for c in others]).select(*df.columns)
-        return df.distinct()
+            return by_key.groupBy(*RECORD_KEY).agg(*[F.max(c).alias(c) for c in others]).select(*df.columns)
+        return by_key.distinct()
     if watermark_delay:
         return df.withWatermark("timestamp", watermark_delay).dropDuplicatesWithinWatermark(RECORD_KEY)
     return df.dropDuplicates(RECORD_KEY)
