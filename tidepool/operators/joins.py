@@ -25,12 +25,16 @@ def hot_keys(
 
     One pass: keys are counted with a partial aggregate of the key column, then a global
     aggregate returns the total and the keys above ``rows_per_task`` (at most
-    ``total / rows_per_task`` of them).
+    ``total / rows_per_task`` of them).  Null keys never join; they are left out inside the
+    aggregates rather than by a filter, which the optimizer could push below a costly
+    projection of the key (such as a JSON parse) and evaluate twice.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    present = F.col(key).isNotNull()
+    big = F.when(present & (F.col("__n") > rows_per_task), F.struct(F.col(key).alias("k"), F.col("__n").alias("n")))
     row = counts.agg(
-        F.sum("__n").alias("total"),
-        F.collect_list(F.when(F.col("__n") > rows_per_task, F.struct(F.col(key).alias("k"), F.col("__n").alias("n")))).alias("big"),
+        F.sum(F.when(present, F.col("__n"))).alias("total"),
+        F.collect_list(big).alias("big"),
     ).first()
     total = int(row["total"] or 0)
     threshold = max(int(rows_per_task), -(-total // int(max_hot_keys)))
