@@ -13,7 +13,7 @@ from tidepool.plans.ratings import names_of, rating_name_pairs, ratings_of
 from tidepool.plans.words import batch_word_counts_of, running_word_counts_of
 from tidepool.sources.topics import read_topic_log, stream_topic_log
 from tidepool.streaming.jobs import rating_name_join_job, running_word_counts_job
-from tidepool.streaming.sinks import BATCH_ID, run_to_end
+from tidepool.streaming.sinks import BATCH_ID, latest_snapshot, run_to_end
 
 WORDS = ["a", "b", "", "a ", " c", "d  e", "   ", "f\tg"]
 
@@ -47,7 +47,7 @@ def test_running_counts_do_not_depend_on_batches(spark, tmp_path_factory, seed,
     run_to_end(running_word_counts_job(stream_topic_log(spark, log, max_files_per_trigger=1), str(tmp / "ck"), out,
                                        available_now=True))
     static = running_word_counts_of(read_topic_log(spark, log))
-    assert not diff(spark.read.parquet(out).select("word", "n").collect(), static.collect())
+    assert not diff(latest_snapshot(spark, out).select("word", "n").collect(), static.collect())
     # Per-batch counts sum to the running counts.
     per_batch = batch_word_counts_of(read_topic_log(spark, log), "lines").groupBy("word").agg(F.sum("n"))
     lines_only = running_word_counts_of(read_topic_log(spark, log), ["lines"])

@@ -18,7 +18,7 @@ from tidepool.streaming.jobs import (
     word_count_updates_job,
     year_counts_job,
 )
-from tidepool.streaming.sinks import BATCH_ID, run_to_end
+from tidepool.streaming.sinks import BATCH_ID, latest_snapshot, run_to_end
 
 # Three batches of topic lines: "a b a", then "b c", then "a  c ".
 LINES = ["a b a", "b c", "a  c "]
@@ -29,7 +29,7 @@ def lines_batch(i):
 
 
 def counts(spark, path, cols=("word", "n")):
-    return {tuple(r) for r in spark.read.parquet(path).select(*cols).collect()}
+    return {tuple(r) for r in latest_snapshot(spark, path).select(*cols).collect()}
 
 
 def test_running_counts_complete_mode_after_each_batch(spark, tmp_path):
@@ -43,6 +43,9 @@ def test_running_counts_complete_mode_after_each_batch(spark, tmp_path):
         write_batch(log, i, lines_batch(i))
         run_to_end(running_word_counts_job(stream_topic_log(spark, log), ck, out, available_now=True))
         assert counts(spark, out) == expected[i]
+    # Every emitted table is kept under its batch id.
+    kept = spark.read.parquet(out).groupBy(BATCH_ID).count().collect()
+    assert sorted((r[0], r[1]) for r in kept) == [(0, 2), (1, 3), (2, 4)]
 
 
 def test_update_mode_emits_changed_words_only(spark, tmp_path):
@@ -126,7 +129,8 @@ def test_join_and_year_counts_batch_by_batch(spark, tmp_path):
             got = set()
         assert got == new_pairs[i]
         run_to_end(year_counts_job(stream_topic_log(spark, log), yck, yout, available_now=True))
-        assert [tuple(r) for r in spark.read.parquet(yout).orderBy(F.col("year").asc_nulls_first()).collect()] == years[i]
+        table = latest_snapshot(spark, yout).orderBy(F.col("year").asc_nulls_first())
+        assert [tuple(r) for r in table.collect()] == years[i]
 
 
 def test_landing_restart_writes_each_record_once(spark, tmp_path):
@@ -169,7 +173,7 @@ def test_running_top_words_snapshot(spark, tmp_path):
     log, ck, out = str(tmp_path / "log"), str(tmp_path / "ck"), str(tmp_path / "out")
     write_batch(log, 0, [record("lines", "b a b c", 0), record("chat", "c d", 0)])
     run_to_end(running_top_words_job(stream_topic_log(spark, log), ck, out, n=2, available_now=True))
-    assert [tuple(r) for r in spark.read.parquet(out).orderBy("rank").collect()] == [(1, "b", 2), (2, "c", 2)]
+    assert [tuple(r) for r in latest_snapshot(spark, out).orderBy("rank").collect()] == [(1, "b", 2), (2, "c", 2)]
 
 
 def test_illegal_output_modes_are_rejected(spark, tmp_path):

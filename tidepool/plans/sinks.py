@@ -33,7 +33,7 @@ from tidepool.streaming.jobs import (
     relay_job,
     running_word_counts_job,
 )
-from tidepool.streaming.sinks import BATCH_ID, run_to_end
+from tidepool.streaming.sinks import BATCH_ID, latest_snapshot, run_to_end
 
 
 def stream_running_word_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,8 +45,8 @@ def stream_running_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """
     run = run_folder(spark, "running_word_counts")
     source = stream_topic_log(spark, table(folder, "text_log"), TEXT_TOPICS)
-    run_to_end(running_word_counts_job(source, f"{run}/checkpoint", f"{run}/snapshot", available_now=True))
-    return spark.read.parquet(f"{run}/snapshot").select("word", "n")
+    run_to_end(running_word_counts_job(source, f"{run}/checkpoint", f"{run}/snapshots", available_now=True))
+    return latest_snapshot(spark, f"{run}/snapshots").select("word", "n")
 
 
 def topic_landing(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,7 +33,7 @@ from tidepool.plans.ratings import (
 )
 from tidepool.plans.words import batch_word_counts_of, running_word_counts_of, word_order
 from tidepool.schemas import RATING
-from tidepool.streaming.sinks import for_each_batch, replace_batch, replace_snapshot, to_console, to_table, to_topic
+from tidepool.streaming.sinks import for_each_batch, replace_batch, to_console, to_table, to_topic
 
 
 def _snapshots(
@@ -45,14 +45,18 @@ def _snapshots(
     truncate: bool,
     **trigger,
 ) -> StreamingQuery:
-    """Emit the complete result table after every batch, to a snapshot table or the console."""
+    """Emit the complete result table after every batch, to the console or a table.
+
+    In a table, each batch's complete result is stored under its batch id; read the newest
+    with ``sinks.latest_snapshot``.
+    """
     if console:
         return to_console(result, "complete", truncate=truncate, checkpoint=checkpoint, **trigger)
     if not path:
         raise ValueError("give a snapshot path or console=True")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        replace_snapshot(shape(batch) if shape else batch, path)
+        replace_batch(shape(batch) if shape else batch, batch_id, path)
 
     return for_each_batch(result, write, checkpoint, mode="complete", **trigger)
 

@@ -2,15 +2,15 @@
 
 Durable sinks always take a checkpoint folder: progress is recorded there only after a
 micro-batch's output is written, and a restarted query replays an unfinished batch under
-the same id.  Writes keyed by that id replace the earlier attempt, so a replay leaves one
-copy.
+the same id.  Writes keyed by that id replace only that batch's folder from the earlier
+attempt, so a replay leaves one copy and nothing else in the output is removed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -85,9 +85,23 @@ def replace_batch(batch: DataFrame, batch_id: int, path: str, partition_by: list
     )
 
 
-def replace_snapshot(batch: DataFrame, path: str) -> None:
-    """Overwrite a table with the whole result emitted by a complete-mode batch."""
-    batch.write.mode("overwrite").parquet(path)
+def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete table stored by a complete-mode query at ``path``.
+
+    Each batch's table is kept under its own ``micro_batch=<id>`` folder; the newest is
+    found by listing those folders, without reading the older tables.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = [
+        int(st.getPath().getName().split("=", 1)[1])
+        for st in fs.listStatus(root)
+        if st.isDirectory() and st.getPath().getName().startswith(f"{BATCH_ID}=")
+    ]
+    if not ids:
+        raise FileNotFoundError(f"no snapshot under {path}")
+    return spark.read.parquet(f"{path}/{BATCH_ID}={max(ids)}")
 
 
 def to_topic(
