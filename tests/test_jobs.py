@@ -17,11 +17,14 @@ SQL_CHECKED = {
     "running_counts_by_key": (records.running_counts_by_key, records.COUNTS_BY_KEY_SQL),
     "retried_messages": (records.retried_messages, records.RETRIED_MESSAGES_SQL),
     "running_word_counts_two_topics": (words.running_word_counts_two_topics, words.WORD_COUNTS_TWO_TOPICS_SQL),
+    "running_word_counts_two_topics/stream": (sinks.stream_running_word_counts, words.WORD_COUNTS_TWO_TOPICS_SQL),
     "running_word_counts_by_topic": (words.running_word_counts_by_topic, words.WORD_COUNTS_BY_TOPIC_SQL),
     "running_top_words": (words.running_top_words, words.TOP_WORDS_SQL),
+    "running_top_words/stream": (sinks.stream_running_top_words, words.TOP_WORDS_SQL),
     "batch_top_words": (words.batch_top_words, words.BATCH_TOP_WORDS_SQL),
     "running_word_count_updates": (words.running_word_count_updates, words.WORD_COUNT_UPDATES_SQL),
     "socket_running_word_counts": (words.socket_running_word_counts, words.SOCKET_WORD_COUNTS_SQL),
+    "socket_running_word_counts/stream": (sinks.stream_socket_word_counts, words.SOCKET_WORD_COUNTS_SQL),
     "batch_word_counts_auto_commit": (words.batch_word_counts_auto_commit, words.GROUP02_TOP_BATCH_WORDS_SQL),
     "batch_word_counts_commit_after_output": (
         sinks.batch_word_counts_commit_after_output,
@@ -39,11 +42,14 @@ BRUTE_CHECKED = {
     "name_records": records.name_records,
     "ratings_with_timestamp": records.ratings_with_timestamp,
     "ratings_year_counts": ratings.ratings_year_counts,
+    "ratings_year_counts/stream": sinks.stream_rating_year_counts,
     "year_counts_ordered": ratings.year_counts_ordered,
+    "year_counts_ordered/stream": sinks.stream_year_counts,
     "batch_year_counts": ratings.batch_year_counts,
     "year_count_snapshots": ratings.year_count_snapshots,
     "payload_error_counts": ratings.payload_error_counts,
     "rating_name_join": ratings.rating_name_join,
+    "rating_name_join/stream": sinks.stream_rating_name_join,
     "join_emission_batches": ratings.join_emission_batches,
     "joined_ratings_by_year": ratings.joined_ratings_by_year,
     "rating_validation_quarantine": sinks.rating_validation_quarantine,
@@ -70,12 +76,13 @@ def test_job_matches_reference_sql(spark, request, tables, name):
 def test_job_matches_brute_force(spark, request, tables, name):
     folder = request.getfixturevalue(tables)
     df = BRUTE_CHECKED[name](spark, folder)
-    problem = diff(df.collect(), getattr(brute, name)(folder))
+    problem = diff(df.collect(), getattr(brute, name.split("/")[0])(folder))
     assert not problem, problem
 
 
 def test_year_counts_are_ordered_nulls_first(spark, odd):
-    for job in (ratings.ratings_year_counts, ratings.year_counts_ordered, ratings.joined_ratings_by_year):
+    for job in (ratings.ratings_year_counts, ratings.year_counts_ordered, ratings.joined_ratings_by_year,
+                sinks.stream_rating_year_counts, sinks.stream_year_counts):
         years = [r.year for r in job(spark, odd).collect()]
         assert years[0] is None
         assert years[1:] == sorted(years[1:])

@@ -11,33 +11,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.operators.joins import hot_keys
 from tidepool.operators.offsets import from_offsets
+from tidepool.plans.ratings import delivered_rating_ids
 from tidepool.plans.common import (
     FEED_TOPICS,
     LINES_TOPIC,
     RATING_TOPIC,
     RELAY_TOPIC,
     TEXT_TOPICS,
+    log,
     once_sql,
+    ordered_nulls_first,
     table,
     utf8_sql,
 )
-from tidepool.schemas import ENVELOPE, ENVELOPE_COLUMNS
+from tidepool.schemas import ENVELOPE, ENVELOPE_COLUMNS, JOINED
 from tidepool.plans.words import group_start_offsets
 from tidepool.session import run_folder
+from tidepool.sources.lines import read_line_table
 from tidepool.sources.topics import stream_topic_log
 from tidepool.streaming.jobs import (
     batch_word_counts_job,
     landing_job,
+    line_word_counts_job,
     quarantine_job,
+    rating_name_join_job,
     relay_job,
+    running_top_words_job,
     running_word_counts_job,
+    year_counts_job,
 )
 from tidepool.streaming.sinks import BATCH_ID, latest_snapshot, run_to_end
 
 
 def stream_running_word_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the running word count over both text topics as a stream and return its last table.
+    """Running count of every word over both text topics, run as a stream; its last table.
 
     The stream subscribes to the landed text log with the envelope schema, keeps its word
     counts in the checkpoint's state store and emits the complete table after every batch;
@@ -49,6 +58,79 @@ def stream_running_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     return latest_snapshot(spark, f"{run}/snapshots").select("word", "n")
 
 
+def stream_running_top_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most frequent words so far over both text topics, run as a stream.
+
+    The complete, ranked top ten is emitted after every batch; the last one is returned.
+    """
+    run = run_folder(spark, "running_top_words")
+    source = stream_topic_log(spark, table(folder, "text_log"), TEXT_TOPICS)
+    run_to_end(running_top_words_job(source, f"{run}/checkpoint", f"{run}/snapshots", available_now=True))
+    return latest_snapshot(spark, f"{run}/snapshots").select("rank", "word", "n")
+
+
+def stream_socket_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running word counts of lines read as a stream of one string column; its last table.
+
+    A socket gives the same one-column rows; here the lines come from their landed table.
+    """
+    run = run_folder(spark, "socket_running_word_counts")
+    lines = read_line_table(spark, table(folder, "socket_lines"), streaming=True)
+    run_to_end(line_word_counts_job(lines, f"{run}/checkpoint", f"{run}/snapshots", available_now=True))
+    return latest_snapshot(spark, f"{run}/snapshots").select("word", "n")
+
+
+def _year_counts(spark: SparkSession, folder: str, name: str, topics) -> DataFrame:
+    run = run_folder(spark, name)
+    view = f"typed_records_{run.rsplit('/', 1)[1]}"
+    source = stream_topic_log(spark, table(folder, "feed_log"), topics)
+    try:
+        query = year_counts_job(source, f"{run}/checkpoint", f"{run}/snapshots", topics=topics, view=view,
+                                available_now=True)
+        run_to_end(query)
+    finally:
+        spark.catalog.dropTempView(view)
+    return ordered_nulls_first(latest_snapshot(spark, f"{run}/snapshots").select("year", "n"), "year")
+
+
+def stream_year_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per year over both feed topics, counted in SQL over a view of the stream.
+
+    Every value is parsed with the rating schema, so name records and bad payloads count
+    under the null year.  The ordered table is emitted after every batch; the last one is
+    returned.
+    """
+    return _year_counts(spark, folder, "year_counts_ordered", FEED_TOPICS)
+
+
+def stream_rating_year_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per year of the rating topic, routed before parsing, run as a stream."""
+    return _year_counts(spark, folder, "ratings_year_counts", [RATING_TOPIC])
+
+
+def stream_rating_name_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings joined to names on id by the streaming join; every pair it emitted.
+
+    Both topics come from one subscription and are routed before parsing; each side waits
+    in the join state for the other, and only new pairs are emitted.  Ids that carry a
+    large share of the ratings in the landed log are split over several tasks (at most a
+    bounded number of them; see ``operators.joins.hot_keys``).
+    """
+    run = run_folder(spark, "rating_name_join")
+    tag = run.rsplit("/", 1)[1]
+    views = (f"ratings_{tag}", f"names_{tag}")
+    hot = hot_keys(delivered_rating_ids(log(spark, folder, "feed_log", FEED_TOPICS)), "id")
+    source = stream_topic_log(spark, table(folder, "feed_log"), FEED_TOPICS)
+    try:
+        query = rating_name_join_job(source, f"{run}/checkpoint", f"{run}/pairs", views=views, hot_ids=hot,
+                                     available_now=True)
+        run_to_end(query)
+    finally:
+        for v in views:
+            spark.catalog.dropTempView(v)
+    return spark.read.schema(JOINED).parquet(f"{run}/pairs").select("id", "name", "year", "rating")
+
+
 def topic_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Land every record of both logs once, envelope unchanged, into a table by topic."""
     run = run_folder(spark, "topic_landing")

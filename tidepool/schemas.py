@@ -45,6 +45,16 @@ NAME = T.StructType(
     ]
 )
 
+# A rating joined to a name.
+JOINED = T.StructType(
+    [
+        T.StructField("id", T.IntegerType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("rating", T.DoubleType()),
+    ]
+)
+
 # The commit log of consumer groups.
 GROUP_COMMITS = T.StructType(
     [

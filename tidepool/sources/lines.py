@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.schemas import LINE
+from tidepool.sources.files import stream_location
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -19,6 +20,8 @@ def read_text_lines(spark: SparkSession, path: str, streaming: bool = False) ->
     return spark.read.schema(LINE).text(path)
 
 
-def read_line_table(spark: SparkSession, path: str) -> DataFrame:
-    """Lines already landed as a Parquet table with a ``value`` column."""
+def read_line_table(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """Lines already landed as a Parquet table with a ``value`` column; new files stream in."""
+    if streaming:
+        return spark.readStream.schema(LINE).parquet(stream_location(spark, path)).select("value")
     return spark.read.parquet(path).select("value")

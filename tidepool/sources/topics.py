@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.operators.records import route
 from tidepool.schemas import ENVELOPE
+from tidepool.sources.files import stream_location
 
 
 def _topics(topics: str | Iterable[str] | None) -> list[str] | None:
@@ -36,13 +37,6 @@ def read_topic_log(spark: SparkSession, path: str | list[str], topics=None) -> D
     return _route(df, _topics(topics))
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
-
-
 def stream_topic_log(
     spark: SparkSession,
     path: str,
@@ -55,14 +49,9 @@ def stream_topic_log(
     many files one micro-batch takes.
     """
     reader = spark.readStream.schema(ENVELOPE)
-    if _is_file(spark, path):
-        # A file stream takes a plain path as the folder to watch; a single file is named
-        # through a glob of one alternative instead.
-        parent, name = path.rstrip("/").rsplit("/", 1)
-        path = f"{parent}/{{{name}}}"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return _route(reader.parquet(path), _topics(topics))
+    return _route(reader.parquet(stream_location(spark, path)), _topics(topics))
 
 
 def kafka_options(
