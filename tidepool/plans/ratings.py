@@ -33,14 +33,21 @@ def typed_records(df: DataFrame, topic: str, schema, keep: list[str] | None = No
     """Records of ``topic``, each once, typed by ``schema``, beside the ``keep`` columns.
 
     ``keep`` may name envelope columns and ``batch_start``, which is derived from the
-    record's timestamp.  Every delivered row is parsed once, before copies are dropped:
-    copies are identical, so they type alike, and what is shuffled to drop them is the typed
-    fields rather than the raw payload.
+    record's timestamp.  On a static log every delivered row is parsed once, before copies
+    are dropped: copies are identical, so they type alike, and what is shuffled to drop them
+    is the typed fields rather than the raw payload.
     """
     keep = list(keep or [])
     source = [c for c in keep if c in df.columns and c not in RECORD_KEY]
     if "batch_start" in keep and "timestamp" not in source:
         source.append("timestamp")
+    if df.isStreaming:
+        # A stream drops copies first, keeping only record keys in state; the parse then
+        # runs after that shuffle, spread over all state partitions.
+        recs = records(route(df, topic), ["value", *source])
+        if "batch_start" in keep:
+            recs = with_batch(recs)
+        return type_payload(recs, schema, keep=keep)
     rows = spread(route(df, topic).select(*RECORD_KEY, "value", *source))
     if "batch_start" in keep:
         rows = with_batch(rows)
