@@ -3,7 +3,8 @@ per-batch counts that record progress only after their output.
 
 Each runs its streaming job over the landed logs until everything there is processed, in a
 new folder under the session's shared state root (``spark.checkpoint.dir``) holding the
-checkpoint and the output, then reads the output back.
+checkpoint and the output, then reads the output back.  The state of such a run is split
+one way per core of the cluster.
 """
 
 from __future__ import annotations
@@ -45,6 +46,11 @@ from tidepool.streaming.jobs import (
 from tidepool.streaming.sinks import BATCH_ID, latest_snapshot, run_to_end
 
 
+def _one_shot(spark: SparkSession) -> dict:
+    """Run once over what is landed, with one state partition per core of the cluster."""
+    return {"available_now": True, "state_partitions": spark.sparkContext.defaultParallelism}
+
+
 def stream_running_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running count of every word over both text topics, run as a stream; its last table.
 
@@ -54,7 +60,7 @@ def stream_running_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """
     run = run_folder(spark, "running_word_counts")
     source = stream_topic_log(spark, table(folder, "text_log"), TEXT_TOPICS)
-    run_to_end(running_word_counts_job(source, f"{run}/checkpoint", f"{run}/snapshots", available_now=True))
+    run_to_end(running_word_counts_job(source, f"{run}/checkpoint", f"{run}/snapshots", **_one_shot(spark)))
     return latest_snapshot(spark, f"{run}/snapshots").select("word", "n")
 
 
@@ -65,7 +71,7 @@ def stream_running_top_words(spark: SparkSession, folder: str) -> DataFrame:
     """
     run = run_folder(spark, "running_top_words")
     source = stream_topic_log(spark, table(folder, "text_log"), TEXT_TOPICS)
-    run_to_end(running_top_words_job(source, f"{run}/checkpoint", f"{run}/snapshots", available_now=True))
+    run_to_end(running_top_words_job(source, f"{run}/checkpoint", f"{run}/snapshots", **_one_shot(spark)))
     return latest_snapshot(spark, f"{run}/snapshots").select("rank", "word", "n")
 
 
@@ -76,7 +82,7 @@ def stream_socket_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """
     run = run_folder(spark, "socket_running_word_counts")
     lines = read_line_table(spark, table(folder, "socket_lines"), streaming=True)
-    run_to_end(line_word_counts_job(lines, f"{run}/checkpoint", f"{run}/snapshots", available_now=True))
+    run_to_end(line_word_counts_job(lines, f"{run}/checkpoint", f"{run}/snapshots", **_one_shot(spark)))
     return latest_snapshot(spark, f"{run}/snapshots").select("word", "n")
 
 
@@ -85,8 +91,9 @@ def _year_counts(spark: SparkSession, folder: str, name: str, topics) -> DataFra
     view = f"typed_records_{run.rsplit('/', 1)[1]}"
     source = stream_topic_log(spark, table(folder, "feed_log"), topics)
     try:
-        query = year_counts_job(source, f"{run}/checkpoint", f"{run}/snapshots", topics=topics, view=view,
-                                available_now=True)
+        query = year_counts_job(
+            source, f"{run}/checkpoint", f"{run}/snapshots", topics=topics, view=view, **_one_shot(spark)
+        )
         run_to_end(query)
     finally:
         spark.catalog.dropTempView(view)
@@ -122,8 +129,9 @@ def stream_rating_name_join(spark: SparkSession, folder: str) -> DataFrame:
     hot = hot_keys(delivered_rating_ids(log(spark, folder, "feed_log", FEED_TOPICS)), "id")
     source = stream_topic_log(spark, table(folder, "feed_log"), FEED_TOPICS)
     try:
-        query = rating_name_join_job(source, f"{run}/checkpoint", f"{run}/pairs", views=views, hot_ids=hot,
-                                     available_now=True)
+        query = rating_name_join_job(
+            source, f"{run}/checkpoint", f"{run}/pairs", views=views, hot_ids=hot, **_one_shot(spark)
+        )
         run_to_end(query)
     finally:
         for v in views:
@@ -135,7 +143,7 @@ def topic_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Land every record of both logs once, envelope unchanged, into a table by topic."""
     run = run_folder(spark, "topic_landing")
     sources = [stream_topic_log(spark, table(folder, name)) for name in ("feed_log", "text_log")]
-    run_to_end(landing_job(sources, f"{run}/checkpoint", f"{run}/table", available_now=True))
+    run_to_end(landing_job(sources, f"{run}/checkpoint", f"{run}/table", **_one_shot(spark)))
     return spark.read.schema(ENVELOPE).parquet(f"{run}/table").select(*ENVELOPE_COLUMNS)
 
 
@@ -143,7 +151,7 @@ def topic_relay(spark: SparkSession, folder: str) -> DataFrame:
     """Relay the key and value of every feed record, as text, to topic ``topic2``."""
     run = run_folder(spark, "topic_relay")
     source = stream_topic_log(spark, table(folder, "feed_log"), FEED_TOPICS)
-    run_to_end(relay_job(source, f"{run}/checkpoint", RELAY_TOPIC, path=f"{run}/topic", available_now=True))
+    run_to_end(relay_job(source, f"{run}/checkpoint", RELAY_TOPIC, path=f"{run}/topic", **_one_shot(spark)))
     return spark.read.parquet(f"{run}/topic").select(
         "source_topic", "source_partition", "source_offset", "topic", "key", "value"
     )
@@ -157,7 +165,7 @@ def rating_validation_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """
     run = run_folder(spark, "rating_validation_quarantine")
     source = stream_topic_log(spark, table(folder, "feed_log"), RATING_TOPIC)
-    query = quarantine_job(source, f"{run}/checkpoint", f"{run}/valid", f"{run}/quarantine", available_now=True)
+    query = quarantine_job(source, f"{run}/checkpoint", f"{run}/valid", f"{run}/quarantine", **_one_shot(spark))
     run_to_end(query)
     valid = spark.read.parquet(f"{run}/valid").select(
         "partition", "offset", F.lit(True).alias("valid"), "id", "year", "rating", "duration"
@@ -184,7 +192,7 @@ def batch_word_counts_commit_after_output(spark: SparkSession, folder: str, grou
     run = run_folder(spark, "batch_word_counts_commit_after_output")
     offsets = group_start_offsets(spark, folder, group, LINES_TOPIC)
     source = from_offsets(stream_topic_log(spark, table(folder, "text_log"), LINES_TOPIC), offsets)
-    run_to_end(batch_word_counts_job(source, f"{run}/checkpoint", f"{run}/out", available_now=True))
+    run_to_end(batch_word_counts_job(source, f"{run}/checkpoint", f"{run}/out", **_one_shot(spark)))
     counts = spark.read.parquet(f"{run}/out/counts").drop(BATCH_ID)
     return counts.groupBy("batch_start", "word").agg(F.sum("n").alias("n"))
 

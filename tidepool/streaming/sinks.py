@@ -9,6 +9,7 @@ attempt, so a replay leaves one copy and nothing else in the output is removed.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,31 @@ def _trigger(writer: DataStreamWriter, trigger: str | None, available_now: bool)
     return writer
 
 
+@contextmanager
+def _state_width(spark: SparkSession, partitions: int | None):
+    """Start a query with ``partitions`` shuffle partitions, then restore the session's.
+
+    A stateful query keeps the shuffle width it first started with for the life of its
+    checkpoint (its state is split that many ways), and it copies the session's settings
+    when it starts, so the width only needs to be in place at the start.
+    """
+    if not partitions:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(int(partitions)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def _start(writer: DataStreamWriter, df: DataFrame, state_partitions: int | None, path: str | None = None):
+    with _state_width(df.sparkSession, state_partitions):
+        return writer.start(path) if path else writer.start()
+
+
 def to_console(
     df: DataFrame,
     mode: str = "complete",
@@ -33,13 +59,14 @@ def to_console(
     trigger: str | None = None,
     checkpoint: str | None = None,
     available_now: bool = False,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Print each emitted batch on the driver's console."""
     w = df.writeStream.format("console").outputMode(mode).option("truncate", str(truncate).lower())
     w = w.option("numRows", str(num_rows))
     if checkpoint:
         w = w.option("checkpointLocation", checkpoint)
-    return _trigger(w, trigger, available_now).start()
+    return _start(_trigger(w, trigger, available_now), df, state_partitions)
 
 
 def to_table(
@@ -49,12 +76,13 @@ def to_table(
     partition_by: list[str] | None = None,
     trigger: str | None = None,
     available_now: bool = False,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append new rows to a Parquet table; the sink's log makes each batch land once."""
     w = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     if partition_by:
         w = w.partitionBy(*partition_by)
-    return _trigger(w, trigger, available_now).start(path)
+    return _start(_trigger(w, trigger, available_now), df, state_partitions, path)
 
 
 def for_each_batch(
@@ -64,10 +92,15 @@ def for_each_batch(
     mode: str = "append",
     trigger: str | None = None,
     available_now: bool = False,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Run a static computation on each micro-batch; progress is saved after it returns."""
+    """Run a static computation on each micro-batch; progress is saved after it returns.
+
+    ``state_partitions`` sets how many ways the query's state is split, for the life of
+    its checkpoint (by default the session's shuffle width when it first starts).
+    """
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(fn)
-    return _trigger(w, trigger, available_now).start()
+    return _start(_trigger(w, trigger, available_now), df, state_partitions)
 
 
 def replace_batch(batch: DataFrame, batch_id: int, path: str, partition_by: list[str] | None = None) -> None:
@@ -112,6 +145,7 @@ def to_topic(
     path: str | None = None,
     trigger: str | None = None,
     available_now: bool = False,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Write ``key`` and ``value`` columns to a topic.
 
@@ -127,10 +161,11 @@ def to_topic(
             .option("topic", topic)
             .option("checkpointLocation", checkpoint)
         )
-        return _trigger(w, trigger, available_now).start()
+        return _start(_trigger(w, trigger, available_now), out, state_partitions)
     if not path:
         raise ValueError("to_topic needs servers or a path")
-    return to_table(out, path, checkpoint, trigger=trigger, available_now=available_now)
+    return to_table(out, path, checkpoint, trigger=trigger, available_now=available_now,
+                    state_partitions=state_partitions)
 
 
 def run_to_end(query: StreamingQuery) -> None:
