@@ -257,3 +257,14 @@ def test_batch_preview_job_runs(spark, tmp_path):
     q = batch_preview_job(stream_topic_log(spark, log), str(tmp_path / "ck"), n=10, available_now=True)
     run_to_end(q)
     assert q.lastProgress["numInputRows"] == 1
+
+
+def test_state_width_is_set_for_the_query_only(spark, tmp_path):
+    log, ck, out = str(tmp_path / "log"), str(tmp_path / "ck"), str(tmp_path / "out")
+    write_batch(log, 0, lines_batch(0))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    q = running_word_counts_job(stream_topic_log(spark, log), ck, out, available_now=True, state_partitions=3)
+    run_to_end(q)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    widths = {op["numShufflePartitions"] for op in q.lastProgress["stateOperators"]}
+    assert widths == {3}
