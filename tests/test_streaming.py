@@ -268,3 +268,12 @@ def test_state_width_is_set_for_the_query_only(spark, tmp_path):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     widths = {op["numShufflePartitions"] for op in q.lastProgress["stateOperators"]}
     assert widths == {3}
+
+
+def test_start_positions_are_pinned_for_restarts(spark, tmp_path):
+    from tidepool.sources.files import pinned_json
+
+    path = str(tmp_path / "start_offsets.json")
+    first = pinned_json(spark, path, lambda: {"lines": {"0": 5}})
+    again = pinned_json(spark, path, lambda: {"lines": {"0": 99}})
+    assert first == again == {"lines": {"0": 5}}

@@ -30,6 +30,7 @@ from tidepool.plans.common import (
 from tidepool.schemas import ENVELOPE, ENVELOPE_COLUMNS, JOINED
 from tidepool.plans.words import group_start_offsets
 from tidepool.session import run_folder
+from tidepool.sources.files import pinned_json
 from tidepool.sources.lines import read_line_table
 from tidepool.sources.topics import stream_topic_log
 from tidepool.streaming.jobs import (
@@ -190,7 +191,11 @@ def batch_word_counts_commit_after_output(spark: SparkSession, folder: str, grou
     interval split across micro-batches is summed here.
     """
     run = run_folder(spark, "batch_word_counts_commit_after_output")
-    offsets = group_start_offsets(spark, folder, group, LINES_TOPIC)
+    # Positions are fixed at the first start and kept beside the checkpoint for restarts.
+    stored = pinned_json(
+        spark, f"{run}/start_offsets.json", lambda: group_start_offsets(spark, folder, group, LINES_TOPIC)
+    )
+    offsets = {t: {int(p): int(o) for p, o in parts.items()} for t, parts in stored.items()}
     source = from_offsets(stream_topic_log(spark, table(folder, "text_log"), LINES_TOPIC), offsets)
     run_to_end(batch_word_counts_job(source, f"{run}/checkpoint", f"{run}/out", **_one_shot(spark)))
     counts = spark.read.parquet(f"{run}/out/counts").drop(BATCH_ID)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import SparkSession
 
 
@@ -22,3 +24,31 @@ def stream_location(spark: SparkSession, path: str) -> str:
         parent, name = path.rstrip("/").rsplit("/", 1)
         return f"{parent}/{{{name}}}"
     return path
+
+
+def pinned_json(spark: SparkSession, path: str, compute):
+    """A small JSON value stored at ``path`` the first time and read back ever after.
+
+    Start positions computed when a stream first starts (such as "the end of the log" for
+    a partition) must not move when it restarts, or records landed in between would be
+    skipped; keep them beside the checkpoint with this.  ``compute`` is called only when
+    nothing is stored yet.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p):
+        stream = fs.open(p)
+        try:
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            text = "\n".join(iter(reader.readLine, None))
+        finally:
+            stream.close()
+        return json.loads(text)
+    value = compute()
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(json.dumps(value, sort_keys=True).encode("utf-8")))
+    finally:
+        out.close()
+    return value
