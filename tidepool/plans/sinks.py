@@ -47,6 +47,16 @@ from tidepool.streaming.jobs import (
 from tidepool.streaming.sinks import BATCH_ID, latest_snapshot, run_to_end
 
 
+# Files per micro-batch when a landed log is run through once: an available-now trigger
+# honours the limit, so a large log is processed as a series of bounded batches.
+FILES_PER_BATCH = 1000
+
+
+def _landed(spark: SparkSession, folder: str, name: str, topics=None) -> DataFrame:
+    """A landed log of ``folder`` as a stream, read in micro-batches of bounded size."""
+    return stream_topic_log(spark, table(folder, name), topics, max_files_per_trigger=FILES_PER_BATCH)
+
+
 def _one_shot(spark: SparkSession) -> dict:
     """Run once over what is landed, with one state partition per core of the cluster."""
     return {"available_now": True, "state_partitions": spark.sparkContext.defaultParallelism}
@@ -60,7 +70,7 @@ def stream_running_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     the table returned is the one emitted after the last batch.
     """
     run = run_folder(spark, "running_word_counts")
-    source = stream_topic_log(spark, table(folder, "text_log"), TEXT_TOPICS)
+    source = _landed(spark, folder, "text_log", TEXT_TOPICS)
     run_to_end(running_word_counts_job(source, f"{run}/checkpoint", f"{run}/snapshots", **_one_shot(spark)))
     return latest_snapshot(spark, f"{run}/snapshots").select("word", "n")
 
@@ -71,7 +81,7 @@ def stream_running_top_words(spark: SparkSession, folder: str) -> DataFrame:
     The complete, ranked top ten is emitted after every batch; the last one is returned.
     """
     run = run_folder(spark, "running_top_words")
-    source = stream_topic_log(spark, table(folder, "text_log"), TEXT_TOPICS)
+    source = _landed(spark, folder, "text_log", TEXT_TOPICS)
     run_to_end(running_top_words_job(source, f"{run}/checkpoint", f"{run}/snapshots", **_one_shot(spark)))
     return latest_snapshot(spark, f"{run}/snapshots").select("rank", "word", "n")
 
@@ -82,7 +92,9 @@ def stream_socket_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     A socket gives the same one-column rows; here the lines come from their landed table.
     """
     run = run_folder(spark, "socket_running_word_counts")
-    lines = read_line_table(spark, table(folder, "socket_lines"), streaming=True)
+    lines = read_line_table(
+        spark, table(folder, "socket_lines"), streaming=True, max_files_per_trigger=FILES_PER_BATCH
+    )
     run_to_end(line_word_counts_job(lines, f"{run}/checkpoint", f"{run}/snapshots", **_one_shot(spark)))
     return latest_snapshot(spark, f"{run}/snapshots").select("word", "n")
 
@@ -90,7 +102,7 @@ def stream_socket_word_counts(spark: SparkSession, folder: str) -> DataFrame:
 def _year_counts(spark: SparkSession, folder: str, name: str, topics) -> DataFrame:
     run = run_folder(spark, name)
     view = f"typed_records_{run.rsplit('/', 1)[1]}"
-    source = stream_topic_log(spark, table(folder, "feed_log"), topics)
+    source = _landed(spark, folder, "feed_log", topics)
     try:
         query = year_counts_job(
             source, f"{run}/checkpoint", f"{run}/snapshots", topics=topics, view=view, **_one_shot(spark)
@@ -128,7 +140,7 @@ def stream_rating_name_join(spark: SparkSession, folder: str) -> DataFrame:
     tag = run.rsplit("/", 1)[1]
     views = (f"ratings_{tag}", f"names_{tag}")
     hot = hot_keys(delivered_rating_ids(log(spark, folder, "feed_log", FEED_TOPICS)), "id")
-    source = stream_topic_log(spark, table(folder, "feed_log"), FEED_TOPICS)
+    source = _landed(spark, folder, "feed_log", FEED_TOPICS)
     try:
         query = rating_name_join_job(
             source, f"{run}/checkpoint", f"{run}/pairs", views=views, hot_ids=hot, **_one_shot(spark)
@@ -143,7 +155,7 @@ def stream_rating_name_join(spark: SparkSession, folder: str) -> DataFrame:
 def topic_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Land every record of both logs once, envelope unchanged, into a table by topic."""
     run = run_folder(spark, "topic_landing")
-    sources = [stream_topic_log(spark, table(folder, name)) for name in ("feed_log", "text_log")]
+    sources = [_landed(spark, folder, name) for name in ("feed_log", "text_log")]
     run_to_end(landing_job(sources, f"{run}/checkpoint", f"{run}/table", **_one_shot(spark)))
     return spark.read.schema(ENVELOPE).parquet(f"{run}/table").select(*ENVELOPE_COLUMNS)
 
@@ -151,7 +163,7 @@ def topic_landing(spark: SparkSession, folder: str) -> DataFrame:
 def topic_relay(spark: SparkSession, folder: str) -> DataFrame:
     """Relay the key and value of every feed record, as text, to topic ``topic2``."""
     run = run_folder(spark, "topic_relay")
-    source = stream_topic_log(spark, table(folder, "feed_log"), FEED_TOPICS)
+    source = _landed(spark, folder, "feed_log", FEED_TOPICS)
     run_to_end(relay_job(source, f"{run}/checkpoint", RELAY_TOPIC, path=f"{run}/topic", **_one_shot(spark)))
     return spark.read.parquet(f"{run}/topic").select(
         "source_topic", "source_partition", "source_offset", "topic", "key", "value"
@@ -165,7 +177,7 @@ def rating_validation_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     (null for a quarantined record).
     """
     run = run_folder(spark, "rating_validation_quarantine")
-    source = stream_topic_log(spark, table(folder, "feed_log"), RATING_TOPIC)
+    source = _landed(spark, folder, "feed_log", RATING_TOPIC)
     query = quarantine_job(source, f"{run}/checkpoint", f"{run}/valid", f"{run}/quarantine", **_one_shot(spark))
     run_to_end(query)
     valid = spark.read.parquet(f"{run}/valid").select(
@@ -196,7 +208,7 @@ def batch_word_counts_commit_after_output(spark: SparkSession, folder: str, grou
         spark, f"{run}/start_offsets.json", lambda: group_start_offsets(spark, folder, group, LINES_TOPIC)
     )
     offsets = {t: {int(p): int(o) for p, o in parts.items()} for t, parts in stored.items()}
-    source = from_offsets(stream_topic_log(spark, table(folder, "text_log"), LINES_TOPIC), offsets)
+    source = from_offsets(_landed(spark, folder, "text_log", LINES_TOPIC), offsets)
     run_to_end(batch_word_counts_job(source, f"{run}/checkpoint", f"{run}/out", **_one_shot(spark)))
     counts = spark.read.parquet(f"{run}/out/counts").drop(BATCH_ID)
     return counts.groupBy("batch_start", "word").agg(F.sum("n").alias("n"))

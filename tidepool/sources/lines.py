@@ -20,8 +20,13 @@ def read_text_lines(spark: SparkSession, path: str, streaming: bool = False) ->
     return spark.read.schema(LINE).text(path)
 
 
-def read_line_table(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+def read_line_table(
+    spark: SparkSession, path: str, streaming: bool = False, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Lines already landed as a Parquet table with a ``value`` column; new files stream in."""
     if streaming:
-        return spark.readStream.schema(LINE).parquet(stream_location(spark, path)).select("value")
+        reader = spark.readStream.schema(LINE)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        return reader.parquet(stream_location(spark, path)).select("value")
     return spark.read.parquet(path).select("value")
