@@ -277,3 +277,14 @@ def test_start_positions_are_pinned_for_restarts(spark, tmp_path):
     first = pinned_json(spark, path, lambda: {"lines": {"0": 5}})
     again = pinned_json(spark, path, lambda: {"lines": {"0": 99}})
     assert first == again == {"lines": {"0": 5}}
+
+
+def test_command_line_starts_a_job(spark, tmp_path):
+    from tidepool.__main__ import main
+
+    log, ck, out = str(tmp_path / "log"), str(tmp_path / "ck"), str(tmp_path / "out")
+    for i in range(3):
+        write_batch(log, i, lines_batch(i))
+    main(["running-word-counts", "--landed", log, "--checkpoint", ck, "--out", out, "--available-now",
+          "--max-files-per-trigger", "1", "--state-partitions", "2"])
+    assert counts(spark, out) == {("a", 3), ("b", 2), ("c", 2), ("", 1)}
