@@ -64,3 +64,12 @@ def test_kafka_options():
     assert json.loads(opts["startingOffsets"]) == {"lines": {"0": 5, "1": 7}}
     assert opts["maxOffsetsPerTrigger"] == "1000"
     assert kafka_options("b:1", "test,topic1", starting_offsets="latest")["startingOffsets"] == "latest"
+
+
+def test_session_defaults_apply(spark):
+    from tidepool.session import DEFAULTS, build_session, state_root
+
+    session = build_session()
+    for key in ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled", "spark.sql.session.timeZone"):
+        assert session.conf.get(key) == DEFAULTS[key]
+    assert state_root(session)
