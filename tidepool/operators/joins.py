@@ -23,12 +23,16 @@ def hot_keys(
     on what is brought to the driver and broadcast.  A hot key with c rows is split into
     ``ceil(c / threshold)`` parts.
 
-    One pass: keys are counted with a partial aggregate of the key column, then a global
-    aggregate returns the total and the keys above ``rows_per_task`` (at most
+    A row count first: when there are no more rows than ``rows_per_task``, no key can be
+    hot.  Otherwise keys are counted with a partial aggregate of the key column, then a
+    global aggregate returns the total and the keys above ``rows_per_task`` (at most
     ``total / rows_per_task`` of them).  Null keys never join; they are left out inside the
     aggregates rather than by a filter, which the optimizer could push below a costly
     projection of the key (such as a JSON parse) and evaluate twice.
     """
+    # No key holds more rows than there are; a count reads no column (not even the key).
+    if df.count() <= rows_per_task:
+        return []
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
     present = F.col(key).isNotNull()
     big = F.when(present & (F.col("__n") > rows_per_task), F.struct(F.col(key).alias("k"), F.col("__n").alias("n")))
