@@ -288,3 +288,16 @@ def test_command_line_starts_a_job(spark, tmp_path):
     main(["running-word-counts", "--landed", log, "--checkpoint", ck, "--out", out, "--available-now",
           "--max-files-per-trigger", "1", "--state-partitions", "2"])
     assert counts(spark, out) == {("a", 3), ("b", 2), ("c", 2), ("", 1)}
+
+
+def test_quarantine_restart_writes_no_record_twice(spark, tmp_path):
+    log, ck = str(tmp_path / "log"), str(tmp_path / "ck")
+    valid, bad = str(tmp_path / "valid"), str(tmp_path / "bad")
+    write_batch(log, 0, [rating(1, 2020, 1.5, 3, 0, 0), record("test", "not json", 1)])
+    run_to_end(quarantine_job(stream_topic_log(spark, log), ck, valid, bad, available_now=True))
+    # The second file re-lands both records of the first and adds one of each kind.
+    write_batch(log, 1, [rating(1, 2020, 1.5, 3, 0, 0), record("test", "not json", 1),
+                         rating(2, 2021, 2.0, 1, 2, 1), record("test", "", 3)])
+    run_to_end(quarantine_job(stream_topic_log(spark, log), ck, valid, bad, available_now=True))
+    assert sorted(r.offset for r in spark.read.parquet(valid).collect()) == [0, 2]
+    assert sorted(r.offset for r in spark.read.parquet(bad).collect()) == [1, 3]
