@@ -78,3 +78,13 @@ def test_from_offsets_filters_per_partition(spark):
     got = sorted(tuple(r) for r in from_offsets(df, {"lines": {0: 8, 2: 10}}).collect())
     assert got == [("lines", 0, 8), ("lines", 0, 9)]
     assert from_offsets(df, {}).count() == 0
+
+
+def test_number_in_order_across_days(spark):
+    from tidepool.operators.snapshots import number_in_order
+
+    stamps = [dt.datetime(1969, 12, 31, 23, 59, 55), dt.datetime(2026, 3, 2, 0, 0, 5),
+              dt.datetime(2026, 3, 2, 23, 59, 55), dt.datetime(2026, 3, 3, 0, 0, 0), dt.datetime(2026, 3, 1, 12)]
+    df = spark.createDataFrame([(s,) for s in stamps], "b timestamp")
+    got = sorted((r["b"], r["__bi"], r["__nb"]) for r in number_in_order(df, "b").collect())
+    assert got == [(s, i, 5) for i, s in enumerate(sorted(stamps))]

@@ -17,24 +17,40 @@ def running_totals(per_batch: DataFrame, keys: list[str], batch: str = "batch_st
     return per_batch.withColumn(n, F.sum(n).over(w))
 
 
+def number_in_order(values: DataFrame, col: str, day_micros: int = 86_400_000_000) -> DataFrame:
+    """Number distinct timestamps 0, 1, 2, ... in order: ``col, __bi, __nb`` (count of all).
+
+    Timestamps are numbered within their day in parallel; a running sum over the per-day
+    counts (one row per day) gives each day's first number.  No window holds more than one
+    day of values, or more than one row per day.
+    """
+    day = F.floor(F.unix_micros(col) / F.lit(day_micros))
+    by_day = values.select(col, day.alias("__day"))
+    days = by_day.groupBy("__day").agg(F.count(F.lit(1)).alias("__k"))
+    earlier = Window.orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
+    starts = days.select(
+        "__day",
+        F.coalesce(F.sum("__k").over(earlier), F.lit(0)).alias("__first"),
+        F.sum("__k").over(Window.partitionBy()).alias("__nb"),
+    )
+    within = Window.partitionBy("__day").orderBy(col)
+    return by_day.join(starts, "__day").select(
+        col,
+        (F.col("__first") + F.row_number().over(within) - 1).alias("__bi"),
+        "__nb",
+    )
+
+
 def snapshots(per_batch: DataFrame, keys: list[str], batch: str = "batch_start", n: str = "n") -> DataFrame:
     """The complete result table after each batch: every key seen so far, with its total.
 
-    Batches are those present in ``per_batch``.  They are numbered in order (one row per
-    batch, in a single window partition: their count is bounded by the time the log spans,
-    not by its size); each key is then expanded to the batch numbers from its first batch
+    Batches are those present in ``per_batch``.  They are numbered in order: within each
+    day in parallel, offset by the number of batches on earlier days (a running sum over
+    one row per day).  Each key is then expanded to the batch numbers from its first batch
     to the last, joined to its per-batch counts on (key, number) and summed in order.  The
     expansion emits exactly the rows of the result.  Null keys are a group of their own.
     """
-    numbered = (
-        per_batch.select(batch)
-        .distinct()
-        .select(
-            batch,
-            (F.row_number().over(Window.orderBy(batch)) - 1).alias("__bi"),
-            F.count(F.lit(1)).over(Window.partitionBy()).alias("__nb"),
-        )
-    )
+    numbered = number_in_order(per_batch.select(batch).distinct(), batch)
     counts = per_batch.join(numbered, batch).select(*keys, "__bi", "__nb", n)
     firsts = counts.groupBy(*keys).agg(F.min("__bi").alias("__first"), F.max("__nb").alias("__nb"))
     grid = firsts.select(*keys, F.explode(F.sequence("__first", F.col("__nb") - 1)).alias("__bi"))
