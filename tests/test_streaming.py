@@ -301,3 +301,18 @@ def test_quarantine_restart_writes_no_record_twice(spark, tmp_path):
     run_to_end(quarantine_job(stream_topic_log(spark, log), ck, valid, bad, available_now=True))
     assert sorted(r.offset for r in spark.read.parquet(valid).collect()) == [0, 2]
     assert sorted(r.offset for r in spark.read.parquet(bad).collect()) == [1, 3]
+
+
+def test_command_line_landing_and_quarantine(spark, tmp_path):
+    from tidepool.__main__ import main
+
+    log = str(tmp_path / "log")
+    write_batch(log, 0, [rating(1, 2020, 1.5, 3, 0, 0), record("test", "not json", 1), record("lines", "x", 0)])
+    land = str(tmp_path / "land")
+    main(["landing", "--landed", log, "--checkpoint", str(tmp_path / "ck1"), "--out", land, "--available-now"])
+    assert spark.read.parquet(land).count() == 3
+    valid, bad = str(tmp_path / "valid"), str(tmp_path / "bad")
+    main(["quarantine", "--landed", log, "--checkpoint", str(tmp_path / "ck2"), "--out", valid,
+          "--quarantine-out", bad, "--available-now"])
+    assert [r.offset for r in spark.read.parquet(valid).collect()] == [0]
+    assert [r.offset for r in spark.read.parquet(bad).collect()] == [1]
