@@ -11,14 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.frames import let, lower_ascii, stored, table
+from tidepool.llm.frames import hash_filter, let, lower_ascii, stored, table, without
 
 # Words are runs of digits, letters and all characters beyond ASCII.
 GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 WINDOW = 13
-# The bitmap has 64 bits per window, within these bounds (8 KB to 1 MB).
-LEAST_BITS, MOST_BITS = 1 << 16, 1 << 23
 # Up to so many windows, about 30 MB, the join broadcasts them; beyond, both sides shuffle.
 BROADCAST_WINDOWS = 200_000
 
@@ -59,17 +57,6 @@ def benchmark_windows(benchmark: DataFrame, n: int = WINDOW, item: str = "item_i
     )
 
 
-def _bitmap(windows: DataFrame, bits: int) -> Column:
-    """A constant array of longs with the bit of every window hash set: at most ``bits`` / 8 bytes."""
-    at = F.pmod("hash", F.lit(bits))
-    rows = (
-        windows.select((at / 64).cast("int").alias("word"), F.expr("1L").alias("one"), (at % 64).cast("int").alias("bit"))
-        .groupBy("word").agg(F.expr("bit_or(shiftleft(one, bit))").alias("value")).collect()
-    )
-    held = {r.word: r.value for r in rows}
-    return F.split(F.lit(",".join(str(held.get(i, 0)) for i in range(bits // 64))), ",").cast("array<bigint>")
-
-
 def contamination(
     documents: DataFrame, benchmark: DataFrame, n: int = WINDOW, share: float = 0.05,
     key: str = "doc_id", text: str = "text",
@@ -86,19 +73,13 @@ def contamination(
     windows = stored(benchmark_windows(benchmark, n), "benchmark-windows")
     facts = windows.groupBy("size").count().collect()  # at most n rows
     total = sum(r["count"] for r in facts)
-    bits = LEAST_BITS
-    while bits < min(64 * total, MOST_BITS):
-        bits *= 2
 
     docs = documents.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
     if facts:
-        bitmap = _bitmap(windows, bits)
+        may_hold = hash_filter(windows, "hash", total)
 
         def may_match(hashes: Column, size: int):
-            def test(i: Column) -> Column:
-                return let(F.pmod(_window_hash(hashes, i, size), F.lit(bits)), lambda b: F.getbit(
-                    F.element_at(bitmap, F.shiftright(b, 6).cast("int") + 1), (b % 64).cast("int")) == 1)
-            return test
+            return lambda i: may_hold(_window_hash(hashes, i, size))
 
         def candidates(tokens: Column) -> Column:
             return let(F.transform(tokens, lambda w: F.xxhash64(w)), lambda h: F.concat(*[
@@ -162,8 +143,7 @@ def _merged(hits: Column) -> Column:
 
 def without_contaminated(documents: DataFrame, benchmark: DataFrame, n: int = WINDOW, share: float = 0.05) -> DataFrame:
     """The documents, with all their columns, that do not repeat the benchmark; see ``contamination``."""
-    bad = contamination(documents, benchmark, n, share).where("contaminated").select(F.col("doc_id").alias("bad_id"))
-    return documents.join(bad, documents["doc_id"] == bad["bad_id"], "left_anti")
+    return without(documents, contamination(documents, benchmark, n, share).where("contaminated").select("doc_id"))
 
 
 def without_passages(documents: DataFrame, benchmark: DataFrame, n: int = WINDOW) -> DataFrame:

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from tidepool.session import run_folder
 
+# A filter has 64 bits for each hash, within these bounds (8 KB to 1 MB).
+LEAST_BITS, MOST_BITS = 1 << 16, 1 << 23
+
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -41,3 +44,41 @@ def lower_ascii(text: Column) -> Column:
     return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(
         F.translate(text, ASCII_UPPER, ASCII_UPPER.lower())
     )
+
+
+def hash_filter(df: DataFrame, column: str, count: int) -> Callable[[Column], Column]:
+    """A test that is true for every hash in ``column`` and false for most others.
+
+    One bit per hash goes into a constant of at most 1 MB, so the test runs inside a scan and
+    spares a later join most rows.  ``count`` is the number of hashes; many more than the bits
+    make the test pass more rows, never fewer.
+    """
+    bits = LEAST_BITS
+    while bits < min(64 * count, MOST_BITS):
+        bits *= 2
+    at = F.pmod(column, F.lit(bits))
+    rows = (
+        df.select((at / 64).cast("int").alias("word"), (at % 64).cast("int").alias("bit"))
+        .groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("value")).collect()
+    )
+    held = {r.word: r.value for r in rows}
+    words = F.split(F.lit(",".join(str(held.get(i, 0)) for i in range(bits // 64))), ",").cast("array<bigint>")
+    return lambda h: let(F.pmod(h, F.lit(bits)), lambda b: F.getbit(
+        F.element_at(words, F.shiftright(b, 6).cast("int") + 1), (b % 64).cast("int")) == 1)
+
+
+def split_by_id(documents: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that cannot be among ``ids``, and those that may be, which alone need a join.
+
+    ``ids`` has a column ``doc_id`` and is read twice, so it should be a stored table.
+    """
+    may_be = hash_filter(ids.select(F.xxhash64("doc_id").alias("h")), "h", ids.count())(F.xxhash64("doc_id"))
+    return documents.where(~may_be), documents.where(may_be)
+
+
+def without(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is not among ``ids``; only few texts are shuffled."""
+    ids = stored(ids.distinct(), "left-out")
+    clear, other = split_by_id(documents, ids)
+    ids = ids.withColumnRenamed("doc_id", "left_out_id")
+    return clear.union(other.join(ids, other["doc_id"] == ids["left_out_id"], "left_anti"))

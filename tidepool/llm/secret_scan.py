@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidepool.llm.frames import stored, table
+from tidepool.llm.frames import split_by_id, stored, table
 
 # Strong patterns: kind, pattern, the group that must have a least length, that length.
 BASE = (
@@ -107,8 +107,10 @@ def redacted(documents: DataFrame, scope: int = SCOPE) -> DataFrame:
 
     ``n_chars``, if there, is counted anew for the texts that change.
     """
-    spans = secret_spans(documents, scope).groupBy(F.col("doc_id").alias("secret_id")).agg(
-        F.array_sort(F.collect_set(F.struct("start", "end"))).alias("secret_spans"))
+    spans = stored(secret_spans(documents, scope).groupBy("doc_id").agg(
+        F.array_sort(F.collect_set(F.struct("start", "end"))).alias("secret_spans")), "secret-spans")
+    clear, other = split_by_id(documents, spans)
+    spans = spans.withColumnRenamed("doc_id", "secret_id")
     start = F.struct(F.lit("").alias("out"), F.lit(0).cast("long").alias("at"))
 
     def add(a: Column, s: Column) -> Column:
@@ -119,12 +121,12 @@ def redacted(documents: DataFrame, scope: int = SCOPE) -> DataFrame:
 
     clean = F.aggregate("secret_spans", start, add, lambda a: F.concat(
         a["out"], F.substr(F.col("text"), (a["at"] + 1).cast("int"))))
-    joined = documents.join(spans, documents["doc_id"] == spans["secret_id"], "left")
+    joined = other.join(spans, other["doc_id"] == spans["secret_id"], "left")
     changed = F.col("secret_spans").isNotNull()
     columns = {"text": F.when(changed, clean).otherwise(F.col("text"))}
     if "n_chars" in documents.columns:
         columns["n_chars"] = F.when(changed, F.length(clean).cast("long")).otherwise(F.col("n_chars"))
-    return joined.select(*[columns.get(c, documents[c]).alias(c) for c in documents.columns])
+    return clear.union(joined.select(*[columns.get(c, other[c]).alias(c) for c in documents.columns]))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
