@@ -82,3 +82,11 @@ def without(documents: DataFrame, ids: DataFrame) -> DataFrame:
     clear, other = split_by_id(documents, ids)
     ids = ids.withColumnRenamed("doc_id", "left_out_id")
     return clear.union(other.join(ids, other["doc_id"] == ids["left_out_id"], "left_anti"))
+
+
+def sampled(ids: DataFrame, count: int) -> DataFrame:
+    """At most ``count`` rows, chosen by a hash of ``doc_id``: the same ones on every run.
+
+    Small enough to broadcast, by its bound.
+    """
+    return F.broadcast(ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(count))
