@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 from bisect import bisect_right, insort
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,29 +21,43 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidepool.llm.frames import table
-from tidepool.llm.textblocks import PrefixHash, by_block, mixed, word_bounds
+from tidepool.llm.textblocks import LOWER, PrefixHash, by_block, merged, mixed, word_bounds
 
 TIERS = (256, 512, 1024, 2048)
 END = 1
 # Tokens of one training step; a step holds sequences of one length.
 STEP = 1 << 15
-# Words whose tokens a task remembers before it starts anew.
-REMEMBERED = 400_000
+# Words whose tokens a worker remembers before it starts anew: about 150 MB.
+REMEMBERED = 1_000_000
 
 SCHEMA = "doc_id long, start long, tokens binary, doc_tokens long, sequence_id long, offset long, tier int, step_id long"
 
 
+# Where a word may be cut for the tokenizer: between a letter (1) and a digit or mark (2), but not
+# at letters beyond ASCII, at apostrophes, or at the marks around special tokens.
+_KIND = np.zeros(256, np.uint8)
+_KIND[0x21:0x7F] = 2
+_KIND[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = 1
+_KIND[[ord(c) for c in "'<|>"]] = 0
+
+
 class WordTokens:
     """Token ids of texts, for a tokenizer that never joins words across white space.
 
-    Each different word is encoded once and remembered by its hash.
+    Each different word is encoded once and remembered by its hash.  If the tokenizer also parts
+    letters from marks, or takes capitals as small letters, so do the words, which then repeat more.
     """
 
     def __init__(self, tokenizer: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark has a task for every core
         self._tokenizer = Tokenizer.from_str(tokenizer)
+        self._folds = self._plain(["A"]) == self._plain(["a"])
+        self._parts = self._plain(["ab,c1"]) == [self._plain(["ab"])[0] + self._plain([","])[0] + self._plain(["c"])[0] + self._plain(["1"])[0]]
         self._forget()
 
+    def _plain(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def _forget(self) -> None:
         self._index: dict[int, int] = {}
         self._sizes = np.zeros(0, np.int64)
@@ -49,32 +65,44 @@ class WordTokens:
 
     def __call__(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and where each text's ids start, with the end of the last."""
+        raw = data.tobytes()
+        if self._folds and b"<|" not in raw:  # special tokens are told by their capitals
+            data = LOWER[data]
+            raw = data.tobytes()
         begin, end, first = word_bounds(data, starts)
+        if self._parts:
+            kinds = _KIND[data]
+            cuts = np.flatnonzero(kinds[1:] * kinds[:-1] == 2) + 1
+            begin, end = merged(begin, cuts, len(data)), merged(end, cuts, len(data))
+            first = np.searchsorted(begin, starts)
         words, sample, which = np.unique(mixed(PrefixHash(data)(begin, end)), return_index=True, return_inverse=True)
         if len(self._index) > REMEMBERED:
             self._forget()
         index, words = self._index, words.tolist()
         new = [i for i, w in enumerate(words) if w not in index]
         if new:
-            raw = data.tobytes()
-            texts = [raw[begin[j]: end[j]].decode() for j in sample[new]]
-            ids = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            for i in new:
-                index[words[i]] = len(index)
-            self._sizes = np.concatenate([self._sizes, [len(x) for x in ids]])
-            self._ids = np.concatenate([self._ids, np.array([i for x in ids for i in x], np.uint32)])
-        at = np.fromiter((index[w] for w in words), np.int64, len(words))[which]
+            ids = self._plain([raw[begin[j]: end[j]].decode() for j in sample[new].tolist()])
+            index.update(zip([words[i] for i in new], range(len(index), len(index) + len(new))))
+            self._sizes = np.concatenate([self._sizes, np.fromiter(map(len, ids), np.int64, len(ids))])
+            self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(ids), np.uint32)])
+        at = np.fromiter(map(index.__getitem__, words), np.int64, len(words))[which]
         sizes = self._sizes[at]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         from_ = (np.cumsum(self._sizes) - self._sizes)[at] - ends[:-1]
         return self._ids[np.repeat(from_, sizes) + np.arange(ends[-1])], ends[first]
 
 
+@cache
+def word_tokens(tokenizer: str) -> WordTokens:
+    """One for all tasks of a worker process, which often meet the same words."""
+    return WordTokens(tokenizer)
+
+
 class Packer:
     """Packs the documents of one task; ``finish`` places what is left when they are through."""
 
     def __init__(self, tokenizer: str, tiers: tuple[int, ...]):
-        self._encode = WordTokens(tokenizer)
+        self._encode = word_tokens(tokenizer)
         self._tiers = tiers
         self._task = TaskContext.get().partitionId() << 32
         self._sequences = 0

@@ -92,6 +92,21 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def distinct(x: np.ndarray) -> np.ndarray:
+    """Sorted, each value once.  Unlike ``np.unique``, which builds a hash table, it only sorts."""
+    x = np.sort(x)
+    new = np.ones(len(x), bool)
+    np.not_equal(x[1:], x[:-1], out=new[1:])
+    return x[new]
+
+
+def merged(a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:
+    """The positions in either array, in order; none is above ``most``."""
+    held = np.zeros(most + 1, bool)
+    held[a] = held[b] = True
+    return np.flatnonzero(held)
+
+
 class PrefixHash:
     """Polynomial hashes of any stretch of some bytes, each in constant time."""
 
