@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tidepool.llm.components import components
 from tidepool.llm.frames import hash_filter, stored, table, without
-from tidepool.llm.textblocks import LOWER, by_block, mixed, word_bounds, word_hashes
+from tidepool.llm.textblocks import LOWER, by_block, distinct, mixed, word_bounds, word_hashes
 
 WORDS = 5
 # Similar: 100 * common >= 80 * together.
@@ -49,7 +49,7 @@ def shingle_sets(data: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
     out = []
     for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
         if b - a >= WORDS:
-            out.append(np.unique(hashes[a: b - WORDS + 1]))
+            out.append(distinct(hashes[a: b - WORDS + 1]))
         elif b > a:
             # The number of words tells it from a longer one.
             out.append(mixed((words[a:b] * _WEIGHTS[: b - a]).sum(keepdims=True) ^ np.uint64(b - a)))
@@ -196,25 +196,45 @@ class _Compare:
 
 
 class _Sketch:
-    """For each set, the parity of its shingles' count in each of 4 to 8 times as many bits.
+    """For each set, the parity of its shingles' count in each of 2 to 4 times as many bits.
 
-    The bits in which two sketches differ are at most the shingles that only one set has.
+    The bits in which two sketches differ are at most the shingles that only one set has.  A
+    longer sketch becomes one of half the length by xor of its halves.
     """
 
     def __call__(self, rows, data, starts):
         out = []
         for shingles in shingle_sets(data, starts):
-            bits = max(64, 1 << (4 * len(shingles) - 1).bit_length())
+            bits = max(64, 1 << (2 * len(shingles) - 1).bit_length())
             odd = np.bincount((mixed(shingles ^ np.uint64(5)) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
             out.append(np.packbits(odd.astype(bool), bitorder="little").tobytes())
         return [rows.column("node"), out]
 
 
+def _halved(x: np.ndarray) -> np.ndarray:
+    return x[..., : x.shape[-1] // 2] ^ x[..., x.shape[-1] // 2:]
+
+
+def _may_be_similar(x: np.ndarray, y: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether sets with these sketches, and so many shingles together, can be similar enough."""
+    return np.bitwise_count(x ^ y).sum(-1, dtype=np.int64) * (COMMON + TOGETHER) <= (COMMON - TOGETHER) * sizes
+
+
+def _plausible(batches):
+    """The pairs whose sketches allow similarity."""
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+    for batch in batches:
+        good = []
+        for x, y, n in zip(*(batch.column(c).to_pylist() for c in ("sketch_a", "sketch_b", "n"))):
+            x, y = np.frombuffer(x, "<u8"), np.frombuffer(y, "<u8")
+            while len(x) != len(y):
+                x, y = (_halved(x), y) if len(x) > len(y) else (x, _halved(y))
+            good.append(bool(_may_be_similar(x, y, n)))
+        yield pa.RecordBatch.from_arrays([batch.column(c).filter(pa.array(good, pa.bool_())) for c in ("a", "b")], schema=schema)
+
+
 def _near(batches):
     """Pairs from different components, both with the same key, whose sketches allow similarity."""
-    def halved(x: np.ndarray) -> np.ndarray:
-        return x[:, : x.shape[1] // 2] ^ x[:, x.shape[1] // 2:]
-
     def found(rows: list[tuple]) -> set[tuple[int, int]]:
         _, nodes, sizes, parts, raw = zip(*rows)
         nodes, sizes, parts = np.array(nodes), np.array(sizes), np.array(parts)
@@ -229,13 +249,12 @@ def _near(batches):
                 if v not in sketches:
                     continue
                 at, other = sketches[v]
-                other = halved(other) if v > w else other
+                other = _halved(other) if v > w else other
                 for i, mine in zip(own_at, own):
                     if main[i]:
                         continue
-                    mine = halved(mine[None])[0] if v < w else mine
-                    differ = np.bitwise_count(other ^ mine).sum(1, dtype=np.int64)
-                    good = (parts[at] != parts[i]) & (differ * (COMMON + TOGETHER) <= (COMMON - TOGETHER) * (sizes[at] + sizes[i]))
+                    mine = _halved(mine) if v < w else mine
+                    good = (parts[at] != parts[i]) & _may_be_similar(other, mine, sizes[at] + sizes[i])
                     pairs.update((int(nodes[i]), int(nodes[j])) for j in at[good] if main[j] or nodes[i] < nodes[j])
         return pairs
 
@@ -299,21 +318,28 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
         by_block(lambda: _Post(levels, buckets), POSTINGS), "bucket int, keys binary, nodes binary, sizes binary")
     shared = stored(posted.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_shared, "key long, node long, n int"), "shared-shingles")
 
+    sketches = stored(texts.of(shared.select("node")).mapInArrow(
+        by_block(_Sketch, pa.schema([("node", pa.int64()), ("sketch", pa.binary())])), "node long, sketch binary"), "sketches")
+
     # Every set against the first with the same key.
     lead = shared.groupBy("key").agg(F.min(F.struct("node", "n")).alias("lead"))
     first = shared.join(lead, "key").where(
         (COMMON * F.least("n", "lead.n") >= TOGETHER * F.greatest("n", "lead.n"))
-    ).select(F.col("lead.node").alias("a"), F.col("node").alias("b"))
+    ).groupBy(F.col("lead.node").alias("a"), F.col("node").alias("b")).agg(F.first(F.col("n") + F.col("lead.n")).alias("n")).where("a != b")
+    first = first.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b").mapInArrow(_plausible, "a long, b long")
     links = _verified(first, texts, levels)
     parts = stored(components(links), "components")
 
     # What is still apart although it shares a key.
     placed = shared.join(parts, "node", "left").select("key", "node", "n", F.coalesce("component", "node").alias("part"))
-    apart = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key")
-    placed = stored(placed.join(apart, "key"), "apart")
-    sketches = texts.of(placed.select("node")).mapInArrow(
-        by_block(_Sketch, pa.schema([("node", pa.int64()), ("sketch", pa.binary())])), "node long, sketch binary")
-    near = placed.join(sketches, "node").repartition("key").sortWithinPartitions("key").mapInArrow(_near, "a long, b long")
+    apart = placed.groupBy("key").agg(
+        F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("sets"),
+        F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("members"),
+    ).where("low < high")
+    # Near copies share many keys; one of those that the very same sets share is enough.
+    apart = apart.groupBy("sets", "members").agg(F.min("key").alias("key")).select("key")
+    near = placed.join(apart, "key").join(sketches, "node").repartition("key").sortWithinPartitions("key").mapInArrow(
+        _near, "a long, b long")
     links = links.union(_verified(near, texts, levels))
     parts = stored(components(links), "components")
 
