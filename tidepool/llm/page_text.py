@@ -46,7 +46,7 @@ _PARTS = re.compile(r"[a-z0-9]+")
 PATHS, WORDS, MEASURES = 32, 32, 6
 INPUTS, HIDDEN_UNITS = PATHS + WORDS + MEASURES, 12
 # The network trains on at most so many pages.
-MOST_PAGES, EPOCHS, RATE = 600, 8, 0.01
+MOST_PAGES, EPOCHS, RATE = 600, 10, 0.01
 
 
 def blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
@@ -97,7 +97,9 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
             continue
         if name in _BLOCKS:
             close()
-            if name in ("p", "li", "tr", "td", "th", "dt", "dd") and any(n == name for n, _ in path[-3:]):
+            if path and path[-1][0] == "p":  # any block ends a paragraph
+                path.pop()
+            elif name in ("li", "tr", "td", "th", "dt", "dd") and any(n == name for n, _ in path[-3:]):
                 while path.pop()[0] != name:  # a new one ends the one before
                     pass
         elif name == "br":
@@ -133,7 +135,7 @@ def described(found: list[tuple[tuple[str, ...], str, float]]) -> np.ndarray:
         cells = np.bincount([_cell(w) % WORDS for w in words], minlength=WORDS)
         row[PATHS: PATHS + WORDS] = cells / len(words)
         marks = sum(map(text.count, ".,;:!?"))
-        row[-MEASURES:] = (np.log1p(len(words)) / 5, linked, min(1, 5 * marks / len(words)), hint(path) < 0, hint(path) > 0, 1)
+        row[-MEASURES:] = (np.log1p(len(words)) / 5, linked, min(1, 5 * marks / len(words)), 3 * (hint(path) < 0), 3 * (hint(path) > 0), 1)
     return out
 
 
@@ -209,6 +211,19 @@ def labels(model: PageModel, pages: list[np.ndarray]) -> list[np.ndarray]:
     return out
 
 
+def _with_strangers(page, marks, pages, article, rng) -> tuple[np.ndarray, np.ndarray]:
+    """The page with two blocks from around the article of another page put in anywhere.
+
+    So the network cannot rely on articles being in one piece.
+    """
+    other = rng.integers(len(pages))
+    strange = np.flatnonzero(~article[other])
+    if not len(strange):
+        return page, marks
+    at = rng.integers(0, len(page) + 1, 2)
+    return np.insert(page, at, pages[other][rng.choice(strange, 2)], axis=0), np.insert(marks, at, False)
+
+
 def train(pages: list[np.ndarray], article: list[np.ndarray], seed: int = 1) -> PageModel:
     """Fits the network to described pages and the marks of their blocks, with Adam."""
     rng = np.random.default_rng(seed)
@@ -221,10 +236,13 @@ def train(pages: list[np.ndarray], article: list[np.ndarray], seed: int = 1) ->
         order = rng.permutation(len(pages))
         for part in range(0, len(order), 32):
             picked = order[part: part + 32]
-            x, held = _batch([pages[i] for i in picked])
+            drawn = [_with_strangers(pages[i], article[i], pages, article, rng) for i in picked]
+            x, held = _batch([p for p, _ in drawn])
+            # Half of the blocks show only their measures, so those count on pages with unknown names too.
+            x[..., : PATHS + WORDS] *= rng.random((*held.shape, 1)) < 0.5
             want = np.zeros(x.shape[:2], np.float32)
-            for k, i in enumerate(picked):
-                want[: len(pages[i]), k] = article[i]
+            for k, (_, marks) in enumerate(drawn):
+                want[: len(marks), k] = marks
             states, ahead, back = _both(model, x, held)
             score = 1 / (1 + np.exp(-(states @ model.out[:-1] + model.out[-1])))
             slope = (score - want) * held / held.sum()
