@@ -55,6 +55,15 @@ def test_utf8_repair_matches_replacement_decoding(spark):
 
 # Payloads and their typed (id, year, rating, duration); None marks an invalid record.
 PAYLOADS = [
+    ('{"id":1} x', None),
+    ('{"id":1}{"id":2}', None),
+    ('{"id":1},{"id":2}', None),
+    ('{"id":1}}', None),
+    ('{"id":1,"year":2020}]', None),
+    ('{"id":5,"rating":"NaN"}', None),
+    ('{"id":5,"rating":"Infinity"}', None),
+    ('{"id":5,"rating":NaN}', None),
+    ('{"id":5,"rating":-INF}', None),
     ('{"id":3}', (3, None, None, None)),
     ('{"id":4,"year":2020,"extra":true}', (4, 2020, None, None)),
     ("{'id':10,'year':2019}", (10, 2019, None, None)),

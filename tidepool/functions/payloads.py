@@ -7,11 +7,12 @@ integer belongs, an integer beyond 32 bits), malformed text, and anything that i
 object (arrays, ``null``, bare values, blank text) make the whole record invalid: all its
 fields become null.  A string field accepts any JSON value, kept as its compact JSON text.
 
-Spark's ``from_json`` keeps the well-typed fields of a partly bad record.  Whole-record
-semantics come from adding a corrupt-record column: Spark fills it whenever any field fails,
-and the record is then nulled.  The options map is never empty, which also stops the
-optimizer from pruning the parse down to the fields a query reads (a pruned parse would not
-see type errors in the other fields).
+Spark's ``from_json`` keeps the well-typed fields of a partly bad record, and stops reading
+after the first object.  So the text is parsed as the one element of a list, with a field
+behind it: text after the object breaks the list or adds to it.  A corrupt-record column, which
+Spark fills whenever any field fails, makes the whole record null.  The options map is never
+empty, which also stops the optimizer from pruning the parse down to the fields a query reads
+(a pruned parse would not see type errors in the other fields).
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,31 +20,38 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
+PAYLOADS, END = "__payloads", "__end"
 
 
 def _col(c):
     return F.col(c) if isinstance(c, str) else c
 
 
-def _with_corrupt(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
-
-
 def raw_parse(text, schema: T.StructType) -> Column:
-    """``from_json`` with a corrupt-record column appended to ``schema``."""
+    """The text read as the only element of a list of ``schema``, with what tells if it was."""
+    listed = T.StructType([
+        T.StructField(PAYLOADS, T.ArrayType(schema)),
+        T.StructField(END, T.IntegerType()),
+        T.StructField(CORRUPT, T.StringType()),
+    ])
     return F.from_json(
-        _col(text),
-        _with_corrupt(schema),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT},
+        F.concat(F.lit(f'{{"{PAYLOADS}":['), _col(text), F.lit(f'],"{END}":1}}')),
+        listed,
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "false"},
     )
 
 
+def _record(parsed: Column) -> Column:
+    return F.get(parsed[PAYLOADS], 0)
+
+
 def _ok(parsed: Column) -> Column:
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+    whole = parsed[CORRUPT].isNull() & (F.size(parsed[PAYLOADS]) == 1) & (parsed[END] == 1)
+    return F.coalesce(whole & _record(parsed).isNotNull(), F.lit(False))
 
 
 def _fields(parsed: Column, schema: T.StructType) -> Column:
-    return F.struct(*[parsed[f.name].alias(f.name) for f in schema.fields])
+    return F.struct(*[_record(parsed)[f.name].alias(f.name) for f in schema.fields])
 
 
 def parse_payload(text, schema: T.StructType, whole_record: bool = True) -> Column:
@@ -56,13 +64,13 @@ def parse_payload(text, schema: T.StructType, whole_record: bool = True) -> Colu
     parsed = raw_parse(text, schema)
     if whole_record:
         return F.when(_ok(parsed), _fields(parsed, schema))
-    return F.when(parsed.isNotNull(), _fields(parsed, schema))
+    return F.when(_record(parsed).isNotNull(), _fields(parsed, schema))
 
 
 def payload_fails(text, schema: T.StructType) -> Column:
     """True when the text is null or does not parse as a valid record of ``schema``."""
     parsed = raw_parse(text, schema)
-    return _col(text).isNull() | ~F.coalesce(_ok(parsed), F.lit(False))
+    return _col(text).isNull() | ~_ok(parsed)
 
 
 def with_payload(
@@ -82,9 +90,9 @@ def with_payload(
     keep = list(keep or [])
     staged = df.select(*keep, raw_parse(text, schema).alias("__parsed"), _col(text).isNotNull().alias("__present"))
     ok = _ok(F.col("__parsed"))
-    keep_if = ok if whole_record else F.col("__parsed").isNotNull()
+    keep_if = ok if whole_record else _record(F.col("__parsed")).isNotNull()
     cols = [F.col(c) for c in keep]
     if valid_col:
-        cols.append((F.col("__present") & F.coalesce(ok, F.lit(False))).alias(valid_col))
-    cols += [F.when(keep_if, F.col("__parsed")[f.name]).alias(f.name) for f in schema.fields]
+        cols.append((F.col("__present") & ok).alias(valid_col))
+    cols += [F.when(keep_if, _record(F.col("__parsed"))[f.name]).alias(f.name) for f in schema.fields]
     return staged.select(*cols)
