@@ -7,31 +7,35 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from compare import diff
-from tidepool.operators.joins import hot_keys, skew_join
+from tidepool.operators.joins import copy_to_parts, hot_key_table, hot_keys, split_hot_rows
 from tidepool.operators.offsets import remaining_counts
 from tidepool.operators.ranking import top_n
 from tidepool.operators.snapshots import running_totals, snapshots
 
 
-def test_skew_join_equals_plain_join(spark):
+def test_join_of_split_hot_keys_equals_plain_join(spark):
     rnd = random.Random(3)
     # One key holds half of the left rows; some keys never match; null keys never match.
     left = [(p, o, rnd.choice([7] * 10 + list(range(20)) + [None]), o % 5) for p in range(3) for o in range(400)]
     right = [(k, f"n{k}-{j}") for k in list(range(0, 25)) + [7, 7, None] for j in range(rnd.randint(1, 3))]
     L = spark.createDataFrame(left, "partition int, offset long, id int, v int")
     R = spark.createDataFrame(right, "id int, name string")
-    got = skew_join(L, R, "id", ["partition", "offset"], rows_per_task=50, max_hot_keys=4)
+    hot = hot_keys(L, "id", partitions=4)
+    assert [k for k, _ in hot] == [7]
+    table = hot_key_table(spark, hot, "id", L.schema["id"].dataType)
+    split = split_hot_rows(L, table, "id", ["partition", "offset"])
+    assert split.where("id = 7").select("part").distinct().count() == hot[0][1]
+    got = split.join(copy_to_parts(R, table, "id"), ["id", "part"])
     want = L.join(R, "id")
     cols = ["id", "partition", "offset", "v", "name"]
     assert not diff(got.select(cols).collect(), want.select(cols).collect())
-    assert [k for k, _ in hot_keys(L, "id", rows_per_task=50, max_hot_keys=4)] == [7]
 
 
 def test_hot_keys_are_bounded(spark):
     df = spark.createDataFrame([(i % 10,) for i in range(1000)], "k int")
-    # Every key holds 100 rows; with at most 4 hot keys the threshold rises to 250 and none qualifies.
-    assert hot_keys(df, "k", rows_per_task=10, max_hot_keys=4) == []
-    assert len(hot_keys(df, "k", rows_per_task=10, max_hot_keys=100)) == 10
+    # Every key holds 100 rows: more than a quarter of an even share only from three partitions on.
+    assert hot_keys(df, "k", partitions=2) == []
+    assert len(hot_keys(df, "k", partitions=3)) == 10
 
 
 def test_snapshots_and_running_totals(spark):

@@ -10,74 +10,24 @@ SALT = "__salt"
 SALTS = "__salts"
 
 
-def hot_keys(
-    df: DataFrame,
-    key: str,
-    rows_per_task: int = 2_000_000,
-    max_hot_keys: int = 10_000,
-) -> list[tuple[object, int]]:
-    """Keys of ``df`` holding more rows than one task should join, with a split factor each.
-
-    A key is hot when it holds more than ``max(rows_per_task, total / max_hot_keys)`` rows,
-    so at most ``max_hot_keys`` keys qualify whatever the data size: that is the proven bound
-    on what is brought to the driver and broadcast.  A hot key with c rows is split into
-    ``ceil(c / threshold)`` parts.
-
-    A row count first: when there are no more rows than ``rows_per_task``, no key can be
-    hot.  Otherwise keys are counted with a partial aggregate of the key column, then a
-    global aggregate returns the total and the keys above ``rows_per_task`` (at most
-    ``total / rows_per_task`` of them).  Null keys never join; they are left out inside the
-    aggregates rather than by a filter, which the optimizer could push below a costly
-    projection of the key (such as a JSON parse) and evaluate twice.
-    """
-    # No key holds more rows than there are; a count reads no column (not even the key).
-    if df.count() <= rows_per_task:
-        return []
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    present = F.col(key).isNotNull()
-    big = F.when(present & (F.col("__n") > rows_per_task), F.struct(F.col(key).alias("k"), F.col("__n").alias("n")))
-    row = counts.agg(
-        F.sum(F.when(present, F.col("__n"))).alias("total"),
-        F.collect_list(big).alias("big"),
-    ).first()
-    total = int(row["total"] or 0)
-    threshold = max(int(rows_per_task), -(-total // int(max_hot_keys)))
-    return [(c["k"], -(-int(c["n"]) // threshold)) for c in row["big"] if c["n"] > threshold]
-
-
-def skew_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    spread: list[str],
-    rows_per_task: int = 2_000_000,
-    max_hot_keys: int = 10_000,
-    key_source: DataFrame | None = None,
-) -> DataFrame:
-    """Inner equi-join of ``left`` and ``right`` on ``key``; rows of null keys never match.
-
-    Rows of a hot key on the left are spread over several parts by a hash of the ``spread``
-    columns (which should identify a left row, so the split is deterministic and a retried
-    task sends each row to the same part); the matching right rows are copied to every part.
-    Each (key, part) pair is joined by an ordinary shuffle join, so no single task receives
-    a hot key's rows.  Keys that are not hot take part 0 and join as usual.  The result is
-    exactly the plain inner join.
-
-    Hot keys are counted on ``key_source`` when given: any DataFrame with the same key
-    distribution that is cheaper to produce than ``left`` (for example before copies of
-    records are dropped).  Counts only steer the split, so they need not be exact.
+def hot_keys(df: DataFrame, key: str, partitions: int | None = None) -> list[tuple[object, int]]:
+    """Keys of ``df`` that hold more rows than a task should join, with a split factor each.
+
+    A key is hot when it holds more than a quarter of an even share of one of ``partitions``
+    (by default the session's shuffle width).  So fewer than four times ``partitions`` keys can
+    be hot, whatever the data: that bounds what is brought to the driver and broadcast.  A key
+    with c rows is split into ``ceil(c / threshold)`` parts.  Null keys never join and are left
+    out after the count: as a filter, the optimizer could push that below a costly projection
+    of the key, such as a JSON parse, and evaluate it twice.
     """
-    hot = hot_keys(key_source if key_source is not None else left, key, rows_per_task, max_hot_keys)
-    if not hot:
-        return left.join(right, key, "inner")
-    hot_df = hot_key_table(left.sparkSession, hot, key, left.schema[key].dataType)
-    salted_left = split_hot_rows(left, hot_df, key, spread, SALT)
-    salted_right = copy_to_parts(right, hot_df, key, SALT)
-    return salted_left.join(salted_right, [key, SALT], "inner").drop(SALT)
+    partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    threshold = max(1, df.count() // (4 * partitions))
+    hot = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > threshold).collect()
+    return [(r[key], -(-r["__n"] // threshold)) for r in hot if r[key] is not None]
 
 
 def hot_key_table(spark, hot: list[tuple[object, int]], key: str, key_type: T.DataType) -> DataFrame:
-    """The hot keys and their split factors as a small DataFrame (at most ``max_hot_keys`` rows)."""
+    """The hot keys and their split factors as a small DataFrame (see ``hot_keys`` for their bound)."""
     return spark.createDataFrame(hot, T.StructType([T.StructField(key, key_type), T.StructField(SALTS, T.IntegerType())]))
 
 

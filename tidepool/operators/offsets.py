@@ -76,19 +76,18 @@ def start_positions(latest: DataFrame, bounds: DataFrame) -> DataFrame:
 def from_offsets(records: DataFrame, offsets: dict[str, dict[int, int]]) -> DataFrame:
     """Records at or after the start offset of their partition, as a consumer reads them.
 
-    ``offsets`` maps topic to partition to the first offset to read, one entry per
-    partition, as a consumer holds its positions; partitions without an entry give no
-    record.  The positions become a map literal looked up per row, so the log is filtered
-    where it is read, on static and streaming DataFrames alike, with no join.
+    ``offsets`` maps topic to partition to the first offset to read, one entry per partition,
+    as a consumer holds its positions; partitions without an entry give no record.  The
+    positions are broadcast, bounded by the partition count, and the least of them and the
+    topics are plain filters that reach the scan.  Works on static and streaming DataFrames.
     """
-    pairs = []
-    for topic, parts in offsets.items():
-        for part, offset in parts.items():
-            pairs += [F.struct(F.lit(topic).alias("t"), F.lit(int(part)).alias("p")), F.lit(int(offset)).cast("long")]
-    if not pairs:
+    rows = [(t, int(p), int(o)) for t, parts in offsets.items() for p, o in parts.items()]
+    if not rows:
         return records.where(F.lit(False))
-    start = F.element_at(F.create_map(*pairs), F.struct(F.col("topic").alias("t"), F.col("partition").alias("p")))
-    return records.where(F.col("offset") >= start)
+    starts = records.sparkSession.createDataFrame(rows, "__topic string, __partition int, __start long")
+    near = records.where(F.col("topic").isin(sorted({r[0] for r in rows})) & (F.col("offset") >= min(r[2] for r in rows)))
+    at = (F.col("topic") == F.col("__topic")) & (F.col("partition") == F.col("__partition"))
+    return near.join(F.broadcast(starts), at).where(F.col("offset") >= F.col("__start")).select(*records.columns)
 
 
 def positions_of(starts: DataFrame) -> dict[str, dict[int, int]]:
@@ -115,9 +114,9 @@ def remaining_counts(
     Offsets are cut into blocks of ``block``.  Records in blocks above a start's block are
     counted from per-block totals: blocks and starts are laid on one line per partition,
     in descending block order, and a running sum carries the total of the blocks above to
-    each start.  Only the records in a start's own block are compared with it one by one.
-    No record or block is paired with every start, and a window holds one row per block
-    and start of a partition, however many records the partition has.
+    each start.  Within a block, records and starts lie on one line by offset, and a running
+    count gives each start the records at or above it.  Nothing is paired: a window holds
+    either one row per block and start of a partition, or the records and starts of one block.
 
     ``record_keys`` holds (topic, partition, offset) once per record; ``starts`` holds the
     ``by`` columns, topic, partition and the ``start`` offset.
@@ -137,11 +136,18 @@ def remaining_counts(
     )
     line = blocks.unionByName(marks, allowMissingColumns=True).withColumn("__above", F.sum("__n").over(w))
     above = line.where(F.col("__kind") == 0).select(*keys, "__above")
+    records = keyed.select(*PARTITION_KEY, "__blk", F.col("offset").alias("__at"), F.lit(0).alias("__kind"))
+    points = s.select(*keys, "__blk", F.col("__start").alias("__at"), F.lit(1).alias("__kind"))
+    down = (
+        Window.partitionBy(*PARTITION_KEY, "__blk")
+        .orderBy(F.col("__at").desc(), F.col("__kind").asc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
     in_block = (
-        keyed.join(s, [*PARTITION_KEY, "__blk"], "inner")
-        .where(F.col("offset") >= F.col("__start"))
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("__within"))
+        points.unionByName(records, allowMissingColumns=True)
+        .withColumn("__within", F.sum(1 - F.col("__kind")).over(down))
+        .where(F.col("__kind") == 1)
+        .select(*keys, "__within")
     )
     return (
         s.select(*keys)

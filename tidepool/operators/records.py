@@ -11,34 +11,30 @@ from tidepool.functions.text import utf8_text
 from tidepool.schemas import RECORD_KEY
 
 
-def drop_copies(df: DataFrame, watermark_delay: str | None = None, keep_any: bool = False) -> DataFrame:
+def drop_copies(df: DataFrame, watermark_delay: str | None = None) -> DataFrame:
     """Keep one row of each record, a record being identified by (topic, partition, offset).
 
-    A topic log may deliver a record more than once; the copies are identical rows.  On a
-    static DataFrame the rows are shuffled once by record key and copies meet in the same
-    task, where a hash aggregate keeps one; only the columns the query reads are shuffled.
-    Shuffling first skips the map-side partial aggregate, which would hash every row to
-    remove the few copies that happen to share a task.
-
-    With ``keep_any`` the other columns are aggregated instead of being grouped on: copies
-    are identical, so ``max`` returns their one value, and unlike ``first`` it does not
-    depend on row order, so a retried task computes the same result.  Use it for columns
-    computed from the payload, such as parsed fields: they are then aggregate outputs, so filters on them (including the not-null filters a
-    join infers) stay above the aggregate and the payload is parsed once per row; and the
-    shuffle carries the small computed values instead of the raw payload.  On a stream the state
-    holds only the record key; without ``watermark_delay`` it is kept for the life of the
-    query, since a copy may arrive at any later time.  With a delay, keys are dropped from
-    state once the event-time watermark passes them (``dropDuplicatesWithinWatermark``).
+    A topic log may deliver a record more than once.  On a static DataFrame the rows are
+    shuffled once by record key and copies meet in the same task; only the columns the query
+    reads are shuffled.  Of copies that differ, the greatest row stays, whole: unlike the first,
+    it does not depend on row order, so a retried task computes the same result.  As the other
+    columns are aggregated, filters on them (including the not-null filters a join infers) stay
+    above the aggregate, and a payload parsed before it is parsed once per row.
+
+    On a stream the state holds only the record key; without ``watermark_delay`` it is kept for
+    the life of the query, since a copy may arrive at any later time.  With a delay, keys are
+    dropped from state once the event-time watermark passes them.
     """
     missing = [c for c in RECORD_KEY if c not in df.columns]
     if missing:
         raise ValueError(f"drop_copies needs the record key columns, missing {missing}")
     if not df.isStreaming:
         by_key = df.repartition(*RECORD_KEY)
-        if keep_any:
-            others = [c for c in df.columns if c not in RECORD_KEY]
-            return by_key.groupBy(*RECORD_KEY).agg(*[F.max(c).alias(c) for c in others]).select(*df.columns)
-        return by_key.distinct()
+        others = [c for c in df.columns if c not in RECORD_KEY]
+        if not others:
+            return by_key.distinct()
+        row = by_key.groupBy(*RECORD_KEY).agg(F.max(F.struct(*others)).alias("__row"))
+        return row.select(*[F.col(c) if c in RECORD_KEY else F.col("__row")[c].alias(c) for c in df.columns])
     if watermark_delay:
         return df.withWatermark("timestamp", watermark_delay).dropDuplicatesWithinWatermark(RECORD_KEY)
     return df.dropDuplicates(RECORD_KEY)
