@@ -39,3 +39,11 @@ def sf001():
 @pytest.fixture(scope="session")
 def odd():
     return os.path.join(data_dir(), "odd")
+
+
+@pytest.fixture(autouse=True)
+def narrow_shuffles(request):
+    """The library's session defaults start shuffles wide; small tests that follow need not."""
+    yield
+    if "spark" in request.fixturenames:
+        request.getfixturevalue("spark").conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")

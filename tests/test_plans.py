@@ -63,6 +63,7 @@ def test_kafka_options():
     assert opts["kafka.group.id"] == "group03"
     assert json.loads(opts["startingOffsets"]) == {"lines": {"0": 5, "1": 7}}
     assert opts["maxOffsetsPerTrigger"] == "1000"
+    assert opts["failOnDataLoss"] == "true"
     assert kafka_options("b:1", "test,topic1", starting_offsets="latest")["startingOffsets"] == "latest"
 
 

@@ -7,14 +7,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on.  Shuffle width is a starting point: adaptive execution
-# coalesces small partitions towards the advisory size and splits skewed ones at run time.
+# Settings every job relies on.  Shuffles start wide: adaptive execution merges small partitions
+# towards the advisory size and splits skewed ones, but never makes more than there are.
 # Streaming state lives in RocksDB on local disk, checkpointed as changelogs, so state far
 # larger than memory (every record key, a whole vocabulary, join buffers) stays cheap.
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "2000",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass": (

@@ -14,6 +14,21 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
 
 
+def folders(spark: SparkSession, path: str, files: bool = False) -> list[str]:
+    """Names of the folders at ``path``, with ``files`` of the files too; none if it does not exist."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p) if files or st.isDirectory()]
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """Bytes of the files at ``path``."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(p).getLength()
+
+
 def stream_location(spark: SparkSession, path: str) -> str:
     """The path to give a file stream: a folder as it is, a single file as a glob.
 

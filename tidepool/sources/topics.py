@@ -60,17 +60,20 @@ def kafka_options(
     group_id: str | None = None,
     starting_offsets: str | dict | None = None,
     max_offsets_per_trigger: int | None = None,
+    fail_on_data_loss: bool = True,
 ) -> dict[str, str]:
     """Options of Spark's Kafka source for a subscription.
 
     ``starting_offsets`` is ``"earliest"``, ``"latest"`` or a mapping
     ``{topic: {partition: offset}}``; it applies only when the query has no checkpoint yet,
     after which the checkpoint holds the progress.  ``group_id`` names the consumer group.
+    A query stops if the cluster has already dropped records that it has yet to read, unless
+    ``fail_on_data_loss`` is turned off.
     """
     opts = {
         "kafka.bootstrap.servers": servers,
         "subscribe": ",".join(_topics(topics) or []),
-        "failOnDataLoss": "false",
+        "failOnDataLoss": str(fail_on_data_loss).lower(),
     }
     if group_id:
         opts["kafka.group.id"] = group_id
