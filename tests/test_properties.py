@@ -47,7 +47,7 @@ def test_running_counts_do_not_depend_on_batches(spark, tmp_path_factory, seed,
     run_to_end(running_word_counts_job(stream_topic_log(spark, log, max_files_per_trigger=1), str(tmp / "ck"), out,
                                        available_now=True))
     static = running_word_counts_of(read_topic_log(spark, log))
-    assert not diff(latest_snapshot(spark, out).select("word", "n").collect(), static.collect())
+    assert not diff(latest_snapshot(spark, out, "word string, n long").collect(), static.collect())
     # Per-batch counts sum to the running counts.
     per_batch = batch_word_counts_of(read_topic_log(spark, log), "lines").groupBy("word").agg(F.sum("n"))
     lines_only = running_word_counts_of(read_topic_log(spark, log), ["lines"])

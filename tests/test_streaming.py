@@ -28,8 +28,8 @@ def lines_batch(i):
     return [record("lines", LINES[i], offset=i, seconds=5 * i)]
 
 
-def counts(spark, path, cols=("word", "n")):
-    return {tuple(r) for r in latest_snapshot(spark, path).select(*cols).collect()}
+def counts(spark, path):
+    return {tuple(r) for r in latest_snapshot(spark, path, "word string, n long").collect()}
 
 
 def test_running_counts_complete_mode_after_each_batch(spark, tmp_path):
@@ -98,10 +98,10 @@ def name(i, n, offset, seconds):
 
 
 FEED = [
-    [rating(1, 2020, 1.5, 3, 0, 0), name(2, "james", 0, 0)],
-    [rating(2, 2019, 1.3, 4, 1, 5), name(1, "george", 1, 5)],
+    [rating(1, 2016, 3.5, 8, 0, 0), name(2, "bruno", 0, 0)],
+    [rating(2, 2014, 2.2, 6, 1, 5), name(1, "ilse", 1, 5)],
     [rating(1, 2021, 2.5, 5, 2, 10), rating(3, 2020, 4.0, 1, 3, 10), record("test", "not json", 4, seconds=10),
-     name(1, "geo", 2, 10), name(None, "nobody", 3, 10)],
+     name(1, "ilse k", 2, 10), name(None, "nobody", 3, 10)],
 ]
 
 
@@ -111,13 +111,13 @@ def test_join_and_year_counts_batch_by_batch(spark, tmp_path):
     yck, yout = str(tmp_path / "yck"), str(tmp_path / "yout")
     new_pairs = [
         set(),
-        {(1, "george", 2020, 1.5), (2, "james", 2019, 1.3)},
-        {(1, "george", 2021, 2.5), (1, "geo", 2020, 1.5), (1, "geo", 2021, 2.5)},
+        {(1, "ilse", 2016, 3.5), (2, "bruno", 2014, 2.2)},
+        {(1, "ilse", 2021, 2.5), (1, "ilse k", 2016, 3.5), (1, "ilse k", 2021, 2.5)},
     ]
     years = [
-        [(None, 1), (2020, 1)],
-        [(None, 2), (2019, 1), (2020, 1)],
-        [(None, 5), (2019, 1), (2020, 2), (2021, 1)],
+        [(None, 1), (2016, 1)],
+        [(None, 2), (2014, 1), (2016, 1)],
+        [(None, 5), (2014, 1), (2016, 1), (2020, 1), (2021, 1)],
     ]
     for i in range(3):
         write_batch(log, i, FEED[i])
@@ -129,7 +129,7 @@ def test_join_and_year_counts_batch_by_batch(spark, tmp_path):
             got = set()
         assert got == new_pairs[i]
         run_to_end(year_counts_job(stream_topic_log(spark, log), yck, yout, available_now=True))
-        table = latest_snapshot(spark, yout).orderBy(F.col("year").asc_nulls_first())
+        table = latest_snapshot(spark, yout, "year int, n long").orderBy(F.col("year").asc_nulls_first())
         assert [tuple(r) for r in table.collect()] == years[i]
 
 
@@ -161,7 +161,7 @@ def test_relay_resumes_without_skipping(spark, tmp_path):
 def test_quarantine_splits_valid_and_invalid(spark, tmp_path):
     log, ck = str(tmp_path / "log"), str(tmp_path / "ck")
     valid, bad = str(tmp_path / "valid"), str(tmp_path / "bad")
-    write_batch(log, 0, [rating(1, 2020, 1.5, 3, 0, 0), record("test", "{'id':2}", 1), record("test", None, 2),
+    write_batch(log, 0, [rating(1, 2016, 3.5, 8, 0, 0), record("test", "{'id':2}", 1), record("test", None, 2),
                          record("test", '{"id":"3"}', 3), record("test", "{}", 4)])
     run_to_end(quarantine_job(stream_topic_log(spark, log), ck, valid, bad, available_now=True))
     assert sorted(r.offset for r in spark.read.parquet(valid).collect()) == [0, 1, 4]
@@ -173,7 +173,7 @@ def test_running_top_words_snapshot(spark, tmp_path):
     log, ck, out = str(tmp_path / "log"), str(tmp_path / "ck"), str(tmp_path / "out")
     write_batch(log, 0, [record("lines", "b a b c", 0), record("chat", "c d", 0)])
     run_to_end(running_top_words_job(stream_topic_log(spark, log), ck, out, n=2, available_now=True))
-    assert [tuple(r) for r in latest_snapshot(spark, out).orderBy("rank").collect()] == [(1, "b", 2), (2, "c", 2)]
+    assert [tuple(r) for r in latest_snapshot(spark, out, "rank int, word string, n long").orderBy("rank").collect()] == [(1, "b", 2), (2, "c", 2)]
 
 
 def test_illegal_output_modes_are_rejected(spark, tmp_path):
@@ -186,17 +186,42 @@ def test_illegal_output_modes_are_rejected(spark, tmp_path):
         counts.writeStream.outputMode("append").format("memory").queryName("bad_mode").start()
 
 
-def test_console_sink_runs(spark, tmp_path):
-    from tidepool.streaming.sinks import to_console
+def printed(job: str, log: str, checkpoint: str) -> str:
+    """What a streaming job prints; its own process, as the console belongs to Spark's JVM."""
+    import subprocess
+    import sys
 
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = os.environ | {"PYTHONPATH": os.pathsep.join([root, os.environ.get("PYTHONPATH", "")]), "SPARK_LOCAL_IP": "127.0.0.1",
+                        "PYSPARK_SUBMIT_ARGS": "--master local[2] --conf spark.ui.enabled=false pyspark-shell"}
+    args = [sys.executable, "-m", "tidepool", job, "--landed", log, "--checkpoint", checkpoint, "--console", "--available-now",
+            "--max-files-per-trigger", "1", "--state-partitions", "2"]
+    return subprocess.run(args, env=env, capture_output=True, text=True, timeout=300, check=True).stdout
+
+
+def test_console_prints_the_table_of_every_batch(spark, tmp_path):
     log = str(tmp_path / "log")
-    write_batch(log, 0, lines_batch(0))
-    from tidepool.plans.words import running_word_counts_of
+    for i in range(2):
+        write_batch(log, i, lines_batch(i))
+    first, second = printed("running-word-counts", log, str(tmp_path / "ck")).split("Batch: ")[1:]
+    assert "|   a|  2|" in first and "|   b|  1|" in first
+    assert "|   b|  2|" in second and "|   c|  1|" in second
 
-    q = to_console(running_word_counts_of(stream_topic_log(spark, log)), "complete", truncate=False,
-                   checkpoint=str(tmp_path / "ck"), available_now=True)
-    run_to_end(q)
-    assert q.lastProgress["numInputRows"] == 1
+
+def test_interval_trigger_over_two_batches(spark, tmp_path):
+    import time
+
+    log, out = str(tmp_path / "log"), str(tmp_path / "out")
+    write_batch(log, 0, lines_batch(0))
+    q = running_word_counts_job(stream_topic_log(spark, log), str(tmp_path / "ck"), out, trigger="200 milliseconds", state_partitions=2)
+    try:
+        q.processAllAvailable()
+        write_batch(log, 1, lines_batch(1))
+        time.sleep(0.5)
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    assert counts(spark, out) == {("a", 2), ("b", 2), ("c", 1)}
 
 
 def test_streamed_word_counts_equal_the_batch_job(spark, sf001):
@@ -249,14 +274,14 @@ def test_planned_offset_ranges_from_progress():
     assert planned_offset_ranges(progress) == [("lines", 0, 10, 15), ("lines", 1, 4, 4), ("lines", 2, 3, 3)]
 
 
-def test_batch_preview_job_runs(spark, tmp_path):
+def test_preview_prints_the_top_words_of_each_interval(spark, tmp_path, capfd):
     from tidepool.streaming.jobs import batch_preview_job
 
     log = str(tmp_path / "log")
-    write_batch(log, 0, lines_batch(0))
-    q = batch_preview_job(stream_topic_log(spark, log), str(tmp_path / "ck"), n=10, available_now=True)
-    run_to_end(q)
-    assert q.lastProgress["numInputRows"] == 1
+    write_batch(log, 0, lines_batch(0) + lines_batch(1))
+    run_to_end(batch_preview_job(stream_topic_log(spark, log), str(tmp_path / "ck"), n=1, available_now=True))
+    rows = [[c.strip() for c in line.split("|")[2:4]] for line in capfd.readouterr().out.splitlines() if line.startswith("|20")]
+    assert rows == [["a", "2"], ["b", "1"]]
 
 
 def test_state_width_is_set_for_the_query_only(spark, tmp_path):
@@ -293,10 +318,10 @@ def test_command_line_starts_a_job(spark, tmp_path):
 def test_quarantine_restart_writes_no_record_twice(spark, tmp_path):
     log, ck = str(tmp_path / "log"), str(tmp_path / "ck")
     valid, bad = str(tmp_path / "valid"), str(tmp_path / "bad")
-    write_batch(log, 0, [rating(1, 2020, 1.5, 3, 0, 0), record("test", "not json", 1)])
+    write_batch(log, 0, [rating(1, 2016, 3.5, 8, 0, 0), record("test", "not json", 1)])
     run_to_end(quarantine_job(stream_topic_log(spark, log), ck, valid, bad, available_now=True))
     # The second file re-lands both records of the first and adds one of each kind.
-    write_batch(log, 1, [rating(1, 2020, 1.5, 3, 0, 0), record("test", "not json", 1),
+    write_batch(log, 1, [rating(1, 2016, 3.5, 8, 0, 0), record("test", "not json", 1),
                          rating(2, 2021, 2.0, 1, 2, 1), record("test", "", 3)])
     run_to_end(quarantine_job(stream_topic_log(spark, log), ck, valid, bad, available_now=True))
     assert sorted(r.offset for r in spark.read.parquet(valid).collect()) == [0, 2]
@@ -307,7 +332,7 @@ def test_command_line_landing_and_quarantine(spark, tmp_path):
     from tidepool.__main__ import main
 
     log = str(tmp_path / "log")
-    write_batch(log, 0, [rating(1, 2020, 1.5, 3, 0, 0), record("test", "not json", 1), record("lines", "x", 0)])
+    write_batch(log, 0, [rating(1, 2016, 3.5, 8, 0, 0), record("test", "not json", 1), record("lines", "x", 0)])
     land = str(tmp_path / "land")
     main(["landing", "--landed", log, "--checkpoint", str(tmp_path / "ck1"), "--out", land, "--available-now"])
     assert spark.read.parquet(land).count() == 3

@@ -50,7 +50,13 @@ def parse_args(argv=None) -> argparse.Namespace:
     p.add_argument("--available-now", action="store_true", help="process what is there, then stop")
     p.add_argument("--state-partitions", type=int, default=None, help="ways the state is split, fixed at first start")
     p.add_argument("--max-files-per-trigger", type=int, default=None, help="files per micro-batch of a landed log")
-    return p.parse_args(argv)
+    p.add_argument("--starting-offsets", help='where a first Kafka start begins: earliest, latest or JSON such as {"lines":{"0":5}}')
+    a = p.parse_args(argv)
+    if (a.job == "line-word-counts") != bool(a.lines or a.socket):
+        p.error("line-word-counts reads --lines or --socket; every other job reads --kafka or --landed")
+    if a.kafka and not (a.topics or TOPICS[a.job]):
+        p.error(f"{a.job} from Kafka needs --topics")
+    return a
 
 
 def start(spark, a: argparse.Namespace):
@@ -62,7 +68,7 @@ def start(spark, a: argparse.Namespace):
         else:
             source = read_text_lines(spark, a.lines, streaming=True)
     elif a.kafka:
-        source = read_kafka(spark, a.kafka, topics or [], group_id=a.group)
+        source = read_kafka(spark, a.kafka, topics or [], group_id=a.group, starting_offsets=a.starting_offsets)
     else:
         source = stream_topic_log(spark, a.landed, topics, max_files_per_trigger=a.max_files_per_trigger)
     run = {"trigger": a.trigger, "available_now": a.available_now, "state_partitions": a.state_partitions}

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.batches import batch_start
-from tidepool.functions.payloads import payload_fails
+from tidepool.functions.payloads import with_payload
 from tidepool.functions.text import utf8_text
-from tidepool.operators.joins import skew_join
 from tidepool.operators.records import drop_copies, route, spread, type_payload
 from tidepool.operators.snapshots import snapshots
 from tidepool.plans.common import FEED_TOPICS, NAME_TOPIC, RATING_TOPIC, log, ordered_nulls_first, records, with_batch
@@ -17,16 +16,12 @@ from tidepool.schemas import NAME, RATING, RECORD_KEY
 # Count of records per year, in SQL over a view of typed records.
 YEAR_COUNT_SQL = "SELECT year, count(1) AS n FROM {view} GROUP BY year ORDER BY year NULLS FIRST"
 
-# Inner join of ratings and names, written as a comma join with the condition in WHERE.
-RATING_NAME_JOIN_SQL = (
-    "SELECT r.id, m.name, r.year, r.rating FROM {ratings} r, {names} m WHERE r.id = m.id"
-)
-
-# The same join when hot ids are split into parts: a rating row meets the names of its part.
-SALTED_RATING_NAME_JOIN_SQL = (
-    "SELECT r.id, m.name, r.year, r.rating FROM {ratings} r, {names} m "
-    "WHERE r.id = m.id AND r.part = m.part"
-)
+# Every rating beside each name of its id.  Ids that hold many ratings are split into parts, and
+# a rating meets the names of its part; {columns} may add what else the rows carry.
+RATING_NAME_JOIN_SQL = """
+SELECT {columns} id, name, year, rating
+FROM {ratings} INNER JOIN {names} USING (id, part)
+"""
 
 
 def typed_records(df: DataFrame, topic: str, schema, keep: list[str] | None = None) -> DataFrame:
@@ -53,7 +48,7 @@ def typed_records(df: DataFrame, topic: str, schema, keep: list[str] | None = No
         rows = with_batch(rows)
     key_and_keep = list(RECORD_KEY) + [c for c in keep if c not in RECORD_KEY]
     typed = type_payload(rows, schema, keep=key_and_keep)
-    return drop_copies(typed, keep_any=True).select(*keep, *[f.name for f in schema.fields])
+    return drop_copies(typed).select(*keep, *[f.name for f in schema.fields])
 
 
 def ratings_of(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -84,7 +79,7 @@ def year_counts_ordered(spark: SparkSession, folder: str) -> DataFrame:
     Name records and bad payloads count under the null year.
     """
     feed = spread(log(spark, folder, "feed_log", FEED_TOPICS).select(*RECORD_KEY, "value"))
-    typed = drop_copies(type_payload(feed, RATING, keep=list(RECORD_KEY)), keep_any=True)
+    typed = drop_copies(type_payload(feed, RATING, keep=list(RECORD_KEY)))
     return year_counts_sql(typed)
 
 
@@ -97,7 +92,7 @@ def batch_year_counts(spark: SparkSession, folder: str) -> DataFrame:
 def year_count_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """The complete year-count table as it stands after each 5-second batch of the feed."""
     feed = with_batch(spread(log(spark, folder, "feed_log", FEED_TOPICS).select(*RECORD_KEY, "value", "timestamp")))
-    typed = drop_copies(type_payload(feed, RATING, keep=[*RECORD_KEY, "batch_start"]), keep_any=True)
+    typed = drop_copies(type_payload(feed, RATING, keep=[*RECORD_KEY, "batch_start"]))
     per_batch = typed.groupBy("batch_start", "year").agg(F.count(F.lit(1)).alias("n"))
     return snapshots(per_batch, ["year"])
 
@@ -105,34 +100,24 @@ def year_count_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 def payload_error_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per 5-second batch and topic, records arrived and payloads failing their schema."""
     feed = spread(log(spark, folder, "feed_log").select(*RECORD_KEY, "value", "timestamp"))
-    text = utf8_text("value")
+    # Each parse is a column of its own, read for its topic only, so a row is parsed once.
+    for topic, schema, valid in ((RATING_TOPIC, RATING, "is_rating"), (NAME_TOPIC, NAME, "is_name")):
+        own = feed.withColumn("text", F.when(F.col("topic") == topic, utf8_text("value")))
+        feed = with_payload(own, "text", schema, keep=feed.columns, valid_col=valid).select(*feed.columns, valid)
     failed = (
-        F.when(F.col("topic") == RATING_TOPIC, payload_fails(text, RATING))
-        .when(F.col("topic") == NAME_TOPIC, payload_fails(text, NAME))
+        F.when(F.col("topic") == RATING_TOPIC, ~F.col("is_rating"))
+        .when(F.col("topic") == NAME_TOPIC, ~F.col("is_name"))
         .otherwise(F.col("value").isNull())
     )
-    # Each delivered row is checked once; copies are then dropped on the small result.
+    # Copies are dropped on the small result.
     checked = feed.select(*RECORD_KEY, batch_start("timestamp").alias("batch_start"), failed.alias("failed"))
-    recs = drop_copies(checked, keep_any=True)
+    recs = drop_copies(checked)
     return recs.groupBy("batch_start", "topic").agg(
         F.count(F.lit(1)).alias("records"),
         F.sum(F.col("failed").cast("long")).alias("failed"),
     )
 
 
-def rating_name_pairs(ratings: DataFrame, names: DataFrame, key_source: DataFrame | None = None, **skew) -> DataFrame:
-    """Every pair of a rating and a name record with equal, non-null id.
-
-    Ratings of one id may be a large share of all records, so the join splits hot ids (see
-    ``skew_join``); ``partition`` and ``offset`` identify a rating record for the split.
-    ``key_source`` may give rating ids as delivered, to count hot ids without first
-    dropping copies.
-    """
-    r = ratings.where(F.col("id").isNotNull())
-    m = names.where(F.col("id").isNotNull())
-    return skew_join(r, m, "id", spread=["partition", "offset"], key_source=key_source, **skew)
-
-
 def delivered_rating_ids(feed: DataFrame) -> DataFrame:
     """The id of every delivered rating row, copies included: enough to find hot ids."""
     rows = spread(route(feed, RATING_TOPIC).select("value"))
@@ -140,23 +125,21 @@ def delivered_rating_ids(feed: DataFrame) -> DataFrame:
 
 
 def rating_name_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Ratings joined to names on id; every name of an id pairs with each of its ratings."""
+    """Ratings joined to names on id; every name of an id pairs with each of its ratings.
+
+    An id may hold a large share of the ratings; adaptive execution splits its partition.
+    """
     feed = log(spark, folder, "feed_log", FEED_TOPICS)
-    ratings = ratings_of(feed, keep=["partition", "offset"]).select("partition", "offset", "id", "year", "rating")
-    names = names_of(feed).select("id", "name")
-    pairs = rating_name_pairs(ratings, names, key_source=delivered_rating_ids(feed))
+    pairs = ratings_of(feed).join(names_of(feed).select("id", "name"), "id")
     return pairs.select("id", "name", "year", "rating")
 
 
 def join_emission_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Each joined pair with the 5-second batch that completes it (the later of the two)."""
     feed = log(spark, folder, "feed_log", FEED_TOPICS)
-    ratings = ratings_of(feed, keep=["partition", "offset", "batch_start"]).select(
-        "partition", "offset", "id", "year", "rating", F.col("batch_start").alias("r_batch")
-    )
+    ratings = ratings_of(feed, keep=["batch_start"]).select("id", "year", "rating", F.col("batch_start").alias("r_batch"))
     names = names_of(feed, keep=["batch_start"]).select("id", "name", F.col("batch_start").alias("m_batch"))
-    pairs = rating_name_pairs(ratings, names, key_source=delivered_rating_ids(feed))
-    return pairs.select(F.greatest("r_batch", "m_batch").alias("batch_start"), "id", "name", "year", "rating")
+    return ratings.join(names, "id").select(F.greatest("r_batch", "m_batch").alias("batch_start"), "id", "name", "year", "rating")
 
 
 def joined_ratings_by_year(spark: SparkSession, folder: str) -> DataFrame:

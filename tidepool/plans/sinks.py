@@ -1,19 +1,25 @@
 """Jobs whose result is what a streaming query writes: landing, relay, quarantine and
 per-batch counts that record progress only after their output.
 
-Each runs its streaming job over the landed logs until everything there is processed, in a
-new folder under the session's shared state root (``spark.checkpoint.dir``) holding the
-checkpoint and the output, then reads the output back.  The state of such a run is split
-one way per core of the cluster.
+Each runs its streaming job over the landed logs until everything there is processed, then
+reads the output back.  Checkpoint and output lie in a folder of the run: a new one under the
+session's shared state root (``spark.checkpoint.dir``), or the one given as ``run``, where a
+run that was stopped goes on.  State is split by the size of the log when a run first starts.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidepool.operators.joins import hot_keys
 from tidepool.operators.offsets import from_offsets
+from tidepool.operators.ranking import top_n
+from tidepool.operators.records import type_payload
+from tidepool.operators.snapshots import running_totals, snapshots
 from tidepool.plans.ratings import delivered_rating_ids
 from tidepool.plans.common import (
     FEED_TOPICS,
@@ -24,18 +30,22 @@ from tidepool.plans.common import (
     log,
     once_sql,
     ordered_nulls_first,
+    records,
     table,
     utf8_sql,
+    with_batch,
 )
-from tidepool.schemas import ENVELOPE, ENVELOPE_COLUMNS, JOINED
-from tidepool.plans.words import group_start_offsets
+from tidepool.plans.words import TOP_WORDS, batch_word_counts_of, group_start_offsets, word_order
+from tidepool.schemas import ENVELOPE, ENVELOPE_COLUMNS, JOINED, RATING
 from tidepool.session import run_folder
-from tidepool.sources.files import pinned_json
+from tidepool.sources.files import pinned_json, size_of
 from tidepool.sources.lines import read_line_table
 from tidepool.sources.topics import stream_topic_log
 from tidepool.streaming.jobs import (
     batch_word_counts_job,
+    interval_counts_job,
     landing_job,
+    latest_counts,
     line_word_counts_job,
     quarantine_job,
     rating_name_join_job,
@@ -44,146 +54,162 @@ from tidepool.streaming.jobs import (
     running_word_counts_job,
     year_counts_job,
 )
-from tidepool.streaming.sinks import BATCH_ID, latest_snapshot, run_to_end
+from tidepool.streaming.sinks import BATCH_ID, latest_snapshot, run_to_end, stored_rows
 
 
 # Files per micro-batch when a landed log is run through once: an available-now trigger
 # honours the limit, so a large log is processed as a series of bounded batches.
 FILES_PER_BATCH = 1000
 
+# Bytes of a landed log for each part of the state.
+STATE_BYTES = 256 << 20
+
 
 def _landed(spark: SparkSession, folder: str, name: str, topics=None) -> DataFrame:
     """A landed log of ``folder`` as a stream, read in micro-batches of bounded size."""
     return stream_topic_log(spark, table(folder, name), topics, max_files_per_trigger=FILES_PER_BATCH)
 
 
-def _one_shot(spark: SparkSession) -> dict:
-    """Run once over what is landed, with one state partition per core of the cluster."""
-    return {"available_now": True, "state_partitions": spark.sparkContext.defaultParallelism}
+def state_partitions(size: int, cores: int) -> int:
+    """How many ways to split the state of a log of so many bytes: at least one for each core."""
+    return max(cores, -(-size // STATE_BYTES))
+
+
+def _one_shot(spark: SparkSession, folder: str, *names: str) -> dict:
+    """Run once over what is landed, with the state split by the size of the logs read."""
+    size = sum(size_of(spark, table(folder, name)) for name in names)
+    return {"available_now": True, "state_partitions": state_partitions(size, spark.sparkContext.defaultParallelism)}
 
 
-def stream_running_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_running_word_counts(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Running count of every word over both text topics, run as a stream; its last table.
 
     The stream subscribes to the landed text log with the envelope schema, keeps its word
     counts in the checkpoint's state store and emits the complete table after every batch;
     the table returned is the one emitted after the last batch.
     """
-    run = run_folder(spark, "running_word_counts")
+    run = run or run_folder(spark, "running_word_counts")
     source = _landed(spark, folder, "text_log", TEXT_TOPICS)
-    run_to_end(running_word_counts_job(source, f"{run}/checkpoint", f"{run}/snapshots", **_one_shot(spark)))
-    return latest_snapshot(spark, f"{run}/snapshots").select("word", "n")
+    run_to_end(running_word_counts_job(source, f"{run}/checkpoint", f"{run}/snapshots", **_one_shot(spark, folder, "text_log")))
+    return latest_snapshot(spark, f"{run}/snapshots", "word string, n long")
 
 
-def stream_running_top_words(spark: SparkSession, folder: str) -> DataFrame:
+def stream_running_top_words(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """The ten most frequent words so far over both text topics, run as a stream.
 
     The complete, ranked top ten is emitted after every batch; the last one is returned.
     """
-    run = run_folder(spark, "running_top_words")
+    run = run or run_folder(spark, "running_top_words")
     source = _landed(spark, folder, "text_log", TEXT_TOPICS)
-    run_to_end(running_top_words_job(source, f"{run}/checkpoint", f"{run}/snapshots", **_one_shot(spark)))
-    return latest_snapshot(spark, f"{run}/snapshots").select("rank", "word", "n")
+    run_to_end(running_top_words_job(source, f"{run}/checkpoint", f"{run}/snapshots", **_one_shot(spark, folder, "text_log")))
+    return latest_snapshot(spark, f"{run}/snapshots", "rank int, word string, n long")
 
 
-def stream_socket_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_socket_word_counts(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Running word counts of lines read as a stream of one string column; its last table.
 
     A socket gives the same one-column rows; here the lines come from their landed table.
     """
-    run = run_folder(spark, "socket_running_word_counts")
+    run = run or run_folder(spark, "socket_running_word_counts")
     lines = read_line_table(
         spark, table(folder, "socket_lines"), streaming=True, max_files_per_trigger=FILES_PER_BATCH
     )
-    run_to_end(line_word_counts_job(lines, f"{run}/checkpoint", f"{run}/snapshots", **_one_shot(spark)))
-    return latest_snapshot(spark, f"{run}/snapshots").select("word", "n")
+    run_to_end(line_word_counts_job(lines, f"{run}/checkpoint", f"{run}/snapshots", **_one_shot(spark, folder, "socket_lines")))
+    return latest_snapshot(spark, f"{run}/snapshots", "word string, n long")
 
 
-def _year_counts(spark: SparkSession, folder: str, name: str, topics) -> DataFrame:
-    run = run_folder(spark, name)
-    view = f"typed_records_{run.rsplit('/', 1)[1]}"
+def _year_counts(spark: SparkSession, folder: str, name: str, topics, run: str | None) -> DataFrame:
+    run = run or run_folder(spark, name)
+    view = f"typed_records_{uuid.uuid4().hex}"
     source = _landed(spark, folder, "feed_log", topics)
     try:
         query = year_counts_job(
-            source, f"{run}/checkpoint", f"{run}/snapshots", topics=topics, view=view, **_one_shot(spark)
+            source, f"{run}/checkpoint", f"{run}/snapshots", topics=topics, view=view, **_one_shot(spark, folder, "feed_log")
         )
         run_to_end(query)
     finally:
         spark.catalog.dropTempView(view)
-    return ordered_nulls_first(latest_snapshot(spark, f"{run}/snapshots").select("year", "n"), "year")
+    return ordered_nulls_first(latest_snapshot(spark, f"{run}/snapshots", "year int, n long"), "year")
 
 
-def stream_year_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_year_counts(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Records per year over both feed topics, counted in SQL over a view of the stream.
 
     Every value is parsed with the rating schema, so name records and bad payloads count
     under the null year.  The ordered table is emitted after every batch; the last one is
     returned.
     """
-    return _year_counts(spark, folder, "year_counts_ordered", FEED_TOPICS)
+    return _year_counts(spark, folder, "year_counts_ordered", FEED_TOPICS, run)
 
 
-def stream_rating_year_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_rating_year_counts(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Records per year of the rating topic, routed before parsing, run as a stream."""
-    return _year_counts(spark, folder, "ratings_year_counts", [RATING_TOPIC])
+    return _year_counts(spark, folder, "ratings_year_counts", [RATING_TOPIC], run)
 
 
-def stream_rating_name_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Ratings joined to names on id by the streaming join; every pair it emitted.
+def _joined(spark: SparkSession, folder: str, run: str, schema, by_batch: bool) -> DataFrame:
+    """Every pair that the streaming join of ratings and names emits over the landed feed.
 
     Both topics come from one subscription and are routed before parsing; each side waits
     in the join state for the other, and only new pairs are emitted.  Ids that carry a
-    large share of the ratings in the landed log are split over several tasks (at most a
-    bounded number of them; see ``operators.joins.hot_keys``).
+    large share of the ratings in the landed log are split over several tasks.
     """
-    run = run_folder(spark, "rating_name_join")
-    tag = run.rsplit("/", 1)[1]
+    tag = uuid.uuid4().hex
     views = (f"ratings_{tag}", f"names_{tag}")
     hot = hot_keys(delivered_rating_ids(log(spark, folder, "feed_log", FEED_TOPICS)), "id")
     source = _landed(spark, folder, "feed_log", FEED_TOPICS)
     try:
-        query = rating_name_join_job(
-            source, f"{run}/checkpoint", f"{run}/pairs", views=views, hot_ids=hot, **_one_shot(spark)
-        )
-        run_to_end(query)
+        run_to_end(rating_name_join_job(
+            source, f"{run}/checkpoint", f"{run}/pairs", views=views, hot_ids=hot, by_batch=by_batch,
+            **_one_shot(spark, folder, "feed_log")))
     finally:
         for v in views:
             spark.catalog.dropTempView(v)
-    return spark.read.schema(JOINED).parquet(f"{run}/pairs").select("id", "name", "year", "rating")
+    return stored_rows(spark, f"{run}/pairs", schema)
+
 
+def stream_rating_name_join(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Ratings joined to names on id by the streaming join; every pair it emitted."""
+    return _joined(spark, folder, run or run_folder(spark, "rating_name_join"), JOINED, by_batch=False)
 
-def topic_landing(spark: SparkSession, folder: str) -> DataFrame:
+
+def stream_join_emissions(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Every pair the streaming join emits, with the 5-second batch that completes it."""
+    schema = T.StructType([T.StructField("batch_start", T.TimestampType()), *JOINED])
+    return _joined(spark, folder, run or run_folder(spark, "join_emission_batches"), schema, by_batch=True)
+
+
+def topic_landing(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Land every record of both logs once, envelope unchanged, into a table by topic."""
-    run = run_folder(spark, "topic_landing")
+    run = run or run_folder(spark, "topic_landing")
     sources = [_landed(spark, folder, name) for name in ("feed_log", "text_log")]
-    run_to_end(landing_job(sources, f"{run}/checkpoint", f"{run}/table", **_one_shot(spark)))
-    return spark.read.schema(ENVELOPE).parquet(f"{run}/table").select(*ENVELOPE_COLUMNS)
+    run_to_end(landing_job(sources, f"{run}/checkpoint", f"{run}/table", **_one_shot(spark, folder, "feed_log", "text_log")))
+    return stored_rows(spark, f"{run}/table", ENVELOPE).select(*ENVELOPE_COLUMNS)
 
 
-def topic_relay(spark: SparkSession, folder: str) -> DataFrame:
+def topic_relay(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Relay the key and value of every feed record, as text, to topic ``topic2``."""
-    run = run_folder(spark, "topic_relay")
+    run = run or run_folder(spark, "topic_relay")
     source = _landed(spark, folder, "feed_log", FEED_TOPICS)
-    run_to_end(relay_job(source, f"{run}/checkpoint", RELAY_TOPIC, path=f"{run}/topic", **_one_shot(spark)))
-    return spark.read.parquet(f"{run}/topic").select(
-        "source_topic", "source_partition", "source_offset", "topic", "key", "value"
-    )
+    run_to_end(relay_job(source, f"{run}/checkpoint", RELAY_TOPIC, path=f"{run}/topic", **_one_shot(spark, folder, "feed_log")))
+    return stored_rows(spark, f"{run}/topic", (
+        "source_topic string, source_partition int, source_offset long, topic string, key string, value string"))
 
 
-def rating_validation_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def rating_validation_quarantine(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Typed rows for valid rating records and raw bytes set aside for invalid ones.
 
     Returns one row per record: its position, whether it was valid, and the typed fields
     (null for a quarantined record).
     """
-    run = run_folder(spark, "rating_validation_quarantine")
+    run = run or run_folder(spark, "rating_validation_quarantine")
     source = _landed(spark, folder, "feed_log", RATING_TOPIC)
-    query = quarantine_job(source, f"{run}/checkpoint", f"{run}/valid", f"{run}/quarantine", **_one_shot(spark))
+    query = quarantine_job(source, f"{run}/checkpoint", f"{run}/valid", f"{run}/quarantine", **_one_shot(spark, folder, "feed_log"))
     run_to_end(query)
-    valid = spark.read.parquet(f"{run}/valid").select(
+    valid = stored_rows(spark, f"{run}/valid", "partition int, offset long, id int, year int, rating double, duration int").select(
         "partition", "offset", F.lit(True).alias("valid"), "id", "year", "rating", "duration"
     )
-    bad = spark.read.parquet(f"{run}/quarantine").select(
+    bad = stored_rows(spark, f"{run}/quarantine", "partition int, offset long, key binary, value binary").select(
         "partition",
         "offset",
         F.lit(False).alias("valid"),
@@ -195,25 +221,66 @@ def rating_validation_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return valid.unionByName(bad)
 
 
-def batch_word_counts_commit_after_output(spark: SparkSession, folder: str, group: str = "group03") -> DataFrame:
-    """Per 5-second batch of topic lines read as ``group``: every word count, written before
-    progress is recorded.
+def _group_word_counts(spark: SparkSession, folder: str, group: str, run: str, **options) -> DataFrame:
+    """Word counts per 5-second batch of topic lines, read from where ``group`` stands.
 
     The streaming job stores the counts of each micro-batch under its id; a 5-second
     interval split across micro-batches is summed here.
     """
-    run = run_folder(spark, "batch_word_counts_commit_after_output")
     # Positions are fixed at the first start and kept beside the checkpoint for restarts.
     stored = pinned_json(
         spark, f"{run}/start_offsets.json", lambda: group_start_offsets(spark, folder, group, LINES_TOPIC)
     )
     offsets = {t: {int(p): int(o) for p, o in parts.items()} for t, parts in stored.items()}
     source = from_offsets(_landed(spark, folder, "text_log", LINES_TOPIC), offsets)
-    run_to_end(batch_word_counts_job(source, f"{run}/checkpoint", f"{run}/out", **_one_shot(spark)))
-    counts = spark.read.parquet(f"{run}/out/counts").drop(BATCH_ID)
+    run_to_end(batch_word_counts_job(
+        source, f"{run}/checkpoint", f"{run}/out", **options, **_one_shot(spark, folder, "text_log")))
+    counts = stored_rows(spark, f"{run}/out/counts", "batch_start timestamp, word string, n long")
     return counts.groupBy("batch_start", "word").agg(F.sum("n").alias("n"))
 
 
+def batch_word_counts_commit_after_output(
+    spark: SparkSession, folder: str, group: str = "group03", run: str | None = None
+) -> DataFrame:
+    """Per 5-second batch of topic lines read as ``group``: every word count, written before
+    progress is recorded.
+    """
+    return _group_word_counts(spark, folder, group, run or run_folder(spark, "batch_word_counts_commit_after_output"))
+
+
+def stream_group_top_words(spark: SparkSession, folder: str, group: str = "group02", run: str | None = None) -> DataFrame:
+    """Per 5-second batch of topic lines read as ``group``: its ten most frequent words, also printed."""
+    run = run or run_folder(spark, "batch_word_counts_auto_commit")
+    counts = _group_word_counts(spark, folder, group, run, preview=TOP_WORDS)
+    return top_n(counts, TOP_WORDS, word_order(), by=["batch_start"]).select("batch_start", "word", "n")
+
+
+def stream_word_count_updates(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Per 5-second batch of topic lines, the new running total of each word seen in it.
+
+    The stream keeps the counts of each batch in its state and emits only those that change.
+    """
+    run = run or run_folder(spark, "running_word_count_updates")
+    counts = batch_word_counts_of(_landed(spark, folder, "text_log", LINES_TOPIC), LINES_TOPIC)
+    run_to_end(interval_counts_job(counts, f"{run}/checkpoint", f"{run}/counts", **_one_shot(spark, folder, "text_log")))
+    stored = stored_rows(spark, f"{run}/counts", f"batch_start timestamp, word string, n long, {BATCH_ID} long")
+    return running_totals(latest_counts(stored, ["batch_start", "word"]), ["word"]).select("batch_start", "word", "n")
+
+
+def stream_year_count_snapshots(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """The complete year-count table as it stands after each 5-second batch of the feed.
+
+    The stream keeps the counts of each batch in its state and emits only those that change;
+    the tables after each batch are summed from them.
+    """
+    run = run or run_folder(spark, "year_count_snapshots")
+    feed = with_batch(records(_landed(spark, folder, "feed_log", FEED_TOPICS), ["value", "timestamp"]))
+    counts = type_payload(feed, RATING, keep=["batch_start"]).groupBy("batch_start", "year").agg(F.count(F.lit(1)).alias("n"))
+    run_to_end(interval_counts_job(counts, f"{run}/checkpoint", f"{run}/counts", **_one_shot(spark, folder, "feed_log")))
+    stored = stored_rows(spark, f"{run}/counts", f"batch_start timestamp, year int, n long, {BATCH_ID} long")
+    return snapshots(latest_counts(stored, ["batch_start", "year"]), ["year"]).orderBy("batch_start", F.col("year").asc_nulls_first())
+
+
 # Reference SQL (DuckDB) of the jobs above.
 
 TOPIC_LANDING_SQL = f"""

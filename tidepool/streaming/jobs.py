@@ -26,14 +26,13 @@ from tidepool.operators.words import word_counts
 from tidepool.plans.common import FEED_TOPICS, LINES_TOPIC, NAME_TOPIC, RATING_TOPIC, TEXT_TOPICS, records
 from tidepool.plans.ratings import (
     RATING_NAME_JOIN_SQL,
-    SALTED_RATING_NAME_JOIN_SQL,
     YEAR_COUNT_SQL,
     names_of,
     ratings_of,
 )
 from tidepool.plans.words import batch_word_counts_of, running_word_counts_of, word_order
 from tidepool.schemas import RATING
-from tidepool.streaming.sinks import for_each_batch, replace_batch, to_console, to_table, to_topic
+from tidepool.streaming.sinks import BATCH_ID, for_each_batch, replace_batch, to_console, to_table, to_topic
 
 
 def _snapshots(
@@ -136,13 +135,15 @@ def rating_name_join_job(
     console: bool = False,
     views: tuple[str, str] = ("ratings", "names"),
     hot_ids: list[tuple[int, int]] | None = None,
+    by_batch: bool = False,
     **trigger,
 ) -> StreamingQuery:
     """Join ratings to names on id in SQL, emitting each new pair once (append mode).
 
     Both topics come from one subscription and are routed before parsing.  Either side may
     arrive first: each side's rows wait in the join state, kept in the checkpoint.  Rows are
-    stored under the id of the batch that emitted them.
+    stored under the id of the batch that emitted them.  With ``by_batch`` a pair also carries
+    ``batch_start``, the later of the 5-second intervals of its two records.
 
     ``hot_ids`` lists ids known to carry a large share of ratings, with a split factor each
     (from ``operators.joins.hot_keys`` over the history).  Their ratings are spread over
@@ -150,18 +151,14 @@ def rating_name_join_job(
     the join work nor the join state of a hot id sits on one task.  Pairs are the same.
     """
     spark = source.sparkSession
-    ratings = ratings_of(route(source, RATING_TOPIC), keep=["partition", "offset"])
-    names = names_of(route(source, NAME_TOPIC)).select("id", "name")
-    if hot_ids:
-        hot_df = hot_key_table(spark, hot_ids, "id", T.IntegerType())
-        ratings = split_hot_rows(ratings, hot_df, "id", ["partition", "offset"])
-        names = copy_to_parts(names.where(F.col("id").isNotNull()), hot_df, "id")
-        sql = SALTED_RATING_NAME_JOIN_SQL
-    else:
-        sql = RATING_NAME_JOIN_SQL
-    ratings.createOrReplaceTempView(views[0])
-    names.createOrReplaceTempView(views[1])
-    pairs = spark.sql(sql.format(ratings=views[0], names=views[1]))
+    batch = ["batch_start"] if by_batch else []
+    ratings = ratings_of(route(source, RATING_TOPIC), keep=["partition", "offset", *batch]).withColumnRenamed("batch_start", "rated_in")
+    names = names_of(route(source, NAME_TOPIC), keep=batch).withColumnRenamed("batch_start", "named_in")
+    hot = hot_key_table(spark, hot_ids or [], "id", T.IntegerType())
+    split_hot_rows(ratings, hot, "id", ["partition", "offset"]).createOrReplaceTempView(views[0])
+    copy_to_parts(names.where(F.col("id").isNotNull()), hot, "id").createOrReplaceTempView(views[1])
+    columns = "greatest(rated_in, named_in) AS batch_start," if by_batch else ""
+    pairs = spark.sql(RATING_NAME_JOIN_SQL.format(ratings=views[0], names=views[1], columns=columns))
     if console:
         return to_console(pairs, "append", truncate=False, checkpoint=checkpoint, **trigger)
 
@@ -171,6 +168,23 @@ def rating_name_join_job(
     return for_each_batch(pairs, write, checkpoint, mode="append", **trigger)
 
 
+def interval_counts_job(counts: DataFrame, checkpoint: str, path: str, **trigger) -> StreamingQuery:
+    """Keep counts per 5-second interval in state and store the changed ones after every batch.
+
+    An interval may go on over several micro-batches; of the stored counts of one key, the one
+    from the last micro-batch holds (see ``latest_counts``).
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        replace_batch(batch, batch_id, path)
+
+    return for_each_batch(counts, write, checkpoint, mode="update", **trigger)
+
+
+def latest_counts(stored: DataFrame, keys: list[str]) -> DataFrame:
+    """The last stored count of each key."""
+    return stored.groupBy(*keys).agg(F.max_by("n", BATCH_ID).alias("n"))
+
+
 def batch_word_counts_job(
     source: DataFrame,
     checkpoint: str,
@@ -186,7 +200,7 @@ def batch_word_counts_job(
     (``path/counts``) and the offset range it covered per partition (``path/ranges``).  A
     replayed batch replaces its earlier output, and progress is recorded only after both
     writes, so a stop and restart neither loses nor double counts.  With ``preview`` the
-    first words of each batch are also printed, most frequent first.  ``after_output`` is
+    first words of each interval are also printed, most frequent first.  ``after_output`` is
     called with the batch's offset ranges and id once its output is written, the place to
     commit those offsets to a consumer group.
     """
@@ -200,7 +214,7 @@ def batch_word_counts_job(
             ranges = offset_ranges(batch, ["topic", "partition"])
             replace_batch(ranges, batch_id, f"{path}/ranges")
             if preview:
-                top_n(counts, preview, word_order()).show(preview, truncate=False)
+                show_top_words(counts, preview)
             if after_output:
                 after_output(ranges, batch_id)
         finally:
@@ -209,6 +223,12 @@ def batch_word_counts_job(
     return for_each_batch(recs, write, checkpoint, **trigger)
 
 
+def show_top_words(counts: DataFrame, n: int) -> None:
+    """Print the ``n`` most frequent words of each interval."""
+    top = top_n(counts, n, word_order(), by=["batch_start"]).orderBy("batch_start", "rank").select("batch_start", "word", "n")
+    top.show(n * max(1, top.select("batch_start").distinct().count()), truncate=False)
+
+
 def batch_preview_job(
     source: DataFrame,
     checkpoint: str,
@@ -216,7 +236,7 @@ def batch_preview_job(
     n: int = 10,
     **trigger,
 ) -> StreamingQuery:
-    """Count words within each micro-batch and print ``n`` of them, most frequent first.
+    """Count words within each micro-batch and print ``n`` of each interval, most frequent first.
 
     Nothing durable is written: progress is recorded with each batch whether or not its
     lines were printed, as with a consumer that commits its positions on a timer.  Run it
@@ -225,8 +245,7 @@ def batch_preview_job(
     recs = records(route(source, topic), ["value", "timestamp"])
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        counts = batch_word_counts_of(batch, topic)
-        top_n(counts, n, word_order()).select("batch_start", "word", "n").show(n, truncate=False)
+        show_top_words(batch_word_counts_of(batch, topic), n)
 
     return for_each_batch(recs, show, checkpoint, **trigger)
 
@@ -318,7 +337,9 @@ __all__ = [
     "batch_preview_job",
     "batch_word_counts_job",
     "planned_offset_ranges",
+    "interval_counts_job",
     "landing_job",
+    "latest_counts",
     "line_word_counts_job",
     "quarantine_job",
     "rating_name_join_job",

@@ -14,6 +14,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
+
+from tidepool.sources.files import folders
 
 BATCH_ID = "micro_batch"
 
@@ -118,23 +121,22 @@ def replace_batch(batch: DataFrame, batch_id: int, path: str, partition_by: list
     )
 
 
-def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
+def latest_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The newest complete table stored by a complete-mode query at ``path``.
 
     Each batch's table is kept under its own ``micro_batch=<id>`` folder; the newest is
-    found by listing those folders, without reading the older tables.
+    found by listing those folders, without reading the older tables.  A query that had
+    nothing to count has stored none, which is an empty table.
     """
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = [
-        int(st.getPath().getName().split("=", 1)[1])
-        for st in fs.listStatus(root)
-        if st.isDirectory() and st.getPath().getName().startswith(f"{BATCH_ID}=")
-    ]
-    if not ids:
-        raise FileNotFoundError(f"no snapshot under {path}")
-    return spark.read.parquet(f"{path}/{BATCH_ID}={max(ids)}")
+    ids = [int(name.split("=", 1)[1]) for name in folders(spark, path) if name.startswith(f"{BATCH_ID}=")]
+    return stored_rows(spark, f"{path}/{BATCH_ID}={max(ids, default=0)}", schema)
+
+
+def stored_rows(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """What a query wrote at ``path``; no rows if it never had any to write."""
+    if not folders(spark, path, files=True):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def to_topic(
