@@ -403,3 +403,51 @@ def auto_commit_crash_recovery(folder, group="group02", topic="lines"):
         out.append((c["commit_seq"], group, topic, c["partition"], ts, c["committed_offset"], restart, frontier,
                     lost, repeated))
     return out
+
+
+def retry_free_year_counts(folder):
+    rows = {(r["topic"], r["partition"], r["offset"]): r for r in read_log(folder, "feed_log") if r["topic"] in ("test", "topic1")}
+
+    def again(t, p, o):
+        r, last = rows[t, p, o], rows.get((t, p, o - 1))
+        return last is not None and (r["key"], r["value"]) == (last["key"], last["value"])
+
+    return _year_counts((parse(r["text"], RATING) or {"year": None})["year"] for k, r in rows.items() if not again(*k))
+
+
+def _named(folder):
+    """Namings by id, in order: ((time, partition, offset), name)."""
+    out = defaultdict(list)
+    for r in read_log(folder, "feed_log"):
+        if r["topic"] != "topic1":
+            continue
+        p = parse(r["text"], NAME) or dict.fromkeys(NAME)
+        key = None if r["key"] is None else bytes(r["key"]).decode("utf-8", "replace")
+        i, name = p["id"], p["name"]
+        if r["value"] is None and key and key.isascii() and key.lstrip("-").isdigit() and str(int(key)) == key and INT32[0] <= int(key) <= INT32[1]:
+            i, name = int(key), None
+        if i is not None:
+            out[i].append(((r["timestamp"], r["partition"], r["offset"]), name))
+    return {i: sorted(v, key=lambda x: x[0]) for i, v in out.items()}
+
+
+def rating_report(folder):
+    names, by = _named(folder), defaultdict(list)
+    for _, _, i, _, rating, duration in rating_records(folder):
+        if i is not None:
+            by[i].append((rating, duration))
+    out = []
+    for i, rows in by.items():
+        r, d = [x for x, _ in rows if x is not None], [x for _, x in rows if x is not None]
+        out.append((i, names[i][-1][1] if i in names else None, len(rows), sum(r) / len(r) if r else None, sum(d) if d else None))
+    return out
+
+
+def ratings_with_name_at_time(folder):
+    names, out = _named(folder), []
+    for r in read_log(folder, "feed_log"):
+        if r["topic"] == "test":
+            p = parse(r["text"], RATING) or dict.fromkeys(RATING)
+            known = [n for (t, *_), n in names.get(p["id"], []) if t <= r["timestamp"]]
+            out.append((r["partition"], r["offset"], p["id"], known[-1] if known else None, p["year"], p["rating"]))
+    return out

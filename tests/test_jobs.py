@@ -7,7 +7,7 @@ import pytest
 
 import brute
 from compare import diff, duck_rows
-from tidepool.plans import positions, ratings, records, recovery, sinks, words
+from tidepool.plans import positions, ratings, records, recovery, reports, sinks, words
 
 SQL_CHECKED = {
     "payload_text": (records.payload_text, records.PAYLOAD_TEXT_SQL),
@@ -26,11 +26,16 @@ SQL_CHECKED = {
     "socket_running_word_counts": (words.socket_running_word_counts, words.SOCKET_WORD_COUNTS_SQL),
     "socket_running_word_counts/stream": (sinks.stream_socket_word_counts, words.SOCKET_WORD_COUNTS_SQL),
     "batch_word_counts_auto_commit": (words.batch_word_counts_auto_commit, words.GROUP02_TOP_BATCH_WORDS_SQL),
+    "batch_word_counts_auto_commit/stream": (sinks.stream_group_top_words, words.GROUP02_TOP_BATCH_WORDS_SQL),
+    "running_word_count_updates/stream": (sinks.stream_word_count_updates, words.WORD_COUNT_UPDATES_SQL),
     "batch_word_counts_commit_after_output": (
         sinks.batch_word_counts_commit_after_output,
         words.GROUP03_BATCH_WORDS_SQL,
     ),
     "batch_offset_ranges": (positions.batch_offset_ranges, positions.BATCH_OFFSET_RANGES_SQL),
+    "partition_time_skew": (reports.partition_time_skew, reports.PARTITION_TIME_SKEW_SQL),
+    "trending_words": (reports.trending_words, reports.TRENDING_WORDS_SQL),
+    "chat_sessions": (reports.chat_sessions, reports.CHAT_SESSIONS_SQL),
     "consumer_lag": (positions.consumer_lag, positions.CONSUMER_LAG_SQL),
     "group_start_positions": (positions.group_start_positions, positions.GROUP_START_POSITIONS_SQL),
     "topic_landing": (sinks.topic_landing, sinks.TOPIC_LANDING_SQL),
@@ -51,10 +56,15 @@ BRUTE_CHECKED = {
     "rating_name_join": ratings.rating_name_join,
     "rating_name_join/stream": sinks.stream_rating_name_join,
     "join_emission_batches": ratings.join_emission_batches,
+    "join_emission_batches/stream": sinks.stream_join_emissions,
+    "year_count_snapshots/stream": sinks.stream_year_count_snapshots,
     "joined_ratings_by_year": ratings.joined_ratings_by_year,
     "rating_validation_quarantine": sinks.rating_validation_quarantine,
     "retried_messages": records.retried_messages,
     "compacted_names": ratings.compacted_names,
+    "retry_free_year_counts": reports.retry_free_year_counts,
+    "rating_report": reports.rating_report,
+    "ratings_with_name_at_time": reports.ratings_with_name_at_time,
     "auto_commit_crash_recovery": recovery.auto_commit_crash_recovery,
 }
 
