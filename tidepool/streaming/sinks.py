@@ -133,10 +133,11 @@ def latest_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def stored_rows(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """What a query wrote at ``path``; no rows if it never had any to write."""
+    """The columns of ``schema`` of what a query wrote at ``path``; no rows if it had none to write."""
+    nothing = spark.createDataFrame([], schema)
     if not folders(spark, path, files=True):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+        return nothing
+    return spark.read.schema(nothing.schema).parquet(path).select(*nothing.columns)
 
 
 def to_topic(
