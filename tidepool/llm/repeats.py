@@ -47,7 +47,8 @@ def stretches(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
     new[1:] = (least[1:] != least[:-1]) | (text[1:] != text[:-1])
     begin = np.flatnonzero(new)
     a, b = window[begin], window[np.append(begin[1:], len(window)) - 1] + LENGTH
-    return text[begin], a, b, least[begin], mixed(hashes(a, b) + (b - a).astype(np.uint64))
+    # 48 bits of a seed are enough to bring stretches together.
+    return text[begin], a, b, least[begin] >> np.uint64(16), mixed(hashes(a, b) + (b - a).astype(np.uint64))
 
 
 def common(hashes: PrefixHash, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -99,12 +100,23 @@ def suffix_order(data: np.ndarray, hashes: PrefixHash, at: np.ndarray, sizes: np
     return order
 
 
-# Packed columns travel by bucket, so that a shuffle moves few and large rows.
+def _planes(x: np.ndarray) -> bytes:
+    """The first bytes of all values, then the second ones and so on: alike ones compress well."""
+    return np.ascontiguousarray(x.view(np.uint8).reshape(-1, x.itemsize).T).tobytes()
+
+
+def _values(parts: tuple[bytes, ...], kind: str) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.concatenate([np.zeros(0, kind), *(
+        np.ascontiguousarray(np.frombuffer(p, np.uint8).reshape(size, -1).T).view(kind).ravel() for p in parts)])
+
+
 def packed(bucket: np.ndarray, *columns: np.ndarray) -> list:
+    """One row for each bucket, with its part of every column as bytes: a shuffle moves few, large rows."""
     order = np.argsort(bucket, kind="stable")
     bucket = bucket[order]
     edges = [0, *(np.flatnonzero(np.diff(bucket)) + 1).tolist(), len(bucket)] if len(bucket) else [0]
-    return [bucket[edges[:-1]], *[[x[a:b].tobytes() for a, b in zip(edges, edges[1:])] for x in (c[order] for c in columns)]]
+    return [bucket[edges[:-1]], *[[_planes(x[a:b]) for a, b in zip(edges, edges[1:])] for x in (c[order] for c in columns)]]
 
 
 def unpacked(batches, types: str) -> Iterator[list[np.ndarray]]:
@@ -113,12 +125,12 @@ def unpacked(batches, types: str) -> Iterator[list[np.ndarray]]:
     for batch in batches:
         for bucket, *columns in zip(*(c.to_pylist() for c in batch.columns)):
             if bucket != now and held:
-                yield [np.frombuffer(b"".join(x), t) for x, t in zip(zip(*held), types)]
+                yield [_values(x, t) for x, t in zip(zip(*held), types)]
                 held = []
             now = bucket
             held.append(columns)
     if held:
-        yield [np.frombuffer(b"".join(x), t) for x, t in zip(zip(*held), types)]
+        yield [_values(x, t) for x, t in zip(zip(*held), types)]
 
 
 def _bucket(seed: np.ndarray, buckets: int) -> np.ndarray:
@@ -167,6 +179,7 @@ def _compared(batches, buckets: int):
         order = np.argsort(seed, kind="stable")
         count = (size - LENGTH + 1)[order]
         which = np.repeat(order, count)
+        nth = np.repeat(np.arange(len(order)), count)
         at = np.arange(len(which)) - np.repeat(np.cumsum(count) - count, count) + begin[which]
         hashes = PrefixHash(data)
         # Only strings whose hash occurs again can repeat.
@@ -175,9 +188,15 @@ def _compared(batches, buckets: int):
         same = digest[by_hash][1:] == digest[by_hash][:-1]
         again = np.zeros(len(at), bool)
         again[by_hash[1:][same]] = again[by_hash[:-1][same]] = True
-        which, at = which[again], at[again]
-        if not len(at):
+        if not again.any():
             continue
+        all_which, all_at, digest, nth = which[again], at[again], digest[again], nth[again]
+        # Monotonous text repeats within a stretch: one string stands for its equals there.
+        alike = np.lexsort((digest, nth))
+        first = np.append(True, (nth[alike][1:] != nth[alike][:-1]) | (digest[alike][1:] != digest[alike][:-1]))
+        stands = np.empty(len(alike), np.int64)
+        stands[alike] = np.cumsum(first) - 1
+        which, at = all_which[alike[first]], all_at[alike[first]]
         edges = np.flatnonzero(np.append(True, seed[which][1:] != seed[which][:-1]))
         order = suffix_order(data, hashes, at, np.diff(np.append(edges, len(at))))
         which, at = which[order], at[order]
@@ -188,8 +207,10 @@ def _compared(batches, buckets: int):
             equal[k[:, 0]] = (data[at[k + 1] + np.arange(LENGTH)] == data[at[k] + np.arange(LENGTH)]).all(1)
         firsts = np.flatnonzero(np.append(True, ~equal))
         least = np.repeat(np.minimum.reduceat(doc[which], firsts), np.diff(np.append(firsts, len(at))))
-        gone = doc[which] > least
-        owner, place = which[gone], (at - begin[which] + start[which])[gone]
+        gone = np.empty(len(at), bool)
+        gone[order] = doc[which] > least
+        gone = gone[stands]
+        owner, place = all_which[gone], (all_at - begin[all_which] + start[all_which])[gone]
         # Neighbouring strings of a document become one place.
         order = np.lexsort((place, owner))
         owner, place = owner[order], place[order]
@@ -213,7 +234,7 @@ class _AtText:
 
     def _of(self, doc: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if self._places is None:
-            docs, start, size, seed = (np.frombuffer(b"".join(x), t) for x, t in zip(zip(*self._held) if self._held else [[]] * 4, "qiiQ"))
+            docs, start, size, seed = (_values(x, t) for x, t in zip(zip(*self._held) if self._held else [()] * 4, "qiiQ"))
             order = np.flatnonzero((seed == 0) == self._removed)
             order = order[np.argsort(docs[order], kind="stable")]
             self._places = docs[order], start[order].astype(np.int64), size[order].astype(np.int64), seed[order]
