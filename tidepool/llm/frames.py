@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tidepool.session import run_folder
 
-# A filter has 64 bits for each hash, within these bounds (8 KB to 1 MB).
-LEAST_BITS, MOST_BITS = 1 << 16, 1 << 23
+# A filter has 64 bits for each hash, within these bounds (8 to 256 KB).
+LEAST_BITS, MOST_BITS = 1 << 16, 1 << 21
 
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -49,7 +49,7 @@ def lower_ascii(text: Column) -> Column:
 def hash_filter(df: DataFrame, column: str, count: int) -> Callable[[Column], Column]:
     """A test that is true for every hash in ``column`` and false for most others.
 
-    One bit per hash goes into a constant of at most 1 MB, so the test runs inside a scan and
+    One bit per hash goes into a constant of at most 256 KB, so the test runs inside a scan and
     spares a later join most rows.  ``count`` is the number of hashes; many more than the bits
     make the test pass more rows, never fewer.
     """
@@ -59,9 +59,9 @@ def hash_filter(df: DataFrame, column: str, count: int) -> Callable[[Column], Co
     at = F.pmod(column, F.lit(bits))
     rows = (
         df.select((at / 64).cast("int").alias("word"), (at % 64).cast("int").alias("bit"))
-        .groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("value")).collect()
+        .groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("value")).toArrow()
     )
-    held = {r.word: r.value for r in rows}
+    held = dict(zip(*(c.to_pylist() for c in rows.columns)))
     words = F.split(F.lit(",".join(str(held.get(i, 0)) for i in range(bits // 64))), ",").cast("array<bigint>")
     return lambda h: let(F.pmod(h, F.lit(bits)), lambda b: F.getbit(
         F.element_at(words, F.shiftright(b, 6).cast("int") + 1), (b % 64).cast("int")) == 1)

@@ -13,6 +13,8 @@ number of documents, not of pairs, and no link that matters to the result is lef
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -78,7 +80,7 @@ def _node(shingles: np.ndarray) -> int:
 SETS = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("node", pa.int64()), ("part", pa.int32()), ("counts", pa.binary())])
 
 
-class _Survey:
+class _Measure:
     """Size and node of every set, and at the end how often shingles fall in each cell."""
 
     def __init__(self):
@@ -104,9 +106,9 @@ def _summed(batches):
     yield pa.RecordBatch.from_pydict({"part": pa.array(sums, pa.int32()), "counts": pa.array([x.tobytes() for x in sums.values()], pa.binary())})
 
 
-def _levels(survey: DataFrame) -> np.ndarray:
+def _levels(measured: DataFrame) -> np.ndarray:
     """The frequency level of each cell: 0 up to 1.5 times the mean, then one more for each doubling."""
-    counts = survey.where("part is not null").select("part", "counts")
+    counts = measured.where("part is not null").select("part", "counts")
     rows = counts.repartition(PARTS, "part").mapInArrow(_summed, "part int, counts binary").collect()
     sums = np.zeros((PARTS, CELLS // PARTS))
     for r in rows:
@@ -215,9 +217,13 @@ def _halved(x: np.ndarray) -> np.ndarray:
     return x[..., : x.shape[-1] // 2] ^ x[..., x.shape[-1] // 2:]
 
 
-def _may_be_similar(x: np.ndarray, y: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Whether sets with these sketches, and so many shingles together, can be similar enough."""
-    return np.bitwise_count(x ^ y).sum(-1, dtype=np.int64) * (COMMON + TOGETHER) <= (COMMON - TOGETHER) * sizes
+def _differences(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(x ^ y).sum(-1, dtype=np.int64)
+
+
+def _allowed(differences: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether two sets of so many shingles together can be similar if at least so many differ."""
+    return differences * (COMMON + TOGETHER) <= (COMMON - TOGETHER) * sizes
 
 
 def _plausible(batches):
@@ -229,12 +235,15 @@ def _plausible(batches):
             x, y = np.frombuffer(x, "<u8"), np.frombuffer(y, "<u8")
             while len(x) != len(y):
                 x, y = (_halved(x), y) if len(x) > len(y) else (x, _halved(y))
-            good.append(bool(_may_be_similar(x, y, n)))
+            good.append(bool(_allowed(_differences(x, y), n)))
         yield pa.RecordBatch.from_arrays([batch.column(c).filter(pa.array(good, pa.bool_())) for c in ("a", "b")], schema=schema)
 
 
-def _near(batches):
-    """Pairs from different components, both with the same key, whose sketches allow similarity."""
+def _near(batches, closest: bool):
+    """Pairs from different components, both with the same key, whose sketches allow similarity.
+
+    With ``closest``, each node outside the largest component names only the one that differs least.
+    """
     def found(rows: list[tuple]) -> set[tuple[int, int]]:
         _, nodes, sizes, parts, raw = zip(*rows)
         nodes, sizes, parts = np.array(nodes), np.array(sizes), np.array(parts)
@@ -245,17 +254,19 @@ def _near(batches):
         main = which == count.argmax()
         pairs = set()
         for w, (own_at, own) in sketches.items():
-            for v in (w // 2, w, 2 * w):  # similar sets are at most one width apart
-                if v not in sketches:
+            # Similar sets are at most one width apart.
+            others = [(at, _halved(x) if v > w else x, v < w) for v, (at, x) in sketches.items() if w // 2 <= v <= 2 * w]
+            for i, mine in zip(own_at, own):
+                if main[i]:
                     continue
-                at, other = sketches[v]
-                other = _halved(other) if v > w else other
-                for i, mine in zip(own_at, own):
-                    if main[i]:
-                        continue
-                    mine = _halved(mine) if v < w else mine
-                    good = (parts[at] != parts[i]) & _may_be_similar(other, mine, sizes[at] + sizes[i])
-                    pairs.update((int(nodes[i]), int(nodes[j])) for j in at[good] if main[j] or nodes[i] < nodes[j])
+                found = []
+                for at, other, narrow in others:
+                    differ = _differences(other, _halved(mine) if narrow else mine)
+                    good = (parts[at] != parts[i]) & _allowed(differ, sizes[at] + sizes[i])
+                    found += zip(differ[good].tolist(), nodes[at[good]].tolist(), main[at[good]].tolist())
+                if closest:
+                    found = [min(found)] if found else []
+                pairs.update((int(nodes[i]), j) for _, j, of_main in found if closest or of_main or nodes[i] < j)
         return pairs
 
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
@@ -308,9 +319,9 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
     without an id come back with their size and without a component.  Other columns are ignored.
     """
     documents = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    survey = stored(documents.mapInArrow(by_block(_Survey, SETS), "doc_id long, n long, node long, part int, counts binary"), "survey")
-    sets = survey.where("part is null").select("doc_id", "n", "node")
-    levels = _levels(survey)
+    measured = stored(documents.mapInArrow(by_block(_Measure, SETS), "doc_id long, n long, node long, part int, counts binary"), "measured")
+    sets = measured.where("part is null").select("doc_id", "n", "node")
+    levels = _levels(measured)
     texts = _Texts(documents, sets.where("node is not null and doc_id is not null"))
 
     buckets = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -330,18 +341,21 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
     links = _verified(first, texts, levels)
     parts = stored(components(links), "components")
 
-    # What is still apart although it shares a key.
-    placed = shared.join(parts, "node", "left").select("key", "node", "n", F.coalesce("component", "node").alias("part"))
-    apart = placed.groupBy("key").agg(
-        F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("sets"),
-        F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("members"),
-    ).where("low < high")
-    # Near copies share many keys; one of those that the very same sets share is enough.
-    apart = apart.groupBy("sets", "members").agg(F.min("key").alias("key")).select("key")
-    near = placed.join(apart, "key").join(sketches, "node").repartition("key").sortWithinPartitions("key").mapInArrow(
-        _near, "a long, b long")
-    links = links.union(_verified(near, texts, levels))
-    parts = stored(components(links), "components")
+    # What is still apart although it shares a key: first each with the closest, then all that is left.
+    for closest in (True, False):
+        placed = shared.join(parts, "node", "left").select("key", "node", "n", F.coalesce("component", "node").alias("part"))
+        apart = placed.groupBy("key").agg(
+            F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("sets"),
+            F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("members"),
+        ).where("low < high")
+        # Near copies share many keys; one of those that the very same sets share is enough.
+        apart = apart.groupBy("sets", "members").agg(F.min("key").alias("key")).select("key")
+        near = placed.join(apart, "key").join(sketches, "node").repartition("key").sortWithinPartitions("key").mapInArrow(
+            partial(_near, closest=closest), "a long, b long")
+        more = _verified(near, texts, levels)
+        if not more.isEmpty():
+            links = links.union(more)
+            parts = stored(components(links), "components")
 
     placed = sets.join(parts, "node", "left").select("doc_id", "n", F.coalesce("component", "node").alias("part"))
     least = placed.where("part is not null").groupBy("part").agg(F.min("doc_id").alias("least"))

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes worked on at once.  A longer text makes a block of its own; texts are never cut.
-BLOCK = 2 << 20
+BLOCK = 1 << 20
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
