@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tidepool.llm.frames import table
-from tidepool.llm.textblocks import LOWER, by_block
+from tidepool.llm.textblocks import LOWER, blocks, by_block
 
 UNKNOWN = "und"
 # Trigrams are hashed to so many cells; the model has one number per cell and language.
@@ -134,6 +134,25 @@ def mixture(cells: np.ndarray, model: LanguageModel) -> np.ndarray:
     return out
 
 
+def _named(model: LanguageModel, data: np.ndarray, starts: np.ndarray) -> tuple[list, list, list]:
+    """The language of each text, its share, and all shares above 0."""
+    cells, good = trigrams(data, starts)
+    names, scores, shares_of = [], [], []
+    for i in range(len(starts) - 1):
+        at = slice(starts[i], starts[i + 1])
+        mine, raw = cells[at][good[at]], data[at]
+        plain = (LOWER[raw] >= 97) & (LOWER[raw] <= 122)
+        if not model.names or not (plain.any() or any(c.isalpha() for c in raw.tobytes().decode(errors="ignore"))):
+            names.append(UNKNOWN), scores.append(0.0), shares_of.append([])
+            continue
+        shares = mixture(mine, model) if len(mine) else model.prior
+        best = int(shares.argmax())
+        names.append(model.names[best])
+        scores.append(min(1.0, float(shares[best])))
+        shares_of.append([(model.names[j], float(shares[j])) for j in np.flatnonzero(shares)])
+    return names, scores, shares_of
+
+
 def identify(documents: DataFrame, model: LanguageModel, keep: tuple[Column, ...] = (), key: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, lang_pred, score, languages`` and the columns in ``keep`` for every row.
 
@@ -144,33 +163,23 @@ def identify(documents: DataFrame, model: LanguageModel, keep: tuple[Column, ...
     source = documents.select(F.col(key).alias("doc_id"), *keep, F.col(text).alias("text"))
     out = T.StructType([*source.drop("text").schema, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
                         T.StructField("languages", T.MapType(T.StringType(), T.DoubleType()))])
-    schema = to_arrow_schema(out)
 
     def predict(rows, data, starts):
-        cells, good = trigrams(data, starts)
-        names, scores, mixed = [], [], []
-        for i in range(len(starts) - 1):
-            at = slice(starts[i], starts[i + 1])
-            mine = cells[at][good[at]]
-            raw = data[at]
-            plain = (LOWER[raw] >= 97) & (LOWER[raw] <= 122)
-            if not model.names or not (plain.any() or any(c.isalpha() for c in raw.tobytes().decode(errors="ignore"))):
-                names.append(UNKNOWN), scores.append(0.0), mixed.append([])
-                continue
-            shares = mixture(mine, model) if len(mine) else model.prior
-            best = int(shares.argmax())
-            names.append(model.names[best])
-            scores.append(min(1.0, float(shares[best])))
-            mixed.append([(model.names[j], float(shares[j])) for j in np.flatnonzero(shares)])
-        return [*rows.columns, names, scores, mixed]
-
-    return source.mapInArrow(by_block(lambda: predict, schema), out)
+        return [*rows.columns, *_named(model, data, starts)]
+
+    return source.mapInArrow(by_block(lambda: predict, to_arrow_schema(out)), out)
 
 
 def known_language(documents: DataFrame) -> DataFrame:
     """The documents whose text is in a language that the labelled ones among them teach; others go."""
-    row = F.struct(*[documents[c] for c in documents.columns]).alias("row")
-    return identify(documents, learn(documents), keep=(row,)).where(F.col("lang_pred") != UNKNOWN).select("row.*")
+    model = learn(documents)
+
+    def known(batches):
+        for batch in batches:
+            names = [n for _, _, data, starts in blocks(batch.column("text")) for n in _named(model, data, starts)[0]]
+            yield batch.filter(pa.array([n != UNKNOWN for n in names], pa.bool_()))
+
+    return documents.mapInArrow(known, documents.schema)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
