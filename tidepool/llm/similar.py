@@ -7,8 +7,11 @@ leading shingle under further orders before their whole sets are compared.
 
 Documents with equal sets are one node, so copies meet once.  Where many near copies share a
 shingle, each is first compared with one of them only; what that leaves unconnected is then
-compared in full, after a filter that never drops a similar pair.  So the work follows the
-number of documents, not of pairs, and no link that matters to the result is left out.
+compared in full, after a filter that never drops a similar pair.  So groups are found without
+testing every pair inside them.
+
+Links are counted afterwards, when the groups are known: every set is compared with all others
+of its group, block by block, and only sums leave a task, never pairs.
 """
 
 from __future__ import annotations
@@ -34,6 +37,8 @@ CELLS = 1 << 20
 PARTS = 64
 # Comparisons with one node are spread over so many groups, so no node makes one large task.
 SPREAD = 16
+# Links are counted between blocks of about so many sets, with so many shingles in all.
+BLOCK_SETS, BLOCK_SHINGLES = 128, 1 << 20
 
 _WEIGHTS = np.random.default_rng(5).integers(1, 1 << 63, WORDS, dtype=np.uint64) | np.uint64(1)
 
@@ -310,15 +315,76 @@ def _verified(pairs: DataFrame, texts: _Texts, levels: np.ndarray) -> DataFrame:
     return stored(grouped.mapInArrow(by_block(lambda: _Compare(levels), schema), "a long, b long"), "similar")
 
 
-def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row.
+class _Links:
+    """For every set of two blocks, the number of documents in the other block that are similar to it.
 
-    Documents are linked when their sets of five-word shingles, A-Z taken as a-z, have a Jaccard
-    similarity of 0.8 or more; ``component_id`` is the smallest id that links lead to.  A text of
-    one to four words is one shingle.  Null, empty and blank texts have none and no links.  Rows
-    without an id come back with their size and without a component.  Other columns are ignored.
+    A block paired with itself counts its own sets.  Rows come sorted by pair of blocks.
     """
-    documents = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
+
+    def __init__(self):
+        self._pair, self._held = None, []
+
+    def _counted(self) -> tuple[list[int], list[int]]:
+        _, low, high = self._pair
+        ahead, other = ([x for x in self._held if x[0] == block] for block in (low, high))
+        if not ahead or not other:
+            return [], []
+        sizes, copies = (np.array([f(x) for x in other]) for f in (lambda x: len(x[3]), lambda x: x[2]))
+        shingles, which = np.unique(np.concatenate([x[3] for x in other]), return_inverse=True)
+        starts = np.cumsum(sizes) - sizes
+        links, back = [], np.zeros(len(other), np.int64)
+        for i, (_, _, own_copies, mine) in enumerate(ahead):
+            held = np.zeros(len(shingles) + 1, np.int32)
+            at = np.searchsorted(shingles, mine)
+            held[at[shingles[np.minimum(at, len(shingles) - 1)] == mine]] = 1
+            common = np.add.reduceat(held[which], starts)
+            similar = COMMON * common >= TOGETHER * (sizes + len(mine) - common)
+            if low == high:
+                similar[i] = False
+            links.append(int(copies[similar].sum()))
+            back[similar] += own_copies
+        nodes = [x[1] for x in ahead]
+        return (nodes, links) if low == high else (nodes + [x[1] for x in other], links + back.tolist())
+
+    def __call__(self, rows, data, starts):
+        nodes, links = [], []
+        columns = (rows.column(c).to_pylist() for c in ("component", "low", "high", "block", "node", "copies"))
+        for component, low, high, *row, mine in zip(*columns, shingle_sets(data, starts)):
+            if self._pair != (component, low, high):
+                for out, more in zip((nodes, links), self.finish()):
+                    out += more
+                self._pair = component, low, high
+            self._held.append((*row, mine))
+        return [nodes, links]
+
+    def finish(self):
+        out = self._counted() if self._held else ([], [])
+        self._held = []
+        return list(out)
+
+
+def _link_counts(sets: DataFrame, parts: DataFrame, texts: _Texts) -> DataFrame:
+    """``node, n_links``: how many other documents each document with this set is similar to."""
+    copies = stored(sets.where("node is not null and doc_id is not null").groupBy("node").agg(
+        F.count_distinct("doc_id").alias("copies"), F.first("n").alias("n")), "copies")
+    members = parts.join(copies, "node")
+    groups = members.groupBy("component").agg(F.count("*").alias("sets"), F.sum("copies").alias("all"), F.ceil(
+        F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    members = stored(members.join(groups, "component"), "members")
+    # Two linked sets are similar; in larger groups, some may not be.
+    two, more = members.where("sets = 2"), members.where("sets > 2")
+    paired = more.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")).select(
+        "component", "node", "copies", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    ).select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "copies")
+    pair = ["component", "low", "high"]
+    counted = paired.join(stored(texts.of(more), "group-texts"), "node").repartition(*pair).sortWithinPartitions(*pair).mapInArrow(
+        by_block(_Links, pa.schema([("node", pa.int64()), ("links", pa.int64())])), "node long, links long")
+    links = two.select("node", (F.col("all") - F.col("copies")).alias("links")).union(counted).groupBy("node").agg(F.sum("links").alias("links"))
+    return copies.join(links, "node", "left").select("node", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+
+
+def _groups(documents: DataFrame) -> tuple[DataFrame, DataFrame, _Texts]:
+    """Size and set of every row, the component of every linked set, and the texts of sets."""
     measured = stored(documents.mapInArrow(by_block(_Measure, SETS), "doc_id long, n long, node long, part int, counts binary"), "measured")
     sets = measured.where("part is null").select("doc_id", "n", "node")
     levels = _levels(measured)
@@ -357,17 +423,36 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
             links = links.union(more)
             parts = stored(components(links), "components")
 
-    placed = sets.join(parts, "node", "left").select("doc_id", "n", F.coalesce("component", "node").alias("part"))
+    return sets, parts, texts
+
+
+def _with_component(sets: DataFrame, parts: DataFrame) -> DataFrame:
+    placed = sets.join(parts, "node", "left").select("doc_id", "n", "node", F.coalesce("component", "node").alias("part"))
     least = placed.where("part is not null").groupBy("part").agg(F.min("doc_id").alias("least"))
     return placed.join(least, "part", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("least", "doc_id").alias("component_id"))
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("least", "doc_id").alias("component_id"), "node")
+
+
+def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``doc_id, n_shingles, component_id, n_links`` for every row.
+
+    Documents are linked when their sets of five-word shingles, A-Z taken as a-z, have a Jaccard
+    similarity of 0.8 or more; ``component_id`` is the smallest id that links lead to, and
+    ``n_links`` the number of other ids with a direct link.  A text of one to four words is one
+    shingle.  Null, empty and blank texts have none and no links.  Rows without an id come back
+    with their size and link to nothing.  Other columns are ignored.
+    """
+    sets, parts, texts = _groups(documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")))
+    return _with_component(sets, parts).join(_link_counts(sets, parts, texts), "node", "left").select(
+        "doc_id", "n_shingles", "component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("n_links", F.lit(0))).alias("n_links"))
 
 
 def one_of_each(documents: DataFrame) -> DataFrame:
     """The documents without near copies: of each group, the one with the smallest id stays."""
-    return without(documents, similar_documents(documents).where("doc_id != component_id").select("doc_id"))
+    sets, parts, _ = _groups(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
+    return without(documents, _with_component(sets, parts).where("doc_id != component_id").select("doc_id"))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with the group of near copies it belongs to."""
+    """Every document with the group of near copies it belongs to, and the number of its links."""
     return similar_documents(table(spark, folder, "documents"))
