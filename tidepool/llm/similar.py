@@ -39,6 +39,8 @@ PARTS = 64
 SPREAD = 16
 # Links are counted between blocks of about so many sets, with so many shingles in all.
 BLOCK_SETS, BLOCK_SHINGLES = 128, 1 << 20
+# Sketches with the same key are compared between blocks of about so many.
+BLOCK_SKETCHES = 1024
 
 _WEIGHTS = np.random.default_rng(5).integers(1, 1 << 63, WORDS, dtype=np.uint64) | np.uint64(1)
 
@@ -244,14 +246,30 @@ def _plausible(batches):
         yield pa.RecordBatch.from_arrays([batch.column(c).filter(pa.array(good, pa.bool_())) for c in ("a", "b")], schema=schema)
 
 
+def _block_pairs(rows: DataFrame) -> DataFrame:
+    """Every row once for each pair (``low``, ``high``) of blocks that its own ``block`` is in.
+
+    ``blocks`` is the number of blocks.  So any two rows meet, and no task holds more than two blocks at once.
+    """
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    other = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return other.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
+
+
+NEAR = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("choice", pa.int64()), ("differ", pa.int64())])
+
+
 def _near(batches, closest: bool):
     """Pairs from different components, both with the same key, whose sketches allow similarity.
 
-    With ``closest``, each node outside the largest component names only the one that differs least.
+    With ``closest``, each node outside the largest component names only the one that differs
+    least.  If a key has several blocks, it names one for each pair of them; of those with the
+    same ``choice``, the one that differs least counts.
     """
-    def found(rows: list[tuple]) -> set[tuple[int, int]]:
-        _, nodes, sizes, parts, raw = zip(*rows)
-        nodes, sizes, parts = np.array(nodes), np.array(sizes), np.array(parts)
+    def found(rows: list[tuple]) -> set[tuple[int, int, int, int]]:
+        keys, low, high, blocks, block, nodes, sizes, parts, raw = zip(*rows)
+        choose, across = closest and blocks[0] > 1, low[0] < high[0]
+        block, nodes, sizes, parts = np.array(block), np.array(nodes), np.array(sizes), np.array(parts)
         width = np.array([len(x) for x in raw])
         sketches = {w: (at := np.flatnonzero(width == w), np.frombuffer(b"".join(raw[i] for i in at), "<u8").reshape(len(at), -1))
                     for w in set(width.tolist())}
@@ -268,24 +286,26 @@ def _near(batches, closest: bool):
                 for at, other, narrow in others:
                     differ = _differences(other, _halved(mine) if narrow else mine)
                     good = (parts[at] != parts[i]) & _allowed(differ, sizes[at] + sizes[i])
+                    if across:
+                        good &= block[at] != block[i]
                     found += zip(differ[good].tolist(), nodes[at[good]].tolist(), main[at[good]].tolist())
                 if closest:
                     found = [min(found)] if found else []
-                pairs.update((int(nodes[i]), j) for _, j, of_main in found if closest or of_main or nodes[i] < j)
+                pairs.update((int(nodes[i]), j, keys[0] if choose else j, differ if choose else 0)
+                             for differ, j, of_main in found if closest or of_main or nodes[i] < j)
         return pairs
 
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
     now, held, told = None, [], set()
     for batch in batches:
-        for row in zip(*(batch.column(c).to_pylist() for c in ("key", "node", "n", "part", "sketch"))):
-            if row[0] != now and held:
+        for row in zip(*(batch.column(c).to_pylist() for c in ("key", "low", "high", "blocks", "block", "node", "n", "part", "sketch"))):
+            if row[:3] != now and held:
                 told |= found(held)
                 held = []
-            now = row[0]
+            now = row[:3]
             held.append(row)
     if held:
         told |= found(held)
-    yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in told], pa.int64()) for i in (0, 1)], schema=schema)
+    yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in told], pa.int64()) for i in range(4)], schema=NEAR)
 
 
 class _Texts:
@@ -373,9 +393,7 @@ def _link_counts(sets: DataFrame, parts: DataFrame, texts: _Texts) -> DataFrame:
     members = stored(members.join(groups, "component"), "members")
     # Two linked sets are similar; in larger groups, some may not be.
     two, more = members.where("sets = 2"), members.where("sets > 2")
-    paired = more.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")).select(
-        "component", "node", "copies", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    ).select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "copies")
+    paired = _block_pairs(more.select("component", "node", "copies", "blocks"))
     pair = ["component", "low", "high"]
     counted = paired.join(stored(texts.of(more), "group-texts"), "node").repartition(*pair).sortWithinPartitions(*pair).mapInArrow(
         by_block(_Links, pa.schema([("node", pa.int64()), ("links", pa.int64())])), "node long, links long")
@@ -415,9 +433,12 @@ def _groups(documents: DataFrame) -> tuple[DataFrame, DataFrame, _Texts]:
             F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("members"),
         ).where("low < high")
         # Near copies share many keys; one of those that the very same sets share is enough.
-        apart = apart.groupBy("sets", "members").agg(F.min("key").alias("key")).select("key")
-        near = placed.join(apart, "key").join(sketches, "node").repartition("key").sortWithinPartitions("key").mapInArrow(
-            partial(_near, closest=closest), "a long, b long")
+        apart = apart.groupBy("sets", "members").agg(F.min("key").alias("key")).select(
+            "key", F.ceil(F.col("sets") / BLOCK_SKETCHES).cast("int").alias("blocks"))
+        pair = ["key", "low", "high"]
+        near = _block_pairs(placed.join(apart, "key")).join(sketches, "node").repartition(*pair).sortWithinPartitions(*pair).mapInArrow(
+            partial(_near, closest=closest), "a long, b long, choice long, differ long")
+        near = near.groupBy("a", "choice").agg(F.min(F.struct("differ", "b")).alias("least")).select("a", "least.b")
         more = _verified(near, texts, levels)
         if not more.isEmpty():
             links = links.union(more)
