@@ -98,6 +98,19 @@ PAGE = """<!doctype html><html><head><title>T</title><script>if (1 < 2) "</p>"</
 <section id="comments"><p>I liked it, thank you for the article.</p></section><footer>2026</footer></body></html>"""
 
 
+@pytest.mark.parametrize("hidden", [
+    "<datalist id=x><option>One<option value='</datalist>'>Two</datalist>",
+    "<datalist><option value=a><option>One</option><option><b>Two</b></datalist>",
+    "<div><option>One <div>Two</div> Three</div>",
+    "<select><option>One<option>Two</select>",
+    "<svg/>", '<svg class="a=b" />', "<math hidden/>", "<svg href=a/><text>One</text></svg>", "<svg><text>One</text></svg>",
+])
+def test_hidden_elements_end_where_they_should(hidden):
+    page = f"<body><p>Before</p>{hidden}<p>After</p>%s</body>"
+    for later in ("", "<select><option>Three</option></select><svg></svg><math></math>"):
+        assert [text for _, text, _ in page_text.blocks(page % later)] == ["Before", "After"]
+
+
 def test_article_of_pages(spark, sf001):
     pages = spark.read.parquet(f"{sf001}/pages.parquet")
     model = page_text.fit(pages)

@@ -42,6 +42,8 @@ _HIDDEN, _BLOCKS, _VOID, _AROUND, _ARTICLE = (frozenset(x.split()) for x in (HID
 _PIECE = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|[^<]+|<""", re.S)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _PARTS = re.compile(r"[a-z0-9]+")
+# The end of a tag without content; a slash that ends an unquoted value is part of the value.
+_UNQUOTED = re.compile(r"""=\s*[^\s"']*$""")
 
 PATHS, WORDS, MEASURES = 32, 32, 6
 INPUTS, HIDDEN_UNITS = PATHS + WORDS + MEASURES, 12
@@ -49,6 +51,27 @@ INPUTS, HIDDEN_UNITS = PATHS + WORDS + MEASURES, 12
 MOST_PAGES, EPOCHS, RATE = 600, 10, 0.01
 
 
+def _option_end(page: str, at: int, around: set[str]) -> int:
+    """Where an option ends: it needs no end tag before the next one or at the end of an element around it."""
+    inside: list[str] = []
+    while at < len(page):
+        m = _PIECE.match(page, at)
+        name = (m[2] or "").lower()
+        if m[1]:
+            if name == "option":
+                return m.end()
+            if name in inside:
+                inside.remove(name)
+            elif name in around:
+                return at
+        elif name in ("option", "optgroup", "hr"):
+            return at
+        elif name:
+            inside.append(name)
+        at = m.end()
+    return at
+
+
 def blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
     """The blocks of a page in order: tag path with names, text, and the share of it inside links.
 
@@ -90,6 +113,11 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
                     del path[i:]
                     break
             continue
+        if name in ("svg", "math") and m[3].endswith("/") and not _UNQUOTED.search(m[3]):
+            continue
+        if name == "option":
+            at = _option_end(page, at, {"datalist", "select", "optgroup", *(n for n, _ in path)})
+            continue
         if name in _HIDDEN:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
             if name != "head" or end:
