@@ -55,6 +55,13 @@ def test_utf8_repair_matches_replacement_decoding(spark):
 
 # Payloads and their typed (id, year, rating, duration); None marks an invalid record.
 PAYLOADS = [
+    # Texts that close the list or object they are parsed in.
+    ('{"id":1}],"x":[{}', None),
+    ('{"id":1,"year":2001}],"__payloads":[{"id":2,"year":2002}', None),
+    ('{"id":4}],"__end":1} junk', None),
+    ('{"__mark":"a"},{"id":1},{"__mark":"a"}],"x":[{}', None),
+    ('{"id":1}],"__payloads":[{"__mark":"a"},{"id":2},{"__mark":"a"}],"x":[{}', None),
+    ('{"id":1,"__mark":[2]}', (1, None, None, None)),
     ('{"id":1} x', None),
     ('{"id":1}{"id":2}', None),
     ('{"id":1},{"id":2}', None),
@@ -111,6 +118,9 @@ def test_partial_records_keep_good_fields(spark):
         ('{"id":1,"name":["Irri"]}', (1, '["Irri"]')),
         ('{"id":1,"name":"  Jos\\u00e9 "}', (1, "  José ")),
         ('{"id":"1","name":"x"}', None),
+        ('{"id":1,"name":"x"}],"x":[{}', None),
+        ('{"id":1}],"__payloads":[{"id":2,"name":"y"}', None),
+        ('{"id":4,"name":"x"}],"__end":1} junk', None),
         ('{"id":1,"name":null}', (1, None)),
         ('{ "id" : 2 , "name" : "a b" }', (2, "a b")),
     ],

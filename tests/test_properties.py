@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from compare import diff
 from staging import record, write_batch
-from tidepool.plans.ratings import names_of, rating_name_pairs, ratings_of
+from tidepool.plans.ratings import names_of, ratings_of
 from tidepool.plans.words import batch_word_counts_of, running_word_counts_of
 from tidepool.sources.topics import read_topic_log, stream_topic_log
 from tidepool.streaming.jobs import rating_name_join_job, running_word_counts_job
@@ -72,7 +72,7 @@ def test_join_pairs_do_not_depend_on_batches(spark, tmp_path_factory, seed, part
     run_to_end(rating_name_join_job(stream_topic_log(spark, log, max_files_per_trigger=1), str(tmp / "ck"), out,
                                     views=(f"r{seed}", f"m{seed}"), available_now=True))
     feed = read_topic_log(spark, log)
-    pairs = rating_name_pairs(ratings_of(feed, keep=["partition", "offset"]), names_of(feed))
+    pairs = ratings_of(feed, keep=["partition", "offset"]).join(names_of(feed), "id")
     want = pairs.select("id", "name", "year", "rating").collect()
     emitted = os.path.isdir(out) and any(n.startswith(BATCH_ID) for n in os.listdir(out))
     got = spark.read.parquet(out).select("id", "name", "year", "rating").collect() if emitted else []

@@ -280,10 +280,19 @@ def test_preview_prints_the_top_words_of_each_interval(spark, tmp_path, capfd):
     log = str(tmp_path / "log")
     write_batch(log, 0, lines_batch(0) + lines_batch(1))
     run_to_end(batch_preview_job(stream_topic_log(spark, log), str(tmp_path / "ck"), n=1, available_now=True))
-    rows = [[c.strip() for c in line.split("|")[2:4]] for line in capfd.readouterr().out.splitlines() if line.startswith("|20")]
+    rows = [line.split("\t")[1:] for line in capfd.readouterr().out.splitlines() if line.startswith("20")]
     assert rows == [["a", "2"], ["b", "1"]]
 
 
+def test_preview_of_many_intervals_comes_in_parts(spark, monkeypatch, capfd):
+    from tidepool.streaming import jobs
+
+    monkeypatch.setattr(jobs, "PREVIEW_INTERVALS", 7)
+    counts = spark.range(150).selectExpr("timestamp_seconds(5 * (id div 3)) AS batch_start", "'w' || id % 3 AS word", "id % 3 AS n")
+    jobs.show_top_words(counts, 2)
+    assert [line.split("\t")[1:] for line in capfd.readouterr().out.splitlines() if line.startswith("1970")] == [["w2", "2"], ["w1", "1"]] * 50
+
+
 def test_state_width_is_set_for_the_query_only(spark, tmp_path):
     log, ck, out = str(tmp_path / "log"), str(tmp_path / "ck"), str(tmp_path / "out")
     write_batch(log, 0, lines_batch(0))

@@ -34,6 +34,9 @@ from tidepool.plans.words import batch_word_counts_of, running_word_counts_of, w
 from tidepool.schemas import RATING
 from tidepool.streaming.sinks import BATCH_ID, for_each_batch, replace_batch, to_console, to_table, to_topic
 
+# A preview brings the words of about so many intervals to the driver at once.
+PREVIEW_INTERVALS = 10_000
+
 
 def _snapshots(
     result: DataFrame,
@@ -224,9 +227,18 @@ def batch_word_counts_job(
 
 
 def show_top_words(counts: DataFrame, n: int) -> None:
-    """Print the ``n`` most frequent words of each interval."""
-    top = top_n(counts, n, word_order(), by=["batch_start"]).orderBy("batch_start", "rank").select("batch_start", "word", "n")
-    top.show(n * max(1, top.select("batch_start").distinct().count()), truncate=False)
+    """Print the ``n`` most frequent words of each interval, one word a line.
+
+    The driver holds the rows of one partition at a time, of about PREVIEW_INTERVALS intervals.
+    """
+    top = top_n(counts, n, word_order(), by=["batch_start"]).select("batch_start", "rank", "word", "n").persist()
+    try:
+        parts = 1 + top.where("rank = 1").count() // PREVIEW_INTERVALS
+        ordered = top.repartitionByRange(parts, "batch_start").sortWithinPartitions("batch_start", "rank")
+        for r in ordered.withColumn("batch_start", F.col("batch_start").cast("string")).toLocalIterator():
+            print(f"{r.batch_start}\t{r.word}\t{r.n}")
+    finally:
+        top.unpersist()
 
 
 def batch_preview_job(
