@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,14 +19,14 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared state folder and read back.
+def stored(df: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """``df`` written once to the shared state folder, in folders for each value of ``by``, and read back.
 
     Cuts the lineage: later steps read the files instead of repeating the work, and a lost
     executor costs only its own tasks.
     """
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
