@@ -20,7 +20,7 @@ from tidepool.llm.frames import stored, table
 
 BITS_A_ROW = 8
 # The filter of a slice is broadcast: 128 MB at most.
-MOST_BITS = 1 << 30
+LEAST_BITS, MOST_BITS = 1 << 16, 1 << 30
 
 
 def _bit(bits: int) -> Column:
@@ -52,7 +52,7 @@ def exact_copies(documents: DataFrame, key: str = "doc_id", text: str = "text",
     Other columns are ignored.
     """
     count = documents.count()
-    bits = 1 << 16
+    bits = LEAST_BITS
     while bits < min(BITS_A_ROW * count, MOST_BITS):
         bits *= 2
     slices = -(-BITS_A_ROW * count // bits) or 1

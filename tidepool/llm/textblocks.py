@@ -119,13 +119,14 @@ class PrefixHash:
         return (self._sums[end] - self._sums[start]) * self._down[start]
 
 
-def word_bounds(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_bounds(data: np.ndarray, starts: np.ndarray, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word between white space, and the first word of each text.
 
-    The last has one entry more than there are texts.
+    The last has one entry more than there are texts.  ``between`` tells for every byte value
+    whether it parts words.
     """
     gap = np.ones(len(data) + 2, bool)
-    gap[1:-1] = SPACE[data]
+    gap[1:-1] = between[data]
     first = ~gap[1:-1] & gap[:-2]
     last = ~gap[1:-1] & gap[2:]
     inner = starts[1:-1][(starts[1:-1] > 0) & (starts[1:-1] < len(data))]
