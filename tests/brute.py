@@ -451,3 +451,70 @@ def ratings_with_name_at_time(folder):
             known = [n for (t, *_), n in names.get(p["id"], []) if t <= r["timestamp"]]
             out.append((r["partition"], r["offset"], p["id"], known[-1] if known else None, p["year"], p["rating"]))
     return out
+
+
+def _utc(ts):
+    return ts.astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+
+def name_history(folder):
+    out = []
+    for i, named in _named(folder).items():
+        last = {t: name for (t, *_), name in named}
+        now, since = None, None
+        for t, name in [*sorted(last.items()), (None, None)]:
+            if name != now or t is None:
+                if now is not None:
+                    out.append((i, now, _utc(since), t and _utc(t)))
+                now, since = name, t
+    return out
+
+
+def unnamed_ratings(folder):
+    hour, log, named = dt.timedelta(hours=1), read_log(folder, "feed_log"), {}
+    for i, rows in _named(folder).items():
+        named[i] = min((t for (t, *_), name in rows if name is not None), default=None)
+    end, out = max((r["timestamp"] for r in log), default=None), []
+    for r in log:
+        p = parse(r["text"], RATING) if r["topic"] == "test" and r["timestampType"] != -1 else None
+        if p and p["id"] is not None and r["timestamp"] + hour < end:
+            at = named.get(p["id"])
+            if at is None or at > r["timestamp"] + hour:
+                out.append((r["partition"], r["offset"], p["id"], p["year"], p["rating"], _utc(r["timestamp"])))
+    return out
+
+
+def rating_quartiles_by_year(folder):
+    by = defaultdict(list)
+    for _, _, _, year, rating, _ in rating_records(folder):
+        if rating is not None:
+            by[year].append(rating)
+    return [(y, len(v), *(sorted(v)[-(-len(v) * q // 4) - 1] for q in (1, 2, 3))) for y, v in by.items()]
+
+
+def shifts_of(minutes):
+    """(direction, start, detected, end) of the shifts in a list of (minute, records)."""
+    counts = Counter(dict(minutes))
+    span = range(min(counts), max(counts) + 1)
+    total, out = sum(counts.values()), []
+    for way in ("rise", "fall"):
+        at, run = 0, []
+        for m in [*span, None]:
+            # In units of the mean over twice the number of minutes.
+            more = 0 if m is None else 2 * len(span) * counts[m]
+            at = 0 if m is None else max(0, at + (more - 3 * total if way == "rise" else total - more))
+            if at:
+                run.append((m, at))
+            elif run:
+                if found := [x for x, s in run if s > 10 * total]:
+                    out.append((way, run[0][0], found[0], max(run, key=lambda x: (x[1], -x[0]))[0]))
+                run = []
+    return out
+
+
+def rate_shifts(folder):
+    by = defaultdict(Counter)
+    for r in read_log(folder, "text_log"):
+        if r["topic"] in ("lines", "chat"):
+            by[r["topic"]][(r["timestamp"] - EPOCH) // dt.timedelta(minutes=1)] += 1
+    return [(t, way, *(dt.datetime(1970, 1, 1) + dt.timedelta(minutes=m) for m in ms)) for t, c in by.items() for way, *ms in shifts_of(c.items())]

@@ -3,10 +3,10 @@
 import pytest
 
 from staging import record, write_batch
-from tidepool.plans import positions, ratings, records, recovery, reports, sinks, words
+from tidepool.plans import positions, ratings, records, recovery, reports, sinks, trends, words
 from tidepool.schemas import ENVELOPE, GROUP_COMMITS, LINE
 
-MODULES = (positions, ratings, records, recovery, reports, sinks, words)
+MODULES = (positions, ratings, records, recovery, reports, sinks, trends, words)
 JOBS = [
     f for m in MODULES for f in vars(m).values()
     if callable(f) and getattr(f, "__module__", "") == m.__name__ and not f.__name__.startswith("_")

@@ -7,7 +7,7 @@ import pytest
 
 import brute
 from compare import diff, duck_rows
-from tidepool.plans import positions, ratings, records, recovery, reports, sinks, words
+from tidepool.plans import positions, ratings, records, recovery, reports, sinks, trends, words
 
 SQL_CHECKED = {
     "payload_text": (records.payload_text, records.PAYLOAD_TEXT_SQL),
@@ -38,6 +38,10 @@ SQL_CHECKED = {
     "chat_sessions": (reports.chat_sessions, reports.CHAT_SESSIONS_SQL),
     "consumer_lag": (positions.consumer_lag, positions.CONSUMER_LAG_SQL),
     "group_start_positions": (positions.group_start_positions, positions.GROUP_START_POSITIONS_SQL),
+    "missing_offsets": (trends.missing_offsets, trends.MISSING_OFFSETS_SQL),
+    "active_chat_users": (trends.active_chat_users, trends.ACTIVE_CHAT_USERS_SQL),
+    "word_pairs": (trends.word_pairs, trends.WORD_PAIRS_SQL),
+    "last_hour_word_counts": (sinks.last_hour_word_counts, sinks.LAST_HOUR_WORD_COUNTS_SQL),
     "topic_landing": (sinks.topic_landing, sinks.TOPIC_LANDING_SQL),
     "topic_relay": (sinks.topic_relay, sinks.TOPIC_RELAY_SQL),
 }
@@ -65,6 +69,10 @@ BRUTE_CHECKED = {
     "retry_free_year_counts": reports.retry_free_year_counts,
     "rating_report": reports.rating_report,
     "ratings_with_name_at_time": reports.ratings_with_name_at_time,
+    "unnamed_ratings": sinks.unnamed_ratings,
+    "rate_shifts": trends.rate_shifts,
+    "rating_quartiles_by_year": trends.rating_quartiles_by_year,
+    "name_history": trends.name_history,
     "auto_commit_crash_recovery": recovery.auto_commit_crash_recovery,
 }
 

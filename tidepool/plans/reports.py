@@ -71,7 +71,7 @@ def retry_free_year_counts(spark: SparkSession, folder: str) -> DataFrame:
     return ordered_nulls_first(type_payload(once, RATING).groupBy("year").agg(F.count(F.lit(1)).alias("n")), "year")
 
 
-def _renames(feed: DataFrame) -> DataFrame:
+def renames(feed: DataFrame) -> DataFrame:
     """Every naming of an id with its time and place; a deletion names it null.
 
     A record without a value deletes the id that its key spells in decimal.
@@ -89,7 +89,7 @@ def rating_report(spark: SparkSession, folder: str) -> DataFrame:
     feed = log(spark, folder, "feed_log", FEED_TOPICS)
     rated = ratings_of(feed).where("id IS NOT NULL").groupBy("id").agg(
         F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating"), F.sum("duration").alias("total_duration"))
-    names = _renames(feed).groupBy("id").agg(F.max_by("name", F.struct("timestamp", "partition", "offset")).alias("name"))
+    names = renames(feed).groupBy("id").agg(F.max_by("name", F.struct("timestamp", "partition", "offset")).alias("name"))
     return rated.join(names, "id", "left").select("id", "name", "n_ratings", "avg_rating", "total_duration")
 
 
@@ -97,7 +97,7 @@ def ratings_with_name_at_time(spark: SparkSession, folder: str) -> DataFrame:
     """Every rating with the name its id had then, so that later renames do not rewrite it."""
     feed = log(spark, folder, "feed_log", FEED_TOPICS)
     ratings = ratings_of(feed, keep=["partition", "offset", "timestamp"])
-    named = _renames(feed).select("id", "timestamp", "partition", "offset", F.lit(0).alias("kind"), F.struct("name").alias("named"))
+    named = renames(feed).select("id", "timestamp", "partition", "offset", F.lit(0).alias("kind"), F.struct("name").alias("named"))
     rated = ratings.where("id IS NOT NULL").select("id", "timestamp", "partition", "offset", F.lit(1).alias("kind"), "year", "rating")
     line = named.unionByName(rated, allowMissingColumns=True).withColumn("cell", F.floor(F.unix_seconds("timestamp") / CELL_SECONDS))
     place = F.struct("timestamp", "kind", "partition", "offset")

@@ -18,8 +18,6 @@ from pyspark.sql import types as T
 from tidepool.operators.joins import hot_keys
 from tidepool.operators.offsets import from_offsets
 from tidepool.operators.ranking import top_n
-from tidepool.operators.records import type_payload
-from tidepool.operators.snapshots import running_totals, snapshots
 from tidepool.plans.ratings import delivered_rating_ids
 from tidepool.plans.common import (
     FEED_TOPICS,
@@ -27,34 +25,39 @@ from tidepool.plans.common import (
     RATING_TOPIC,
     RELAY_TOPIC,
     TEXT_TOPICS,
+    batch_sql,
     log,
     once_sql,
     ordered_nulls_first,
-    records,
     table,
+    tokens_sql,
     utf8_sql,
-    with_batch,
 )
 from tidepool.plans.words import TOP_WORDS, batch_word_counts_of, group_start_offsets, word_order
-from tidepool.schemas import ENVELOPE, ENVELOPE_COLUMNS, JOINED, RATING
+from tidepool.schemas import ENVELOPE, ENVELOPE_COLUMNS, JOINED
 from tidepool.session import run_folder
 from tidepool.sources.files import pinned_json, size_of
 from tidepool.sources.lines import read_line_table
 from tidepool.sources.topics import stream_topic_log
 from tidepool.streaming.jobs import (
+    UNNAMED,
     batch_word_counts_job,
-    interval_counts_job,
+    interval_changes_job,
     landing_job,
-    latest_counts,
+    last_hour_counts_job,
+    latest_changes,
     line_word_counts_job,
     quarantine_job,
     rating_name_join_job,
     relay_job,
     running_top_words_job,
     running_word_counts_job,
+    total_changes,
+    unnamed_ratings_job,
+    year_count_snapshots_job,
     year_counts_job,
 )
-from tidepool.streaming.sinks import BATCH_ID, latest_snapshot, run_to_end, stored_rows
+from tidepool.streaming.sinks import latest_snapshot, run_to_end, stored_rows
 
 
 # Files per micro-batch when a landed log is run through once: an available-now trigger
@@ -64,6 +67,8 @@ FILES_PER_BATCH = 1000
 # Bytes of a landed log for each part of the state.
 STATE_BYTES = 256 << 20
 
+WORD_COUNTS = "batch_start timestamp, word string, n long"
+
 
 def _landed(spark: SparkSession, folder: str, name: str, topics=None) -> DataFrame:
     """A landed log of ``folder`` as a stream, read in micro-batches of bounded size."""
@@ -258,27 +263,40 @@ def stream_group_top_words(spark: SparkSession, folder: str, group: str = "group
 def stream_word_count_updates(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Per 5-second batch of topic lines, the new running total of each word seen in it.
 
-    The stream keeps the counts of each batch in its state and emits only those that change.
+    The stream keeps the counts of each interval in its state and emits the totals they change.
     """
     run = run or run_folder(spark, "running_word_count_updates")
     counts = batch_word_counts_of(_landed(spark, folder, "text_log", LINES_TOPIC), LINES_TOPIC)
-    run_to_end(interval_counts_job(counts, f"{run}/checkpoint", f"{run}/counts", **_one_shot(spark, folder, "text_log")))
-    stored = stored_rows(spark, f"{run}/counts", f"batch_start timestamp, word string, n long, {BATCH_ID} long")
-    return running_totals(latest_counts(stored, ["batch_start", "word"]), ["word"]).select("batch_start", "word", "n")
+    run_to_end(interval_changes_job(counts, f"{run}/checkpoint", run, total_changes, **_one_shot(spark, folder, "text_log")))
+    return latest_changes(spark, run, WORD_COUNTS).select("batch_start", "word", "n")
 
 
-def stream_year_count_snapshots(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
-    """The complete year-count table as it stands after each 5-second batch of the feed.
+def last_hour_word_counts(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Word counts of the last hour over both text topics: per 5-second batch, each count that changed."""
+    run = run or run_folder(spark, "last_hour_word_counts")
+    source = _landed(spark, folder, "text_log", TEXT_TOPICS)
+    run_to_end(last_hour_counts_job(source, f"{run}/checkpoint", run, **_one_shot(spark, folder, "text_log")))
+    return latest_changes(spark, run, WORD_COUNTS).select("batch_start", "word", "n")
 
-    The stream keeps the counts of each batch in its state and emits only those that change;
-    the tables after each batch are summed from them.
-    """
+
+def stream_year_count_snapshots(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """The complete, ordered year-count table as it stands after each 5-second batch of the feed, as last emitted."""
     run = run or run_folder(spark, "year_count_snapshots")
-    feed = with_batch(records(_landed(spark, folder, "feed_log", FEED_TOPICS), ["value", "timestamp"]))
-    counts = type_payload(feed, RATING, keep=["batch_start"]).groupBy("batch_start", "year").agg(F.count(F.lit(1)).alias("n"))
-    run_to_end(interval_counts_job(counts, f"{run}/checkpoint", f"{run}/counts", **_one_shot(spark, folder, "feed_log")))
-    stored = stored_rows(spark, f"{run}/counts", f"batch_start timestamp, year int, n long, {BATCH_ID} long")
-    return snapshots(latest_counts(stored, ["batch_start", "year"]), ["year"]).orderBy("batch_start", F.col("year").asc_nulls_first())
+    source = _landed(spark, folder, "feed_log", FEED_TOPICS)
+    run_to_end(year_count_snapshots_job(source, f"{run}/checkpoint", f"{run}/snapshots", **_one_shot(spark, folder, "feed_log")))
+    return latest_snapshot(spark, f"{run}/snapshots", "batch_start timestamp, year int, n long").orderBy(
+        "batch_start", F.col("year").asc_nulls_first())
+
+
+def unnamed_ratings(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Ratings whose id had no name an hour later: those emitted live, and those decided by the end of the log."""
+    run, wait = run or run_folder(spark, "unnamed_ratings"), "1 HOUR"
+    source = _landed(spark, folder, "feed_log", FEED_TOPICS)
+    run_to_end(unnamed_ratings_job(source, f"{run}/checkpoint", run, wait, **_one_shot(spark, folder, "feed_log")))
+    # The log has ended, so the time of its latest record, of whatever topic, decides the rest.
+    end = log(spark, folder, "feed_log").agg(F.max("timestamp").alias("end"))
+    left = latest_snapshot(spark, f"{run}/waiting", UNNAMED).join(F.broadcast(end)).where(F.col("timestamp") + F.expr(f"INTERVAL {wait}") < F.col("end"))
+    return stored_rows(spark, f"{run}/unnamed", UNNAMED).union(left.drop("end"))
 
 
 # Reference SQL (DuckDB) of the jobs above.
@@ -296,3 +314,10 @@ SELECT topic AS source_topic, "partition" AS source_partition, "offset" AS sourc
        {utf8_sql("key")} AS key, {utf8_sql("value")} AS value
 FROM {once_sql("feed_log", "topic IN ('test', 'topic1')")}
 """
+
+LAST_HOUR_WORD_COUNTS_SQL = f"""
+WITH r AS (SELECT {batch_sql('"timestamp"')} AS b, {utf8_sql("value")} AS text FROM {once_sql("text_log", "topic IN ('lines', 'chat')")}),
+c AS (SELECT b, word, count(*) AS n FROM (SELECT b, unnest({tokens_sql("text")}) AS word FROM r) GROUP BY ALL),
+s AS (SELECT b, word, sum(n) AS n FROM (SELECT * FROM c UNION ALL SELECT b + INTERVAL 1 HOUR, word, -n FROM c) GROUP BY ALL HAVING sum(n) <> 0)
+SELECT b AS batch_start, word, CAST(sum(n) OVER (PARTITION BY word ORDER BY b) AS BIGINT) AS n FROM s WHERE b <= (SELECT max(b) FROM r)
+"""

@@ -12,18 +12,19 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tidepool.functions.text import utf8_text
+from tidepool.functions.text import space_tokens, utf8_text
 from tidepool.operators.joins import copy_to_parts, hot_key_table, split_hot_rows
 from tidepool.operators.offsets import offset_ranges
 from tidepool.operators.ranking import top_n
-from tidepool.operators.records import route, type_payload
+from tidepool.operators.records import decode_payload, route, type_payload
+from tidepool.operators.snapshots import running_totals, snapshots
 from tidepool.operators.words import word_counts
-from tidepool.plans.common import FEED_TOPICS, LINES_TOPIC, NAME_TOPIC, RATING_TOPIC, TEXT_TOPICS, records
+from tidepool.plans.common import FEED_TOPICS, LINES_TOPIC, NAME_TOPIC, RATING_TOPIC, TEXT_TOPICS, records, with_batch
 from tidepool.plans.ratings import (
     RATING_NAME_JOIN_SQL,
     YEAR_COUNT_SQL,
@@ -31,12 +32,17 @@ from tidepool.plans.ratings import (
     ratings_of,
 )
 from tidepool.plans.words import batch_word_counts_of, running_word_counts_of, word_order
-from tidepool.schemas import RATING
-from tidepool.streaming.sinks import BATCH_ID, for_each_batch, replace_batch, to_console, to_table, to_topic
+from tidepool.schemas import NAME, RATING
+from tidepool.streaming.sinks import BATCH_ID, for_each_batch, replace_batch, stored_rows, to_console, to_table, to_topic
 
 # A preview brings the words of about so many intervals to the driver at once.
 PREVIEW_INTERVALS = 10_000
 
+HOUR_SECONDS = 3600
+
+# A rating whose id has no name.
+UNNAMED = "partition int, offset long, id int, year int, rating double, timestamp timestamp"
+
 
 def _snapshots(
     result: DataFrame,
@@ -58,7 +64,14 @@ def _snapshots(
         raise ValueError("give a snapshot path or console=True")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        replace_batch(shape(batch) if shape else batch, batch_id, path)
+        if not shape:
+            return replace_batch(batch, batch_id, path)
+        # A shape may read the table several times.
+        batch = batch.persist()
+        try:
+            replace_batch(shape(batch), batch_id, path)
+        finally:
+            batch.unpersist()
 
     return for_each_batch(result, write, checkpoint, mode="complete", **trigger)
 
@@ -171,21 +184,128 @@ def rating_name_join_job(
     return for_each_batch(pairs, write, checkpoint, mode="append", **trigger)
 
 
-def interval_counts_job(counts: DataFrame, checkpoint: str, path: str, **trigger) -> StreamingQuery:
-    """Keep counts per 5-second interval in state and store the changed ones after every batch.
+def year_count_snapshots_job(source: DataFrame, checkpoint: str, path: str, topics=FEED_TOPICS, **trigger) -> StreamingQuery:
+    """After every batch, emit the complete, ordered year-count table as it stood after each 5-second interval.
+
+    Counts per interval and year are the query's state, and the table is summed from all of them.
+    """
+    typed = type_payload(with_batch(records(route(source, topics), ["value", "timestamp"])), RATING, keep=["batch_start"])
+    counts = typed.groupBy("batch_start", "year").agg(F.count(F.lit(1)).alias("n"))
+
+    def shape(batch: DataFrame) -> DataFrame:
+        return snapshots(batch, ["year"]).orderBy("batch_start", F.col("year").asc_nulls_first())
+
+    return _snapshots(counts, checkpoint, path, False, shape, False, **trigger)
+
+
+def interval_changes_job(
+    counts: DataFrame,
+    checkpoint: str,
+    path: str,
+    changes: Callable[[DataFrame, Column], DataFrame],
+    reach_seconds: int | None = None,
+    **trigger,
+) -> StreamingQuery:
+    """After every batch, emit what its records change in a result by 5-second intervals.
 
-    An interval may go on over several micro-batches; of the stored counts of one key, the one
-    from the last micro-batch holds (see ``latest_counts``).
+    ``counts`` are counts by ``batch_start`` and other columns, kept in the query's state.
+    ``changes(counts, since)`` makes the rows of the result from the interval ``since`` on, the
+    earliest one that the batch has records of, out of the counts of all intervals, or of those
+    from ``reach_seconds`` before it.  What was emitted from ``since`` on is thereby replaced (see
+    ``latest_changes``), so an interval may go on over several batches and records may be late.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        replace_batch(batch, batch_id, path)
+        spark = batch.sparkSession
+        replace_batch(batch, batch_id, f"{path}/counts")
+        stored = spark.read.schema(f"{', '.join(f'{n} {t}' for n, t in batch.dtypes)}, {BATCH_ID} long").parquet(f"{path}/counts")
+        first = stored.where(F.col(BATCH_ID) == batch_id).agg(F.unix_micros(F.min("batch_start"))).first()[0]
+        if first is None:
+            return
+        held = stored.where(F.col(BATCH_ID) <= batch_id)
+        if reach_seconds is not None:
+            held = held.where(F.col("batch_start") >= F.timestamp_micros(F.lit(first - reach_seconds * 1_000_000)))
+        since = F.timestamp_micros(F.lit(first))
+        latest = held.groupBy(*[c for c in counts.columns if c != "n"]).agg(F.max_by("n", BATCH_ID).alias("n"))
+        replace_batch(changes(latest, since).where(F.col("batch_start") >= since), batch_id, f"{path}/changes")
+        replace_batch(spark.range(1).select(since.alias("since")), batch_id, f"{path}/since")
 
     return for_each_batch(counts, write, checkpoint, mode="update", **trigger)
 
 
-def latest_counts(stored: DataFrame, keys: list[str]) -> DataFrame:
-    """The last stored count of each key."""
-    return stored.groupBy(*keys).agg(F.max_by("n", BATCH_ID).alias("n"))
+def latest_changes(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows that ``interval_changes_job`` emitted at ``path`` and that no later batch has replaced."""
+    since = stored_rows(spark, f"{path}/since", f"since timestamp, {BATCH_ID} long")
+    later = Window.orderBy(BATCH_ID).rowsBetween(1, Window.unboundedFollowing)
+    until = since.select(F.col(BATCH_ID).alias("__batch"), F.min("since").over(later).alias("__until"))
+    rows = stored_rows(spark, f"{path}/changes", f"{schema}, {BATCH_ID} long")
+    held = rows.join(F.broadcast(until), F.col(BATCH_ID) == F.col("__batch"))
+    return held.where("__until IS NULL OR batch_start < __until").drop(BATCH_ID, "__batch", "__until")
+
+
+def total_changes(counts: DataFrame, since: Column) -> DataFrame:
+    """The running total of each word in each interval from ``since`` on in which it occurs."""
+    earlier = counts.where(F.col("batch_start") < since).groupBy("word").agg(F.sum("n").alias("before"))
+    late = running_totals(counts.where(F.col("batch_start") >= since), ["word"]).join(earlier, "word", "left")
+    return late.select("batch_start", "word", (F.col("n") + F.coalesce("before", F.lit(0))).alias("n"))
+
+
+def last_hour_changes(counts: DataFrame, since: Column) -> DataFrame:
+    """Counts of the last hour wherever they differ from those one interval earlier.
+
+    A count is added when its interval comes and taken away when it is an hour old, so the hour
+    is never summed up anew.  Rows with a null word stand for records, and tell which interval is the last.
+    """
+    gone = F.col("batch_start") + F.expr(f"INTERVAL {HOUR_SECONDS} SECONDS")
+    last = F.broadcast(counts.agg(F.max("batch_start").alias("last")))
+    words = counts.where("word IS NOT NULL")
+    steps = words.union(words.select(gone, "word", -F.col("n"))).groupBy("batch_start", "word").agg(F.sum("n").alias("n")).where("n <> 0")
+    return running_totals(steps.join(last, F.col("batch_start") <= F.col("last")).drop("last"), ["word"])
+
+
+def last_hour_counts_job(source: DataFrame, checkpoint: str, path: str, topics=TEXT_TOPICS, **trigger) -> StreamingQuery:
+    """Word counts of the last hour, brought up to date with every 5-second interval: only changed ones are emitted."""
+    text = decode_payload(with_batch(records(route(source, topics), ["value", "timestamp"])), keep=["batch_start"])
+    words = text.select("batch_start", F.explode(F.concat(F.array(F.lit(None).cast("string")), space_tokens("text"))).alias("word"))
+    counts = words.groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("n"))
+    return interval_changes_job(counts, checkpoint, path, last_hour_changes, reach_seconds=HOUR_SECONDS, **trigger)
+
+
+def unnamed_ratings_job(source: DataFrame, checkpoint: str, path: str, wait: str = "1 HOUR", **trigger) -> StreamingQuery:
+    """Emit each rating whose id has no name ``wait`` after it, once that time is over.
+
+    Names are stamped by the broker, so their times never go back and tell how late it is;
+    ratings may come hours late, and one whose time is already over is decided at once.  A batch
+    adds when ids were named (``path/named``) and keeps the ratings that still wait
+    (``path/waiting``); those without a name are emitted to ``path/unnamed``.
+    """
+    recs = records(route(source, FEED_TOPICS), ["value", "timestamp", "timestampType"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, batch = batch.sparkSession, batch.persist()
+        try:
+            named = type_payload(route(batch, NAME_TOPIC), NAME, keep=["timestamp"])
+            replace_batch(named.groupBy("id").agg(F.min(F.when(F.col("name").isNotNull(), F.col("timestamp"))).alias("named_at"),
+                                                  F.max("timestamp").alias("seen_at")), batch_id, f"{path}/named")
+            rated = type_payload(route(batch, RATING_TOPIC).where("timestampType <> -1"), RATING, keep=["partition", "offset", "timestamp"])
+            rated = rated.where("id IS NOT NULL").select("partition", "offset", "id", "year", "rating", "timestamp")
+            before = stored_rows(spark, f"{path}/waiting", f"{UNNAMED}, {BATCH_ID} long").where(F.col(BATCH_ID) == batch_id - 1).drop(BATCH_ID)
+            names = stored_rows(spark, f"{path}/named", f"id int, named_at timestamp, seen_at timestamp, {BATCH_ID} long").where(F.col(BATCH_ID) <= batch_id)
+            open_ = still_unnamed(before.union(rated), names, wait)
+            now = names.agg(F.max("seen_at").alias("now"))
+            timed = open_.join(F.broadcast(now)).withColumn("over", F.coalesce(F.col("timestamp") + F.expr(f"INTERVAL {wait}") < F.col("now"), F.lit(False))).persist()
+            replace_batch(timed.where("over").drop("over", "now"), batch_id, f"{path}/unnamed")
+            replace_batch(timed.where("NOT over").drop("over", "now"), batch_id, f"{path}/waiting")
+            timed.unpersist()
+        finally:
+            batch.unpersist()
+
+    return for_each_batch(recs, write, checkpoint, **trigger)
+
+
+def still_unnamed(ratings: DataFrame, names: DataFrame, wait: str) -> DataFrame:
+    """The ratings whose id had no name up to ``wait`` after them; ``names`` may have several rows for an id."""
+    first = names.groupBy(F.col("id").alias("named_id")).agg(F.min("named_at").alias("named_at")).where("named_at IS NOT NULL")
+    return ratings.join(first, (F.col("id") == F.col("named_id")) & (F.col("named_at") <= F.col("timestamp") + F.expr(f"INTERVAL {wait}")), "left_anti")
 
 
 def batch_word_counts_job(
@@ -349,15 +469,18 @@ __all__ = [
     "batch_preview_job",
     "batch_word_counts_job",
     "planned_offset_ranges",
-    "interval_counts_job",
+    "interval_changes_job",
     "landing_job",
-    "latest_counts",
+    "last_hour_counts_job",
+    "latest_changes",
     "line_word_counts_job",
     "quarantine_job",
     "rating_name_join_job",
     "relay_job",
     "running_top_words_job",
     "running_word_counts_job",
+    "unnamed_ratings_job",
     "word_count_updates_job",
+    "year_count_snapshots_job",
     "year_counts_job",
 ]
