@@ -1,8 +1,9 @@
 """Phrases: words that stand together far more often than chance would put them there.
 
 A phrase is frequent only if every two neighbours in it are.  So a first reading counts words and
-pairs of neighbours, by hash, to make a filter of the frequent ones; a second reading counts the
-phrases that pass it, by their text.
+pairs of neighbours, by hash, to make a filter of the frequent ones; a second one counts the longer
+phrases that pass it.  The third reading, which needs the text itself, is left with little else
+than frequent phrases.
 
 The counts are then kept as two streams of sorted rows: in prefix order, where each phrase meets
 what it begins with, and in suffix order, where it meets what it ends with.  Both are merged in
@@ -37,7 +38,7 @@ BETWEEN[[0x20, 0x09]] = True
 BUCKET_BYTES = 1 << 25
 # A task passes its counts on when it holds so many.
 HELD = 1 << 22
-# The filter has 16 bits for each frequent word or pair, up to 16 MB; a fuller one passes more, never fewer.
+# A filter has 64 bits for each frequent phrase, up to 16 MB; a fuller one passes more, never fewer.
 LEAST_BITS, MOST_BITS = 1 << 16, 1 << 27
 
 _WEIGHTS = np.random.default_rng(17).integers(1, 1 << 63, LONGEST, dtype=np.uint64) | np.uint64(1)
@@ -98,15 +99,28 @@ def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 COUNTS = pa.schema([("bucket", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
 
 
-class _CountPairs:
-    """Counts words and pairs of neighbours by hash, packed by bucket: a bucket is a range of hashes."""
+class _CountHashes:
+    """Counts words and pairs of neighbours by hash, packed by bucket: a bucket is a range of hashes.
 
-    def __init__(self, bits: int):
-        self._bits, self._held = bits, []
+    With a filter of pairs, it counts longer phrases instead, if all pairs in them pass.
+    """
+
+    def __init__(self, bits: int, longest: int, passing: np.ndarray | None = None):
+        self._bits, self._longest, self._passing, self._held = bits, longest, passing, []
 
     def __call__(self, rows, data, starts):
         words = Words(rows.column("lang").to_pylist(), data, starts)
-        self._held += [words.phrases(1, np.arange(len(words.begin))), words.phrases(2, np.flatnonzero(words.ahead > 1))]
+        pairs = np.flatnonzero(words.ahead > 1)
+        if self._passing is None:
+            self._held += [words.phrases(1, np.arange(len(words.begin))), words.phrases(2, pairs)]
+        else:
+            at = pairs[_passes(self._passing, words.phrases(2, pairs))]
+            good = np.zeros(len(words.begin), bool)
+            good[at] = True
+            for size in range(3, self._longest + 1):
+                at = at[words.ahead[at] >= size]
+                at = at[good[at + size - 2]]
+                self._held.append(words.phrases(size, at))
         return self.finish() if sum(map(len, self._held)) > HELD else [[], [], []]
 
     def finish(self):
@@ -138,7 +152,7 @@ def _frequent(batches, least: int) -> Iterator[pa.RecordBatch]:
 def _filter(keys: DataFrame) -> np.ndarray:
     """One bit for each hash, as bytes; a power of two of them."""
     count, bits = keys.count(), LEAST_BITS
-    while bits < min(16 * count, MOST_BITS):
+    while bits < min(64 * count, MOST_BITS):
         bits *= 2
     at = F.pmod("key", F.lit(bits)) + 1
     rows = keys.groupBy((F.bitmap_bucket_number(at) - 1).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bitmap")).collect()
@@ -148,38 +162,34 @@ def _filter(keys: DataFrame) -> np.ndarray:
     return out.ravel()
 
 
+def _passes(passing: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    at = keys & np.uint64(8 * len(passing) - 1)
+    return (passing[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
 PHRASES = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
 
 
 class _CountPhrases:
-    """Counts the phrases in which all words and pairs pass the filter; the empty phrase counts all words."""
+    """Counts the phrases that pass the filter with all they begin with; the empty phrase counts all words."""
 
     def __init__(self, passing: np.ndarray, longest: int):
         self._passing, self._longest, self._held = passing, longest, []
 
-    def _passes(self, keys: np.ndarray) -> np.ndarray:
-        at = keys & np.uint64(8 * len(self._passing) - 1)
-        return (self._passing[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
     def __call__(self, rows, data, starts):
         languages = rows.column("lang").to_pylist()
         words = Words(languages, data, starts)
         held = np.bincount(words.language, minlength=len(languages))
         names = pa.array(languages, pa.string())
         self._held.append(pa.table([names, pa.array([""] * len(names), pa.string()), pa.array(held)], schema=PHRASES))
-        everywhere = np.arange(len(words.begin))
-        at = everywhere[self._passes(words.phrases(1, everywhere))]
-        pairs = np.zeros(len(everywhere) + 1, bool)
+        at = np.arange(len(words.begin))
         for size in range(1, self._longest + 1):
-            if size == 2:
-                at = np.flatnonzero(words.ahead > 1)
-                at = at[self._passes(words.phrases(2, at))]
-                pairs[at] = True
-            elif size > 2:  # one more pair behind the phrases that passed
-                at = at[(words.ahead[at] >= size) & pairs[np.minimum(at + size - 2, len(everywhere))]]
-            if not len(at):
-                continue
+            at = at[words.ahead[at] >= size]
             keys = words.phrases(size, at)
+            good = _passes(self._passing, keys)
+            at, keys = at[good], keys[good]
+            if not len(at):
+                break
             order = np.argsort(keys)
             first = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1]))
             one = at[order[first]]
@@ -204,9 +214,13 @@ def phrase_counts(documents: DataFrame, longest: int = LONGEST, least: int = LEA
     """``lang, phrase, n`` of every phrase of up to ``longest`` words that occurs ``least`` times, and of all words as the empty phrase."""
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = (size // BUCKET_BYTES).bit_length()
-    pairs = documents.mapInArrow(by_block(lambda: _CountPairs(bits), COUNTS), "bucket int, keys binary, counts binary")
-    frequent = stored(pairs.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(lambda x: _frequent(x, least), "key long"), "frequent-pairs")
-    passing = _filter(frequent)
+
+    def frequent(passing: np.ndarray | None = None) -> DataFrame:
+        hashes = documents.mapInArrow(by_block(lambda: _CountHashes(bits, longest, passing), COUNTS), "bucket int, keys binary, counts binary")
+        return stored(hashes.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(lambda x: _frequent(x, least), "key long"), "frequent")
+
+    pairs = frequent()
+    passing = _filter(pairs.union(frequent(_filter(pairs))))
     counted = documents.mapInArrow(by_block(lambda: _CountPhrases(passing, longest), PHRASES), "lang string, phrase string, n long")
     return stored(counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == "")), "phrase-counts")
 
