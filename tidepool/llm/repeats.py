@@ -8,6 +8,11 @@ Stretches that are equal as a whole are settled by their hash.  Of the others, t
 overlap meet by seed, and their suffixes are sorted: prefix hashes give the common beginning of
 any two suffixes by binary search, so a comparison in the merge sort takes a few steps however
 long the texts are.  Neighbours in that order with 50 equal bytes, checked byte by byte, repeat.
+
+A passage may stand in a third of all documents.  Of equal stretches that a task meets together
+only the first goes on to be compared, the others are known to repeat.  Where very many different
+stretches share a seed, as at the edges of such a passage, each of their strings is compared by
+itself, so they are spread over many tasks.
 """
 
 from __future__ import annotations
@@ -19,11 +24,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.frames import stored, table, without
+from tidepool.llm.frames import split_by_id, stored, table, without
 from tidepool.llm.textblocks import PrefixHash, by_block, mixed
 
 LENGTH = 50
 SEED = 16
+# Texts of so many bytes share a bucket, whose stretches one task compares at once.
+BUCKET_BYTES = 1 << 22
+# With more different stretches than this, a seed is split into strings.
+MOST_STRETCHES = 4096
+SPLIT = np.uint64(1 << 63)
 
 
 def stretches(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -151,9 +161,27 @@ PLACES = _schema("doc", "start", "size", "seed")
 TEXTS = _schema("seed", "doc", "start", "size", "bytes")
 
 
-def _settled(batches, buckets: int):
-    """Of stretches with the same seed: repeats of a whole one are removed, the first of each is compared further."""
+def _again(digest: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether an earlier document has the same digest here, and where the first one that has it is."""
+    order = np.lexsort((doc, digest))
+    new = np.append(True, digest[order][1:] != digest[order][:-1])[: len(order)]
+    first = np.empty(len(order), np.int64)
+    first[order] = order[np.flatnonzero(new)][np.cumsum(new) - 1]
+    return doc > doc[first], first
+
+
+def _settled(batches, buckets: int, most: int):
+    """Of stretches with the same seed: repeats of a whole one are removed, the first of each is compared further.
+
+    A seed of 0 says that a stretch is known to repeat; a seed with more than ``most`` stretches is marked to be split.
+    """
     for seed, digest, doc, start, size in unpacked(batches, "QQqii"):
+        known = seed == 0
+        places = packed((doc[known] % buckets).astype(np.int32), doc[known], start[known], size[known], seed[known])
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(places, PLACES.types)], schema=PLACES)
+        seed, digest, doc, start, size = (x[~known] for x in (seed, digest, doc, start, size))
+        if not len(seed):
+            continue
         order = np.lexsort((doc, digest, seed))
         seed, digest, doc, start, size = (x[order] for x in (seed, digest, doc, start, size))
         new_seed = np.append(True, seed[1:] != seed[:-1])
@@ -161,11 +189,11 @@ def _settled(batches, buckets: int):
         firsts = np.flatnonzero(new)
         least = np.repeat(doc[firsts], np.diff(np.append(firsts, len(doc))))
         at = np.flatnonzero(new_seed)
-        several = np.repeat((np.add.reduceat(new, at) > 1) & (np.minimum.reduceat(doc, at) < np.maximum.reduceat(doc, at)),
-                            np.diff(np.append(at, len(doc))))
+        stretches, sizes = np.add.reduceat(new.astype(np.int64), at), np.diff(np.append(at, len(doc)))
+        several = np.repeat((stretches > 1) & (np.minimum.reduceat(doc, at) < np.maximum.reduceat(doc, at)), sizes)
         removed = doc > least
         # A seed of 0 marks removal; the chance that a text has it is that of any one hash.
-        told = np.where(removed, np.uint64(0), seed)
+        told = np.where(removed, np.uint64(0), np.where(np.repeat(stretches > most, sizes), seed | SPLIT, seed))
         keep = removed | several
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(packed((doc[keep] % buckets).astype(np.int32), doc[keep], start[keep], size[keep], told[keep]), PLACES.types)],
@@ -175,6 +203,11 @@ def _settled(batches, buckets: int):
 def _compared(batches, buckets: int):
     """Sorts the suffixes of stretches with the same seed and removes what an earlier document has."""
     for seed, doc, start, size, data in unpacked(batches, "QqiiB"):
+        known = seed == 0
+        places = packed((doc[known] % buckets).astype(np.int32), doc[known], start[known], size[known], seed[known])
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(places, PLACES.types)], schema=PLACES)
+        data = data[np.repeat(~known, size)]
+        seed, doc, start, size = (x[~known] for x in (seed, doc, start, size))
         begin = np.cumsum(size, dtype=np.int64) - size
         order = np.argsort(seed, kind="stable")
         count = (size - LENGTH + 1)[order]
@@ -254,7 +287,10 @@ class _AtText:
 
 
 class _Cut(_AtText):
-    """The text of every stretch that is to be compared further, packed by seed."""
+    """The text of every stretch that is to be compared further, packed by seed.
+
+    Stretches whose seed is to be split become strings, each with its own hash for a seed.
+    """
 
     def __init__(self, buckets: int):
         super().__init__(removed=False)
@@ -266,7 +302,19 @@ class _Cut(_AtText):
             return [[]] * 6
         doc = np.repeat(np.array([f[0] for f in found], np.int64), [len(f[1]) for f in found])
         at, start, size, seed = (np.concatenate([f[k] for f in found]) for k in range(1, 5))
-        bucket = _bucket(seed, self._buckets)
+        split = seed >= SPLIT
+        if split.any():
+            count = size[split] - LENGTH + 1
+            within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            own, string = np.repeat(doc[split], count), np.repeat(at[split], count) + within
+            digest = PrefixHash(data)(string, string + LENGTH)
+            again, first = _again(digest, own)
+            for part in np.array_split(np.flatnonzero(again), 1 + again.sum() // 100_000):  # checks what the hashes say
+                again[part] = (data[string[part, None] + np.arange(LENGTH)] == data[string[first[part], None] + np.arange(LENGTH)]).all(1)
+            digest = np.where(again, np.uint64(0), (mixed(digest) >> np.uint64(16)) | np.uint64(1))
+            doc, at, start, size, seed = (np.concatenate([x[~split], y]) for x, y in (
+                (doc, own), (at, string), (start, np.repeat(start[split], count) + within), (size, np.full(len(own), LENGTH)), (seed, digest)))
+        bucket = np.where(seed == 0, (doc % self._buckets).astype(np.int32), _bucket(seed, self._buckets))
         order = np.argsort(bucket, kind="stable")
         bucket, seed, doc, at, start, size = (x[order] for x in (bucket, seed, doc, at, start, size))
         columns = packed(bucket, seed, doc, start.astype(np.int32), size.astype(np.int32))
@@ -303,25 +351,33 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
     A byte goes if a string of 50 bytes covers it that also starts in a document with a smaller
     id, in the texts as given.  ``spans`` are the removed runs of bytes (end exclusive), ``kept``
     the bytes left, which may begin or end inside a character.  A null text is empty.  Rows
-    without an id are left out; rows that repeat one never count as earlier than each other.
+    without an id are left out.  Rows that repeat an id and its text all lose the same bytes; where
+    one id has several texts, they stay whole and count as earlier than nothing.
     Other columns are ignored.
     """
-    spark = documents.sparkSession
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     documents = documents.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-
-    # Whole copies of an earlier text are all repeat; only the others need a search.
     same = ["n_bytes", "hash", "check"]
     facts = stored(documents.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.xxhash64("text").alias("hash"),
-                                    F.xxhash64(F.lit(1), "text").alias("check")).where(F.col("n_bytes") >= LENGTH), "texts")
+                                    F.xxhash64(F.lit(1), "text").alias("check")), "texts")
+    # An id with several texts does not tell which is earlier.
+    unclear = stored(facts.groupBy("doc_id").agg(F.min("hash").alias("least"), F.max("hash").alias("most")).where("least < most").select("doc_id"), "shared-ids")
+    facts = facts.where(F.col("n_bytes") >= LENGTH)
+    # Whole copies of an earlier text are all repeat; only the others need a search.
+    facts = facts.join(unclear, "doc_id", "left_anti")
     least = facts.groupBy(*same).agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1")
     copies = stored(facts.join(least, same).where("doc_id > least").select("doc_id", "n_bytes"), "copies")
-    single = without(documents, copies.select("doc_id"))
+    buckets = 1 + (facts.agg(F.sum("n_bytes")).first()[0] or 0) // BUCKET_BYTES
+    most = MOST_STRETCHES
+    single = without(documents, copies.select("doc_id").union(unclear))
+    whole = split_by_id(documents, unclear)[1].join(unclear, "doc_id", "left_semi")
 
     def post(rows, data, starts):
         which, a, b, seed, digest = stretches(data, starts)
         doc = rows.column("doc_id").to_numpy()[which]
-        return packed(_bucket(seed, buckets), seed, digest, doc, (a - starts[which]).astype(np.int32), (b - a).astype(np.int32))
+        again, _ = _again(digest, doc)
+        bucket = np.where(again, (doc % buckets).astype(np.int32), _bucket(seed, buckets))
+        seed = np.where(again, np.uint64(0), seed)
+        return packed(bucket, seed, digest, doc, (a - starts[which]).astype(np.int32), (b - a).astype(np.int32))
 
     def by_bucket(df: DataFrame) -> DataFrame:
         return df.repartition("bucket").sortWithinPartitions("bucket")
@@ -333,13 +389,14 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
         return both.repartition("bucket").sortWithinPartitions("bucket", F.col("doc_id").isNotNull())
 
     found = single.mapInArrow(by_block(lambda: post, FOUND), _ddl(FOUND))
-    places = stored(by_bucket(found).mapInArrow(lambda x: _settled(x, buckets), _ddl(PLACES)), "places")
+    places = stored(by_bucket(found).mapInArrow(lambda x: _settled(x, buckets, most), _ddl(PLACES)), "places")
     cut = at_texts(places).mapInArrow(by_block(lambda: _Cut(buckets), TEXTS), _ddl(TEXTS))
     more = stored(by_bucket(cut).mapInArrow(lambda x: _compared(x, buckets), _ddl(PLACES)), "more-places")
     kept = at_texts(places.union(more)).mapInArrow(
         by_block(_Remove, KEPT), "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
-    return kept.union(copies.select("doc_id", "n_bytes", F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("end"))),
-                                    F.lit(b"")))
+    span = "array<struct<start:bigint,end:bigint>>"
+    return kept.union(copies.select("doc_id", "n_bytes", F.array(F.struct(F.lit(0), F.col("n_bytes"))).cast(span), F.lit(b""))).union(
+        whole.select("doc_id", F.octet_length("text").cast("long"), F.array().cast(span), F.col("text").cast("binary")))
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
