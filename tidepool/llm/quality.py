@@ -22,8 +22,11 @@ from tidepool.llm.textblocks import by_block
 CHUNK, OVERLAP = 512, 64
 WIDTH, STRIDE = 8, 4
 FILTERS, HIDDEN = 32, 16
-# Training uses at most so many labelled texts, and so many chunks of each, spread over all of it.
-MOST_LABELLED, CHUNKS = 6000, 4
+# Training uses at most so many labelled texts.
+MOST_LABELLED = 6000
+# Texts are scored so many chunks at a time, however long they are.
+CHUNKS_AT_ONCE = 256
+# In every epoch, one chunk of each text.
 EPOCHS, BATCH, RATE = 12, 64, 0.004
 
 
@@ -49,20 +52,17 @@ class QualityModel:
     out: np.ndarray  # (HIDDEN + 1,)
 
 
-def chunks(data: np.ndarray, start: int, end: int, most: int | None = None) -> np.ndarray:
-    """The chunks of a text as rows of byte values, the last filled up with 256.
+def chunk_counts(sizes: np.ndarray) -> np.ndarray:
+    """How many chunks cover texts of these sizes; an empty text has one, too."""
+    return np.maximum(1, -(-(sizes - OVERLAP) // (CHUNK - OVERLAP)))
 
-    With ``most``, only so many, evenly spread.
-    """
-    size = end - start
-    count = max(1, -(-(size - OVERLAP) // (CHUNK - OVERLAP)))
-    at = np.arange(count) * (CHUNK - OVERLAP)
-    if most and count > most:
-        at = at[np.linspace(0, count - 1, most).astype(int)]
-    where = at[:, None] + np.arange(CHUNK)
+
+def chunks(data: np.ndarray, start: np.ndarray, end: np.ndarray, which: np.ndarray) -> np.ndarray:
+    """For each text its chunk number ``which`` as a row of byte values, filled up with 256."""
+    where = (start + which * (CHUNK - OVERLAP))[:, None] + np.arange(CHUNK)
     out = np.full(where.shape, 256, np.int16)
-    inside = where < size
-    out[inside] = data[start:end][where[inside]]
+    inside = where < end[:, None]
+    out[inside] = data[where[inside]]
     return out
 
 
@@ -82,15 +82,12 @@ def _pooled(model: QualityModel, rows: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def odds(model: QualityModel, rows: np.ndarray) -> np.ndarray:
     """The log-odds of good quality of each chunk."""
-    out = []
-    for part in range(0, len(rows), 256):
-        pooled, _, _ = _pooled(model, rows[part: part + 256])
-        out.append(np.maximum(pooled @ model.hidden, 0) @ model.out[:-1] + model.out[-1])
-    return np.concatenate(out)
+    pooled, _, _ = _pooled(model, rows)
+    return np.maximum(pooled @ model.hidden, 0) @ model.out[:-1] + model.out[-1]
 
 
 def train(texts: list[np.ndarray], good: np.ndarray, seed: int = 1) -> QualityModel:
-    """Fits the network to texts, given as chunks, with Adam; every text counts alike."""
+    """Fits the network to texts, given as chunks in random order, with Adam; every text counts alike."""
     rng = np.random.default_rng(seed)
     share = min(0.99, max(0.01, float(good.mean()) if len(good) else 0.5))
     model = QualityModel(
@@ -106,9 +103,8 @@ def train(texts: list[np.ndarray], good: np.ndarray, seed: int = 1) -> QualityMo
     for epoch in range(EPOCHS):
         order = rng.permutation(len(texts))
         for part in range(0, len(order), BATCH):
-            # One chunk of each text a time: over the epochs, all of them.
             picked = order[part: part + BATCH]
-            rows = np.stack([texts[i][rng.integers(len(texts[i]))] for i in picked])
+            rows = np.stack([texts[i][epoch % len(texts[i])] for i in picked])
             pooled, response, windows = _pooled(model, rows)
             inner = np.maximum(pooled @ model.hidden, 0)
             score = 1 / (1 + np.exp(-(inner @ model.out[:-1] + model.out[-1])))
@@ -128,11 +124,16 @@ def train(texts: list[np.ndarray], good: np.ndarray, seed: int = 1) -> QualityMo
 
 
 def fit(documents: DataFrame, labels: DataFrame) -> QualityModel:
-    """Trains on ``labels`` (doc_id, quality): a sample of at most MOST_LABELLED, with CHUNKS chunks of each text."""
+    """Trains on ``labels`` (doc_id, quality): a sample of at most MOST_LABELLED texts.
+
+    Each epoch needs one chunk of a text, drawn from all of its chunks.
+    """
     schema = pa.schema([("quality", pa.int32()), ("chunks", pa.binary())])
 
     def cut(rows, data, starts):
-        return [rows.column("quality"), [chunks(data, a, b, CHUNKS).tobytes() for a, b in zip(starts[:-1], starts[1:])]]
+        # By the text's own size, so that a repeated task draws the same.
+        drawn = [np.random.default_rng(n).permutation(n)[:EPOCHS] for n in chunk_counts(np.diff(starts))]
+        return [rows.column("quality"), [chunks(data, np.full(len(w), a), np.full(len(w), b), w).tobytes() for a, b, w in zip(starts[:-1], starts[1:], drawn)]]
 
     ids = sampled(labels.where("quality is not null").select("doc_id", F.col("quality").cast("int").alias("quality")), MOST_LABELLED)
     rows = documents.select("doc_id", "text").join(F.broadcast(ids), "doc_id").select("quality", "text").mapInArrow(
@@ -149,23 +150,15 @@ def quality(documents: DataFrame, model: QualityModel, keep: tuple[Column, ...]
     out = source.drop("text").withColumn("score", F.lit(0.0)).schema
 
     def score(rows, data, starts):
-        found = []
-        waiting, sizes = [], []
-
-        def done():
-            if waiting:
-                ends = np.cumsum(sizes)
-                sums = np.concatenate([[0], np.cumsum(odds(model, np.concatenate(waiting)), dtype=np.float64)])
-                found.append((sums[ends] - sums[ends - sizes]) / sizes)
-                waiting.clear(), sizes.clear()
-
-        for a, b in zip(starts[:-1].tolist(), starts[1:].tolist()):
-            waiting.append(chunks(data, a, b))
-            sizes.append(len(waiting[-1]))
-            if sum(sizes) >= 256:
-                done()
-        done()
-        return [*rows.columns, 1 / (1 + np.exp(-np.concatenate(found)))]
+        count = chunk_counts(np.diff(starts))
+        ends = np.cumsum(count)
+        sums = np.zeros(len(count))
+        for first in range(0, ends[-1], CHUNKS_AT_ONCE):
+            at = np.arange(first, min(first + CHUNKS_AT_ONCE, ends[-1]))
+            text = np.searchsorted(ends, at, "right")
+            found = odds(model, chunks(data, starts[text], starts[text + 1], at - ends[text] + count[text]))
+            sums += np.bincount(text, found, len(count))
+        return [*rows.columns, 1 / (1 + np.exp(-sums / count))]
 
     return source.mapInArrow(by_block(lambda: score, to_arrow_schema(out)), out)
 
