@@ -171,7 +171,10 @@ def identify(documents: DataFrame, model: LanguageModel, keep: tuple[Column, ...
 
 
 def known_language(documents: DataFrame) -> DataFrame:
-    """The documents whose text is in a language that the labelled ones among them teach; others go."""
+    """The documents that can be named a language; those without a letter go, and all if none is labelled.
+
+    A text in a language that no label names is taken for the most similar one, and stays.
+    """
     model = learn(documents)
 
     def known(batches):
