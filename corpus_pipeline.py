@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences, in five stages.
 
-Documents in no known language go, one document of each group of near copies stays, documents
+Documents without a letter go, as they are in no language, one document of each group of near copies stays, documents
 that repeat benchmark text go, secrets in the others are masked, and the texts are packed.
 Each stage reads what the one before it wrote.
 """
@@ -17,13 +17,16 @@ from tidepool.llm.language import known_language
 from tidepool.llm.packing import pack
 from tidepool.llm.secret_scan import redacted
 from tidepool.llm.similar import one_of_each
+from tidepool.session import bound_batches
 
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    bound_batches(spark)
     return known_language(docs)
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    bound_batches(spark)
     return one_of_each(docs)
 
 
@@ -36,6 +39,7 @@ def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    bound_batches(spark)
     return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 

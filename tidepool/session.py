@@ -26,6 +26,16 @@ DEFAULTS = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
+# What one batch of rows on its way to or from Python may hold.  By rows alone, as Spark counts
+# unless told, a batch of long texts takes gigabytes.
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+DEFAULTS[BATCH_BYTES] = str(8 << 20)
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Bounds the batches sent to Python in a session that was not built here."""
+    spark.conf.set(BATCH_BYTES, DEFAULTS[BATCH_BYTES])
+
 
 def build_session(master: str | None = None, app_name: str = "tidepool", conf: dict | None = None) -> SparkSession:
     """A session with the defaults above; ``conf`` overrides them."""
