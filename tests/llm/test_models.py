@@ -4,6 +4,7 @@ import html
 import math
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -111,6 +112,28 @@ def test_hidden_elements_end_where_they_should(hidden):
         assert [text for _, text, _ in page_text.blocks(page % later)] == ["Before", "After"]
 
 
+def test_quotes_inside_unquoted_values():
+    page = "<p data-x=o'brien>He said it's fine</p><p title = \"a > b\">Two</p><p title='>'>Three</p><p x=\">Four</p>"
+    assert [text for _, text, _ in page_text.blocks(page)] == ["He said it's fine", "Two", "Three", "Four"]
+
+
+@pytest.mark.parametrize("part", ["<a", "<!", "<a b='", "<p x='>'", "<head>", "<!-- >", "<div>a", "<option>"])
+def test_broken_pages_take_time_by_their_length(part):
+    start = time.process_time()
+    page_text.blocks(part * ((1 << 20) // len(part)))
+    page_text.blocks(part * ((1 << 18) // len(part)) + ">")
+    assert time.process_time() - start < 10
+
+
+def test_names_of_the_whole_page_say_nothing_about_its_parts(spark, sf001):
+    pages = spark.read.parquet(f"{sf001}/pages.parquet").orderBy("page_id").limit(60)
+    named = pages.withColumn("html", F.regexp_replace("html", "<body[^>]*>", '<body class="single-post no-sidebar comments-open">'))
+    assert named.where("html LIKE '%no-sidebar%'").count() == 60
+    model = page_text.fit(pages)
+    plain, other = ({r.page_id: r.text for r in page_text.main_text(p, model).collect()} for p in (pages, named))
+    assert plain == other and all(plain.values())
+
+
 def test_article_of_pages(spark, sf001):
     pages = spark.read.parquet(f"{sf001}/pages.parquet")
     model = page_text.fit(pages)

@@ -38,8 +38,14 @@ AROUND = ("ad ads advert advertisement aside banner breadcrumb breadcrumbs butto
 ARTICLE = "article content entry main post story text"
 
 _HIDDEN, _BLOCKS, _VOID, _AROUND, _ARTICLE = (frozenset(x.split()) for x in (HIDDEN, BLOCKS, VOID, AROUND, ARTICLE))
-# A comment, a declaration, a tag with quoted values, or text; a lone "<" is text.
-_PIECE = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|[^<]+|<""", re.S)
+# A comment, a declaration, a tag, or text; a lone "<" is text.  A quote opens a value only behind "=".
+_PIECE = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>|[^<]++|<""", re.S)
+# The same for pages in which a quote is never closed.
+_UNCLOSED = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|[^<]++|<""", re.S)
+# What is left behind the last ">": a comment without an end, or text.
+_REST = re.compile(r"<!--.*|((?:[^<]|<(?!!--))++)((?!))?", re.S)
+# Elements around a block that describe it, from the inside; pages nest deeper only by mistake.
+DEEPEST = 64
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _PARTS = re.compile(r"[a-z0-9]+")
 # The end of a tag without content; a slash that ends an unquoted value is part of the value.
@@ -51,11 +57,27 @@ INPUTS, HIDDEN_UNITS = PATHS + WORDS + MEASURES, 12
 MOST_PAGES, EPOCHS, RATE = 600, 10, 0.01
 
 
-def _option_end(page: str, at: int, around: set[str]) -> int:
+class _Pieces:
+    """Reads a page piece by piece, in time proportional to its length whatever it holds."""
+
+    def __init__(self, page: str):
+        self._page, self._last, self._pattern = page, page.rfind(">"), _PIECE
+
+    def at(self, at: int) -> re.Match:
+        if at > self._last:  # no tag can end here
+            return _REST.match(self._page, at)
+        m = self._pattern.match(self._page, at)
+        if m.end() == at + 1 and m[0] == "<" and self._pattern is _PIECE and self._page[at + 1: at + 3].lstrip("/")[:1].isalpha():
+            self._pattern = _UNCLOSED
+            m = self._pattern.match(self._page, at)
+        return m
+
+
+def _option_end(page: str, at: int, around: set[str], pieces: _Pieces) -> int:
     """Where an option ends: it needs no end tag before the next one or at the end of an element around it."""
     inside: list[str] = []
     while at < len(page):
-        m = _PIECE.match(page, at)
+        m = pieces.at(at)
         name = (m[2] or "").lower()
         if m[1]:
             if name == "option":
@@ -80,6 +102,7 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
     found: list[tuple[tuple[str, ...], str, float]] = []
     path: list[tuple[str, tuple[str, ...]]] = []  # element, with what names it
     held: list[str] = []
+    pieces, endless = _Pieces(page), set()
     linked = links = 0
     at = 0
 
@@ -88,16 +111,16 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
         if held:
             text = " ".join(html.unescape("".join(held)).split())
             if text:
-                found.append((tuple(n for _, names in path for n in names), text, linked / max(1, sum(map(len, held)))))
+                found.append((tuple(n for _, names in path[-DEEPEST:] for n in names), text, linked / max(1, sum(map(len, held)))))
             held.clear()
         linked = 0
 
     while at < len(page):
-        m = _PIECE.match(page, at)
+        m = pieces.at(at)
         at = m.end()
         name = m[2]
         if name is None:
-            if page[m.start()] != "<" or m.end() == m.start() + 1:
+            if page[m.start()] != "<" or m.end() == m.start() + 1 or m.re is _REST and m[1]:
                 held.append(m[0])
                 linked += len(m[0]) * (links > 0)
             continue
@@ -116,10 +139,12 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
         if name in ("svg", "math") and m[3].endswith("/") and not _UNQUOTED.search(m[3]):
             continue
         if name == "option":
-            at = _option_end(page, at, {"datalist", "select", "optgroup", *(n for n, _ in path)})
+            at = _option_end(page, at, {"datalist", "select", "optgroup", *(n for n, _ in path)}, pieces)
             continue
         if name in _HIDDEN:
-            end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
+            end = None if name in endless else re.compile(rf"</{re.escape(name)}\s*+>", re.I).search(page, at)
+            if not end:
+                endless.add(name)
             if name != "head" or end:
                 at = end.end() if end else len(page)
             continue
@@ -135,7 +160,7 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
         elif name == "a":
             links += 1
         if name not in _VOID and name in _BLOCKS:
-            names = [p for x in _NAMES.findall(m[3]) for p in _PARTS.findall("".join(x).lower())] if m[3] else []
+            names = [p for x in _NAMES.findall(m[3]) for p in _PARTS.findall("".join(x).lower())] if m[3] and name not in ("html", "body") else []
             path.append((name, (name, *names)))
     close()
     return found
