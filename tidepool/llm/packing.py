@@ -27,8 +27,8 @@ TIERS = (256, 512, 1024, 2048)
 END = 1
 # Tokens of one training step; a step holds sequences of one length.
 STEP = 1 << 15
-# Words whose tokens a worker remembers before it starts anew: about 150 MB.
-REMEMBERED = 1_000_000
+# Words whose tokens a worker remembers before it starts anew: about 40 MB.
+REMEMBERED = 250_000
 
 SCHEMA = "doc_id long, start long, tokens binary, doc_tokens long, sequence_id long, offset long, tier int, step_id long"
 

@@ -63,6 +63,8 @@ def by_block(make: Callable[[], Callable], schema: pa.Schema, text: str = "text"
                 yield table(f(rows.slice(first, last - first), data, starts))
         if hasattr(f, "finish"):
             yield table(f.finish())
+        # The worker waits for its next task without what this one needed.
+        pa.default_memory_pool().release_unused()
     return run
 
 
