@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.frames import hash_filter, let, lower_ascii, stored, table, without
+from tidepool.llm.frames import hash_filter, let, lower_ascii, stored, table, text_key, without
 
 # Words are runs of digits, letters and all characters beyond ASCII.
 GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -143,7 +143,8 @@ def _merged(hits: Column) -> Column:
 
 def without_contaminated(documents: DataFrame, benchmark: DataFrame, n: int = WINDOW, share: float = 0.05) -> DataFrame:
     """The documents, with all their columns, that do not repeat the benchmark; see ``contamination``."""
-    return without(documents, contamination(documents, benchmark, n, share).where("contaminated").select("doc_id"))
+    found = contamination(documents.select(text_key().alias("doc_id"), "text"), benchmark, n, share)
+    return without(documents, found.where("contaminated").select("doc_id"), text_key())
 
 
 def without_passages(documents: DataFrame, benchmark: DataFrame, n: int = WINDOW) -> DataFrame:

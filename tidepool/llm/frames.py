@@ -67,21 +67,28 @@ def hash_filter(df: DataFrame, column: str, count: int) -> Callable[[Column], Co
         F.element_at(words, F.shiftright(b, 6).cast("int") + 1), (b % 64).cast("int")) == 1)
 
 
-def split_by_id(documents: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+def text_key() -> Column:
+    """A checksum of the text: names what was found in it even where ids are null or repeat."""
+    return F.sha2("text", 256)
+
+
+def split_by_id(documents: DataFrame, ids: DataFrame, by: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """The documents that cannot be among ``ids``, and those that may be, which alone need a join.
 
-    ``ids`` has a column ``doc_id`` and is read twice, so it should be a stored table.
+    ``ids`` has a column ``doc_id`` and is read twice, so it should be a stored table.  With ``by``,
+    it holds values of that instead of the documents' own ids.
     """
-    may_be = hash_filter(ids.select(F.xxhash64("doc_id").alias("h")), "h", ids.count())(F.xxhash64("doc_id"))
+    own = F.xxhash64("doc_id" if by is None else by)
+    may_be = hash_filter(ids.select(F.xxhash64("doc_id").alias("h")), "h", ids.count())(own)
     return documents.where(~may_be), documents.where(may_be)
 
 
-def without(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not among ``ids``; only few texts are shuffled."""
+def without(documents: DataFrame, ids: DataFrame, by: Column | None = None) -> DataFrame:
+    """The documents whose ``doc_id`` (or ``by``) is not among ``ids``; only few texts are shuffled."""
     ids = stored(ids.distinct(), "left-out")
-    clear, other = split_by_id(documents, ids)
+    clear, other = split_by_id(documents, ids, by)
     ids = ids.withColumnRenamed("doc_id", "left_out_id")
-    return clear.union(other.join(ids, other["doc_id"] == ids["left_out_id"], "left_anti"))
+    return clear.union(other.join(ids, (other["doc_id"] if by is None else by) == ids["left_out_id"], "left_anti"))
 
 
 def sampled(ids: DataFrame, count: int) -> DataFrame:

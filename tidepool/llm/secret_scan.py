@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidepool.llm.frames import split_by_id, stored, table
+from tidepool.llm.frames import split_by_id, stored, table, text_key
 
 # Strong patterns: kind, pattern, the group that must have a least length, that length.
 BASE = (
@@ -107,9 +107,9 @@ def redacted(documents: DataFrame, scope: int = SCOPE) -> DataFrame:
 
     ``n_chars``, if there, is counted anew for the texts that change.
     """
-    spans = stored(secret_spans(documents, scope).groupBy("doc_id").agg(
+    spans = stored(secret_spans(documents.select(text_key().alias("doc_id"), "text"), scope).groupBy("doc_id").agg(
         F.array_sort(F.collect_set(F.struct("start", "end"))).alias("secret_spans")), "secret-spans")
-    clear, other = split_by_id(documents, spans)
+    clear, other = split_by_id(documents, spans, text_key())
     spans = spans.withColumnRenamed("doc_id", "secret_id")
     start = F.struct(F.lit("").alias("out"), F.lit(0).cast("long").alias("at"))
 
@@ -121,7 +121,7 @@ def redacted(documents: DataFrame, scope: int = SCOPE) -> DataFrame:
 
     clean = F.aggregate("secret_spans", start, add, lambda a: F.concat(
         a["out"], F.substr(F.col("text"), (a["at"] + 1).cast("int"))))
-    joined = other.join(spans, other["doc_id"] == spans["secret_id"], "left")
+    joined = other.join(spans, text_key() == spans["secret_id"], "left")
     changed = F.col("secret_spans").isNotNull()
     columns = {"text": F.when(changed, clean).otherwise(F.col("text"))}
     if "n_chars" in documents.columns:

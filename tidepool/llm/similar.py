@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.components import components
-from tidepool.llm.frames import hash_filter, stored, table, without
+from tidepool.llm.frames import hash_filter, split_by_id, stored, table, without
 from tidepool.llm.textblocks import LOWER, by_block, distinct, mixed, word_bounds, word_hashes
 
 WORDS = 5
@@ -451,7 +451,7 @@ def _with_component(sets: DataFrame, parts: DataFrame) -> DataFrame:
     placed = sets.join(parts, "node", "left").select("doc_id", "n", "node", F.coalesce("component", "node").alias("part"))
     least = placed.where("part is not null").groupBy("part").agg(F.min("doc_id").alias("least"))
     return placed.join(least, "part", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("least", "doc_id").alias("component_id"), "node")
+        "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.coalesce("least", "doc_id")).alias("component_id"), "node")
 
 
 def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -469,9 +469,16 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
 
 
 def one_of_each(documents: DataFrame) -> DataFrame:
-    """The documents without near copies: of each group, the one with the smallest id stays."""
+    """The documents without near copies: of each group, the one with the smallest id stays.
+
+    Of rows that repeat an id and its text, one stays.  Rows without an id are compared with each
+    other only, and of equal texts among them one stays.
+    """
     sets, parts, _ = _groups(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
-    return without(documents, _with_component(sets, parts).where("doc_id != component_id").select("doc_id"))
+    kept = without(documents, _with_component(sets, parts).where("doc_id != component_id").select("doc_id"))
+    repeated = stored(documents.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"), "repeated-ids")
+    once, other = split_by_id(kept, repeated)
+    return once.union(other.dropDuplicates(["doc_id", "text"]))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
