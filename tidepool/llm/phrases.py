@@ -15,9 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -167,14 +169,41 @@ def _passes(passing: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (passing[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
+# Phrases of one bucket travel in one row: a task meets most frequent phrases.
+PACKED = pa.schema([("bucket", pa.int32()), ("lang", pa.list_(pa.string())), ("phrase", pa.list_(pa.string())), ("n", pa.list_(pa.int64()))])
 PHRASES = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
 
 
+def _by_phrase(tables: list[pa.Table]) -> pa.Table:
+    """Each phrase once, with the sum of its counts."""
+    if not tables:
+        return PHRASES.empty_table()
+    return pa.concat_tables(tables).group_by(["lang", "phrase"]).aggregate([("n", "sum")]).rename_columns(PHRASES.names)
+
+
+def _often(batches, least: int) -> Iterator[pa.RecordBatch]:
+    """The phrases counted often enough, and the empty one, bucket by bucket; rows come sorted by bucket."""
+    def found() -> Iterator[pa.RecordBatch]:
+        sums = _by_phrase(held)
+        yield from sums.filter((pc.field("n") >= least) | (pc.field("phrase") == "")).to_batches()
+
+    now, held = None, []
+    for batch in batches:
+        for i, bucket in enumerate(batch.column("bucket").to_pylist()):
+            if bucket != now and held:
+                yield from found()
+                held = []
+            now = bucket
+            held.append(pa.table([batch.column(c).slice(i, 1).flatten() for c in PHRASES.names], schema=PHRASES))
+    if held:
+        yield from found()
+
+
 class _CountPhrases:
     """Counts the phrases that pass the filter with all they begin with; the empty phrase counts all words."""
 
-    def __init__(self, passing: np.ndarray, longest: int):
-        self._passing, self._longest, self._held = passing, longest, []
+    def __init__(self, passing: np.ndarray, longest: int, bits: int):
+        self._passing, self._longest, self._bits, self._held = passing, longest, bits, []
 
     def __call__(self, rows, data, starts):
         languages = rows.column("lang").to_pylist()
@@ -195,16 +224,20 @@ class _CountPhrases:
             one = at[order[first]]
             self._held.append(pa.table([names.take(pa.array(words.language[one])), words.texts(size, one),
                                         pa.array(np.diff(np.append(first, len(at))))], schema=PHRASES))
-        return self._summed() if sum(map(len, self._held)) > HELD // 8 else [[], [], []]
+        return self._summed() if sum(map(len, self._held)) > HELD // 8 else [[], [], [], []]
 
     def _summed(self, all_of_it: bool = False):
-        sums = pa.concat_tables(self._held).group_by(["lang", "phrase"]).aggregate([("n", "sum")]) if self._held else PHRASES.empty_table()
-        sums = sums.rename_columns(PHRASES.names).combine_chunks()
+        sums = _by_phrase(self._held)
         self._held = [sums]
-        if not all_of_it and len(sums) < HELD // 16:
-            return [[], [], []]
+        if not len(sums) or not all_of_it and len(sums) < HELD // 16:
+            return [[], [], [], []]
         self._held = []
-        return [c.combine_chunks() if c.num_chunks != 1 else c.chunk(0) for c in sums.columns]
+        bucket = np.array([crc32(x.encode()) for x in sums.column("phrase").to_pylist()], np.int64) & ((1 << self._bits) - 1)
+        order = np.argsort(bucket, kind="stable")
+        first = np.flatnonzero(np.append(True, np.diff(bucket[order]) > 0))
+        offsets = pa.array(np.append(first, len(order)), pa.int32())
+        sorted_ = sums.take(pa.array(order)).combine_chunks()
+        return [bucket[order][first], *[pa.ListArray.from_arrays(offsets, pa.concat_arrays(c.chunks)) for c in sorted_.columns]]
 
     def finish(self):
         return self._summed(all_of_it=True)
@@ -221,8 +254,9 @@ def phrase_counts(documents: DataFrame, longest: int = LONGEST, least: int = LEA
 
     pairs = frequent()
     passing = _filter(pairs.union(frequent(_filter(pairs))))
-    counted = documents.mapInArrow(by_block(lambda: _CountPhrases(passing, longest), PHRASES), "lang string, phrase string, n long")
-    return stored(counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == "")), "phrase-counts")
+    counted = documents.mapInArrow(by_block(lambda: _CountPhrases(passing, longest, bits), PACKED), "bucket int, lang array<string>, phrase array<string>, n array<long>")
+    return stored(counted.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+        lambda x: _often(x, least), "lang string, phrase string, n long"), "phrase-counts")
 
 
 def phrases(documents: DataFrame, language: str = "lang", text: str = "text", longest: int = LONGEST, least: int = LEAST_COUNT,
