@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tidepool.llm.frames import stored, table
 from tidepool.llm.textblocks import LOWER, by_block, mixed, word_bounds, word_hashes
 from tidepool.operators.ranking import top_n
+from tidepool.session import bound_batches
 
 LONGEST = 5
 LEAST_COUNT = 100
@@ -245,6 +246,7 @@ class _CountPhrases:
 
 def phrase_counts(documents: DataFrame, longest: int = LONGEST, least: int = LEAST_COUNT) -> DataFrame:
     """``lang, phrase, n`` of every phrase of up to ``longest`` words that occurs ``least`` times, and of all words as the empty phrase."""
+    bound_batches(documents.sparkSession)
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = (size // BUCKET_BYTES).bit_length()
 
