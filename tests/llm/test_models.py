@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidepool.llm import language, page_text, quality, toxicity
+from tidepool.llm import language, neighbours, page_text, quality, toxicity
 from tidepool.llm.neighbours import nearest
 
 
@@ -91,6 +91,46 @@ def test_neighbours_recall_and_ties(spark, sf001):
     assert nearest(df.where("false"), df.where("false")).count() == 0
 
 
+def test_search_stops_before_it_has_seen_all():
+    rnd = np.random.default_rng(3)
+    centres = rnd.normal(size=(40, 64))
+    vectors = centres[rnd.integers(0, 40, 6000)] + 0.4 * rnd.normal(size=(6000, 64))
+    ids, asked = np.arange(6000), np.arange(0, 6000, 60)
+    scores = vectors[asked] @ vectors.T
+    scores[np.arange(100), asked] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :20]
+    longest = float(np.linalg.norm(vectors, axis=1).max())
+    unlimited = np.full(100, -np.inf)
+    found = list(neighbours.search(ids, vectors, asked, vectors[asked], unlimited, 20, longest))
+    assert np.mean([len({*b} & {*i}) / 20 for b, (_, i, *_) in zip(best, found)]) > 0.9
+    seen = np.mean([n for *_, n in found])
+    # Scores known from elsewhere spare more of the search and lose nothing that beats them.
+    again = list(neighbours.search(ids, vectors, asked, vectors[asked], np.array([s[-1] for _, _, s, _ in found]), 20, longest))
+    assert np.mean([n for *_, n in again]) <= seen < 0.5 * len(vectors)
+    assert np.mean([len({*b} & {*i}) / 20 for b, (_, i, *_) in zip(best, again)]) > 0.9
+
+
+@pytest.mark.parametrize("block, crowd", [(64, 8), (8192, 16384)])
+def test_neighbours_across_cells(spark, sf001, monkeypatch, block, crowd):
+    monkeypatch.setattr(neighbours, "BLOCK", block)
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK", crowd)
+    monkeypatch.setattr(neighbours, "CELLS", 4)
+    held = spark.read.parquet(f"{sf001}/embeddings.parquet")
+    ids, vectors = zip(*((r.vec_id, r.embedding) for r in held.collect()))
+    ids, vectors = np.array(ids), np.array(vectors)
+    got = {}
+    for r in neighbours.embedding_neighbours(spark, sf001).collect():
+        got.setdefault(r.query_id, []).append((r.rank, r.vec_id, r.score))
+    assert set(got) == set(ids[ids % 20 == 0].tolist())
+    hits = []
+    for query, rows in got.items():
+        scores = np.where(ids == query, -9, (vectors * vectors[ids == query]).sum(1))
+        assert sorted(r for r, *_ in rows) == list(range(1, 21)) and len({i for _, i, _ in rows}) == 20
+        assert all(np.isclose(s, scores[ids == i][0]) for _, i, s in rows)
+        hits.append(len({i for _, i, _ in rows} & set(ids[np.argsort(-scores)[:20]].tolist())) / 20)
+    assert np.mean(hits) > 0.9
+
+
 # A made-up page with parts around the article that the tables lack.
 PAGE = """<!doctype html><html><head><title>T</title><script>if (1 < 2) "</p>"</script></head><body><header><a href="/">Home</a></header>
 <div class="cookie-notice">We use cookies.</div><article class="post"><h1>Rain &amp;
