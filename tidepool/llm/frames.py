@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.session import run_folder
+from tidepool.session import stored
 
 # A filter has 64 bits for each hash, within these bounds (8 to 256 KB).
 LEAST_BITS, MOST_BITS = 1 << 16, 1 << 21
 
+__all__ = ["hash_filter", "let", "lower_ascii", "sampled", "split_by_id", "stored", "table", "text_key", "without"]
+
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -19,17 +21,6 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
-    """``df`` written once to the shared state folder, in folders for each value of ``by``, and read back.
-
-    Cuts the lineage: later steps read the files instead of repeating the work, and a lost
-    executor costs only its own tasks.
-    """
-    path = run_folder(df.sparkSession, name)
-    df.write.partitionBy(*by).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often ``body`` refers to it.
 
