@@ -10,8 +10,10 @@ shingle, each is first compared with one of them only; what that leaves unconnec
 compared in full, after a filter that never drops a similar pair.  So groups are found without
 testing every pair inside them.
 
-Links are counted afterwards, when the groups are known: every set is compared with all others
-of its group, block by block, and only sums leave a task, never pairs.
+Links are counted afterwards, when the groups are known.  Each set is reduced to the shingles that
+tell it from the centre of its group.  Sets close to the centre are similar whatever these are, so
+they are counted by their distances alone; only those further off are compared, block by block, and
+only sums leave a task, never pairs.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.llm.components import components
@@ -37,8 +39,10 @@ CELLS = 1 << 20
 PARTS = 64
 # Comparisons with one node are spread over so many groups, so no node makes one large task.
 SPREAD = 16
-# Links are counted between blocks of about so many sets, with so many shingles in all.
-BLOCK_SETS, BLOCK_SHINGLES = 128, 1 << 20
+# About so many sets of a group tell its centre, and so many are held against it at a time.
+SAMPLE, AROUND = 8, 1024
+# Sets far from the centre are compared between blocks of about so many, with so many shingles in all.
+BLOCK_SETS, BLOCK_SHINGLES = 1024, 1 << 20
 # Sketches with the same key are compared between blocks of about so many.
 BLOCK_SKETCHES = 1024
 
@@ -251,7 +255,11 @@ def _block_pairs(rows: DataFrame) -> DataFrame:
 
     ``blocks`` is the number of blocks.  So any two rows meet, and no task holds more than two blocks at once.
     """
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    return _met(rows.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")))
+
+
+def _met(dealt: DataFrame) -> DataFrame:
+    """Every row once for each of the first ``blocks`` blocks that its ``block`` is to meet."""
     other = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     return other.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
 
@@ -335,69 +343,160 @@ def _verified(pairs: DataFrame, texts: _Texts, levels: np.ndarray) -> DataFrame:
     return stored(grouped.mapInArrow(by_block(lambda: _Compare(levels), schema), "a long, b long"), "similar")
 
 
-class _Links:
-    """For every set of two blocks, the number of documents in the other block that are similar to it.
+APART = pa.schema([("component", pa.int64()), ("node", pa.int64()), ("copies", pa.int64()), ("excess", pa.int64()), ("apart", pa.binary())])
 
-    A block paired with itself counts its own sets.  Rows come sorted by pair of blocks.
+
+class _Apart:
+    """The shingles in which each set differs from the centre of its group.
+
+    The centre has the shingles that more than half of a sample have; the sample comes first in
+    each part of a group, and is told only where ``own`` is set.  Any centre gives the same
+    links, a good one with less work.
+
+    Two sets are similar if the sum of their ``excess`` is at most ``2 * (COMMON + TOGETHER)`` for
+    each differing shingle that they share; so if it is not above 0, they are in any case.
     """
 
     def __init__(self):
-        self._pair, self._held = None, []
+        self._group, self._sample, self._centre = None, [], np.zeros(0, np.uint64)
+
+    def _told(self, component: int, node: int, copies: int, mine: np.ndarray) -> tuple:
+        apart = np.setxor1d(mine, self._centre, True)
+        return component, node, copies, (COMMON + TOGETHER) * len(apart) - (COMMON - TOGETHER) * len(mine), apart.tobytes()
+
+    def _settled(self) -> list[tuple]:
+        """Finds the centre once the sample is complete."""
+        if not self._sample:
+            return []
+        shingles, count = np.unique(np.concatenate([row[-1] for _, row in self._sample]), return_counts=True)
+        self._centre = shingles[2 * count > len(self._sample)]
+        out = [self._told(*row) for own, row in self._sample if own]
+        self._sample = []
+        return out
+
+    def __call__(self, rows, data, starts):
+        out = []
+        columns = (rows.column(c).to_pylist() for c in ("component", "spread", "sample", "own", "node", "copies"))
+        for component, spread, sample, own, node, copies, mine in zip(*columns, shingle_sets(data, starts)):
+            if self._group != (component, spread):
+                out += self._settled()
+                self._group = component, spread
+            row = component, node, copies, mine
+            if sample:
+                self._sample.append((own, row))
+            else:
+                out += self._settled()
+                out.append(self._told(*row))
+        return [[row[i] for row in out] for i in range(len(APART))]
+
+    def finish(self):
+        out = self._settled()
+        return [[row[i] for row in out] for i in range(len(APART))]
+
+
+LINKS = pa.schema([("node", pa.int64()), ("links", pa.int64())])
+
 
-    def _counted(self) -> tuple[list[int], list[int]]:
-        _, low, high = self._pair
-        ahead, other = ([x for x in self._held if x[0] == block] for block in (low, high))
+def _far_links(batches):
+    """For every set of two blocks, the documents in the other block that only shared differences make similar.
+
+    A block paired with itself counts its own sets.  Rows come sorted by pair of blocks.
+    """
+    def counted(low: int, high: int, rows: list[tuple]) -> pa.RecordBatch:
+        ahead, other = ([x for x in rows if x[0] == block] for block in (low, high))
         if not ahead or not other:
-            return [], []
-        sizes, copies = (np.array([f(x) for x in other]) for f in (lambda x: len(x[3]), lambda x: x[2]))
-        shingles, which = np.unique(np.concatenate([x[3] for x in other]), return_inverse=True)
-        starts = np.cumsum(sizes) - sizes
+            return pa.RecordBatch.from_pylist([], schema=LINKS)
+        copies, excess = (np.array([x[i] for x in other]) for i in (2, 3))
+        ends = np.cumsum([len(x[4]) // 8 for x in other])
+        shingles, which = np.unique(np.frombuffer(b"".join(x[4] for x in other), np.uint64), return_inverse=True)
         links, back = [], np.zeros(len(other), np.int64)
-        for i, (_, _, own_copies, mine) in enumerate(ahead):
-            held = np.zeros(len(shingles) + 1, np.int32)
+        for i, (_, _, own_copies, own_excess, apart) in enumerate(ahead):
+            held = np.zeros(len(shingles), bool)
+            mine = np.frombuffer(apart, np.uint64)
             at = np.searchsorted(shingles, mine)
-            held[at[shingles[np.minimum(at, len(shingles) - 1)] == mine]] = 1
-            common = np.add.reduceat(held[which], starts)
-            similar = COMMON * common >= TOGETHER * (sizes + len(mine) - common)
+            at, mine = at[at < len(shingles)], mine[at < len(shingles)]
+            held[at[shingles[at] == mine]] = True
+            common = np.diff(np.concatenate([[0], np.cumsum(held[which])])[ends], prepend=0)
+            both = excess + own_excess
+            similar = (both > 0) & (both <= 2 * (COMMON + TOGETHER) * common)
             if low == high:
                 similar[i] = False
             links.append(int(copies[similar].sum()))
             back[similar] += own_copies
         nodes = [x[1] for x in ahead]
-        return (nodes, links) if low == high else (nodes + [x[1] for x in other], links + back.tolist())
+        if low != high:
+            nodes, links = nodes + [x[1] for x in other], links + back.tolist()
+        return pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(links, pa.int64())], schema=LINKS)
 
-    def __call__(self, rows, data, starts):
-        nodes, links = [], []
-        columns = (rows.column(c).to_pylist() for c in ("component", "low", "high", "block", "node", "copies"))
-        for component, low, high, *row, mine in zip(*columns, shingle_sets(data, starts)):
-            if self._pair != (component, low, high):
-                for out, more in zip((nodes, links), self.finish()):
-                    out += more
-                self._pair = component, low, high
-            self._held.append((*row, mine))
-        return [nodes, links]
-
-    def finish(self):
-        out = self._counted() if self._held else ([], [])
-        self._held = []
-        return list(out)
+    now, held = None, []
+    for batch in batches:
+        for *pair, block, node, copies, excess, apart in zip(*(batch.column(c).to_pylist() for c in (
+                "component", "low", "high", "block", "node", "copies", "excess", "apart"))):
+            if pair != now and held:
+                yield counted(*now[1:], held)
+                held = []
+            now = pair
+            held.append((block, node, copies, excess, apart))
+    if held:
+        yield counted(*now[1:], held)
+
+
+def _sure_links(apart: DataFrame) -> DataFrame:
+    """``node, links``: the other sets' documents near enough to the centre to be similar in any case."""
+    there = apart.select("component", F.col("excess").alias("value"), "copies")
+    asked = apart.select("component", (-F.col("excess")).alias("value"), F.lit(0).alias("copies"))
+    # One row for each distance in a group.
+    sums = there.union(asked).groupBy("component", "value").agg(F.sum("copies").alias("copies")).select(
+        "component", "value", F.sum("copies").over(Window.partitionBy("component").orderBy("value")).alias("sure"))
+    own = F.when(F.col("excess") <= 0, F.col("copies")).otherwise(0)
+    return apart.select("component", "node", (-F.col("excess")).alias("value"), own.alias("own")).join(
+        sums, ["component", "value"]).select("node", (F.col("sure") - F.col("own")).alias("links"))
+
+
+def _compared_links(apart: DataFrame) -> DataFrame:
+    """``node, links``: the documents of sets that are similar though not both are near the centre."""
+    far = F.col("excess") > 0
+
+    def blocks(those):
+        shingles = F.sum(F.when(those, F.length("apart") / 8).otherwise(0))
+        return F.ceil(F.greatest(F.count_if(those) / BLOCK_SETS, shingles / BLOCK_SHINGLES)).cast("int")
+
+    groups = apart.groupBy("component").agg(
+        F.max("excess").alias("most"), blocks(far).alias("far_blocks"), blocks(~far).alias("near_blocks")).where("far_blocks > 0")
+    place = F.xxhash64("node")
+    # Those near the centre meet the far ones only, and none if even the farthest is near enough to them.
+    dealt = apart.join(groups, "component").where(F.col("excess") + F.col("most") > 0).withColumns({
+        "block": F.when(far, F.pmod(place, "far_blocks")).otherwise(
+            F.col("far_blocks") + F.pmod(place, F.greatest("near_blocks", F.lit(1)))).cast("int"),
+        "blocks": F.when(far, F.col("far_blocks") + F.col("near_blocks")).otherwise(F.col("far_blocks"))})
+    pair = ["component", "low", "high"]
+    return _met(dealt).select(*pair, "block", "node", "copies", "excess", "apart").repartition(*pair).sortWithinPartitions(*pair).mapInArrow(
+        _far_links, "node long, links long")
 
 
 def _link_counts(sets: DataFrame, parts: DataFrame, texts: _Texts) -> DataFrame:
     """``node, n_links``: how many other documents each document with this set is similar to."""
     copies = stored(sets.where("node is not null and doc_id is not null").groupBy("node").agg(
-        F.count_distinct("doc_id").alias("copies"), F.first("n").alias("n")), "copies")
+        F.count_distinct("doc_id").alias("copies")), "copies")
     members = parts.join(copies, "node")
-    groups = members.groupBy("component").agg(F.count("*").alias("sets"), F.sum("copies").alias("all"), F.ceil(
-        F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    groups = members.groupBy("component").agg(F.count("*").alias("sets"), F.sum("copies").alias("all"))
     members = stored(members.join(groups, "component"), "members")
     # Two linked sets are similar; in larger groups, some may not be.
     two, more = members.where("sets = 2"), members.where("sets > 2")
-    paired = _block_pairs(more.select("component", "node", "copies", "blocks"))
-    pair = ["component", "low", "high"]
-    counted = paired.join(stored(texts.of(more), "group-texts"), "node").repartition(*pair).sortWithinPartitions(*pair).mapInArrow(
-        by_block(_Links, pa.schema([("node", pa.int64()), ("links", pa.int64())])), "node long, links long")
-    links = two.select("node", (F.col("all") - F.col("copies")).alias("links")).union(counted).groupBy("node").agg(F.sum("links").alias("links"))
+
+    parted = more.select(
+        "component", "node", "copies", F.ceil(F.col("sets") / AROUND).cast("int").alias("spreads"),
+        ((F.col("node") == F.col("component")) | (F.pmod(F.xxhash64("node"), "sets") < SAMPLE)).alias("sample"),
+    ).withColumn("place", F.pmod(F.xxhash64("node"), "spreads").cast("int"))
+    parted = parted.withColumn("spread", F.explode(F.when(
+        F.col("sample"), F.sequence(F.lit(0), F.col("spreads") - 1)).otherwise(F.array("place"))))
+    parted = parted.select("component", "spread", "sample", (F.col("spread") == F.col("place")).alias("own"), "node", "copies")
+    part = ["component", "spread"]
+    apart = stored(parted.join(texts.of(more), "node").repartition(*part).sortWithinPartitions(*part, F.desc("sample")).mapInArrow(
+        by_block(_Apart, APART), "component long, node long, copies long, excess long, apart binary"), "apart")
+
+    links = two.select("node", (F.col("all") - F.col("copies")).alias("links")).union(_sure_links(apart)).union(_compared_links(apart))
+    links = links.groupBy("node").agg(F.sum("links").alias("links"))
     return copies.join(links, "node", "left").select("node", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
 
 
