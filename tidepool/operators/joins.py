@@ -21,9 +21,11 @@ def hot_keys(df: DataFrame, key: str, partitions: int | None = None) -> list[tup
     of the key, such as a JSON parse, and evaluate it twice.
     """
     partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    threshold = max(1, df.count() // (4 * partitions))
-    hot = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > threshold).collect()
-    return [(r[key], -(-r["__n"] // threshold)) for r in hot if r[key] is not None]
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    # The total comes from the same counts, whose shuffle Spark runs once: ``df`` is read once.
+    share = counts.agg(F.greatest(F.lit(1), F.floor(F.sum("__n") / (4 * partitions))).alias("__share"))
+    hot = counts.join(F.broadcast(share)).where("__n > __share").collect()
+    return [(r[key], -(-r["__n"] // r["__share"])) for r in hot if r[key] is not None]
 
 
 def hot_key_table(spark, hot: list[tuple[object, int]], key: str, key_type: T.DataType) -> DataFrame:

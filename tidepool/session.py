@@ -56,7 +56,7 @@ def state_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if spark.sparkContext.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for checkpoints and job output")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidepool-"))
         root = spark.sparkContext.getCheckpointDir()
